@@ -1,0 +1,75 @@
+"""Connected components by repeated contraction.
+
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vigia.operators.joins import lookup
+from vigia.sources.scratch import materialize, materialize_counted
+
+
+def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
+    """Each undirected edge (`a`, `b`) as seen from either end: `node` and `neighbour`."""
+    ends = F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
+    )
+    return edges.select(F.inline(ends), *carried)
+
+
+def relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges with both ends replaced through `labels`, a table of (node, label)."""
+    result = edges
+    for end in ("a", "b"):
+        result = lookup(result, labels.toDF(end, "_label"), end, "inner", keys_like=edges)
+        result = result.withColumn(end, F.col("_label")).drop("_label")
+    return result
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node` and `component` for every end of the undirected edges (`a`, `b`).
+
+    `component` is one of the component's nodes, always the same one for the same graph.
+
+    In each pass every node merges into its neighbour with the lowest hash, or stays if its own is
+    lower. Fresh hashes shrink any graph by a constant factor on average, so even a long chain
+    takes a logarithmic number of passes, each on a smaller graph than the last.
+    """
+    merges = []
+    edges, remaining = _simple_graph(edges)
+    while remaining or not merges:
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+        edges, remaining = _simple_graph(relabelled(edges, merges[-1]))
+
+    components = merges.pop()
+    for earlier in reversed(merges):
+        onward = components.toDF("component", "_final")
+        resolved = lookup(earlier, onward, "component").select(
+            "node", F.coalesce("_final", "component").alias("component")
+        )
+        components = materialize(resolved, "components")
+    return components
+
+
+def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
+    return materialize_counted(links.distinct(), "edges")
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    return (
+        both_directions(edges)
+        .withColumn("best", F.when(rank("neighbour") < rank("node"), F.col("neighbour")))
+        .withColumn("best", F.coalesce("best", "node"))
+        .groupBy("node")
+        .agg(F.min_by("best", rank("best")).alias("component"))
+    )
