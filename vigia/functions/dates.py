@@ -57,6 +57,11 @@ def from_micros(count: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
 
 
+def period_number(instant: Column, length: int) -> Column:
+    """Which period of `length` microseconds, counted from 1970, holds `instant`."""
+    return F.call_function("div", instant - F.pmod(instant, F.lit(length)), F.lit(length))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from `start` to `end`, with their fraction."""
     return (micros(end) - micros(start)) / SECOND

@@ -35,6 +35,8 @@ MISSING_TOKENS = (
 _INTEGER = r"\A *+([+-]?\d++) *\z"
 _IDENTIFIER = r"\A *+([+-]?\d++)(?:\.0)? *\z"
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
+_FLAG = r"(?i)\A(?:true|false|1|0)\z"
 _DATE_AND_SECONDS = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 _DAY_MONTH_YEAR = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
 
@@ -65,13 +67,12 @@ def parse_number(text: Column) -> Column:
 
 def parse_boolean(text: Column) -> Column:
     """`true` or `false`, in any case."""
-    word = F.lower(text)
-    return F.when(word == "true", True).when(word == "false", False)
+    return F.when(text.rlike(_BOOLEAN), text).try_cast("boolean")
 
 
 def parse_flag(text: Column) -> Column:
     """A boolean word, `1` or `0`. Looser forms such as `t` and `yes` are unreadable."""
-    return F.when(text == "1", True).when(text == "0", False).otherwise(parse_boolean(text))
+    return F.when(text.rlike(_FLAG), text).try_cast("boolean")
 
 
 def parse_timestamp(text: Column, pattern: str | None = None) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.bands import risk_level
-from vigia.functions.dates import DAY, HOUR, micros
+from vigia.functions.dates import DAY, HOUR, micros, period_number
 from vigia.functions.fraud import flagged
 from vigia.functions.money import money_total, percent
 from vigia.operators.joins import lookup
@@ -21,7 +21,7 @@ def episodes(transactions: DataFrame, quiet: int = DAY) -> DataFrame:
     alerts = (
         transactions.where(flagged())
         .dropna(subset=["num_cuenta", "fecha"])
-        .withColumn("period", micros("fecha") - F.pmod(micros("fecha"), F.lit(quiet)))
+        .withColumn("period", period_number(micros("fecha"), quiet))
     )
     in_order = Window.partitionBy("num_cuenta").orderBy("period")
     continues = micros("first") - micros(F.lag("last").over(in_order)) <= quiet

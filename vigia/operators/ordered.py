@@ -45,9 +45,9 @@ class OrderedGroups:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> OrderedGroups:
-        """Group `rows` by `keys`, setting the hot keys apart."""
-        hot = HotKeys.find(rows, keys)
+    def of(cls, rows: DataFrame, *keys: str, keys_like: DataFrame | None = None) -> OrderedGroups:
+        """Group `rows` by `keys`, setting apart the keys that are hot in them or in `keys_like`."""
+        hot = HotKeys.find(rows if keys_like is None else keys_like, keys)
         if not hot:
             return cls(keys, rows.repartition(*keys), None)
         return cls(keys, rows.where(~hot.holds()).repartition(*keys), rows.where(hot.holds()))

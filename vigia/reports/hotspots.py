@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigia.functions.fraud import flagged
 from vigia.functions.geo import has_valid_position
 from vigia.functions.money import money_total
-from vigia.operators.components import connected_components
+from vigia.operators.graphs import connected_components
 from vigia.operators.joins import lookup
 from vigia.sources.scratch import materialize
 

@@ -24,6 +24,11 @@ def joined(*schemas: T.StructType) -> T.StructType:
     return T.StructType([field for schema in schemas for field in schema])
 
 
+def subset(schema: T.StructType, *names: str) -> T.StructType:
+    """The named columns of a schema, in the order named."""
+    return T.StructType([schema[name] for name in names])
+
+
 TRANSACTION_RECORD = columns(
     id_transaccion=BIGINT,
     fecha=TIMESTAMP,

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SETTING = "spark.checkpoint.dir"
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class RowCounter:
-    """Counts the rows of a write as they pass, which saves reading them a second time."""
+    """Counts the rows of a file write as they pass, which saves reading them again."""
 
     def __init__(self, rows: DataFrame) -> None:
         self._observation = Observation()
@@ -56,6 +57,15 @@ class RowCounter:
         return self._observation.get["rows"]
 
 
+def materialize_with(
+    rows: DataFrame, purpose: str, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, together with `aggregates` of the whole table taken during the write."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named), purpose), observation.get
+
+
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """`materialize`, together with the table's row count."""
     counter = RowCounter(rows)

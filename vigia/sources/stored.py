@@ -115,15 +115,22 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored. A batch that runs again replaces itself."""
-        folder = f"{self.path}/batch-{batch_id:09d}"
+        folder = self._folder(batch_id)
         rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
         return _read_folders(self.spark, [folder], self.schema)
 
-    def read(self) -> DataFrame:
-        """The rows of all completed batches."""
-        folders = (f"{self.path}/{name}" for name in files.names_in(self.spark, self.path))
-        complete = [folder for folder in folders if files.is_complete(self.spark, folder)]
-        return _read_folders(self.spark, complete, self.schema)
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all completed batches, or of those up to batch `through`."""
+        folders = [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path)]
+        if through is not None:
+            folders = [folder for folder in folders if folder < self._folder(through + 1)]
+        # Batches are written one after another, so only the last can be unfinished.
+        if folders and not files.is_complete(self.spark, folders[-1]):
+            folders.pop()
+        return _read_folders(self.spark, folders, self.schema)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch-{batch_id:09d}"
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:

@@ -13,14 +13,14 @@ _PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-def statement(name: str) -> str:
-    """The SQL that computes `name` from views named after the source tables."""
-    found = list(_PACKAGE.glob(f"*/{name}.sql"))
+def statement(name: str, also_in: Path = _PACKAGE) -> str:
+    """The SQL that computes `name` from views named after the source tables.
+
+    In a file, `${other}` stands for that statement as a subquery. `also_in` is another package
+    whose statements build on these.
+    """
+    found = {path for root in (_PACKAGE, also_in) for path in root.glob(f"*/{name}.sql")}
     if len(found) != 1:
         raise LookupError(f"expected one SQL statement named {name}, found {len(found)}")
-    return expand(found[0].read_text(encoding="utf-8"))
-
-
-def expand(sql: str) -> str:
-    """Replace each `${name}` with that statement as a subquery."""
-    return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", sql)
+    sql = found.pop().read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda other: f"(\n{statement(other[1], also_in)})", sql)
