@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.dates import year_month
+from vigia.functions.dates import month_start, year_month
 from vigia.functions.fraud import flagged, if_flagged
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -27,7 +27,7 @@ def monthly_customer_sketches(transactions: DataFrame) -> DataFrame:
     """Per month, the row count and HyperLogLog sketches of all and of the alerted customers."""
     return (
         transactions.dropna(subset=["id_cliente", "fecha"])
-        .groupBy(F.trunc(F.to_date("fecha"), "month").alias("month"))
+        .groupBy(month_start("fecha").alias("month"))
         .agg(
             F.count("*").alias("total_transacciones"),
             F.hll_sketch_agg("id_cliente", _HLL_PRECISION).alias("customers"),

@@ -5,6 +5,7 @@ Nothing here depends on the session's time zone, so daylight saving never shifts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -69,7 +70,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def weekday_label(days_since_monday: Column) -> Column:
     """The English name of weekday 0 (Monday) to 6."""
-    return F.get(F.lit(list(WEEKDAYS)), days_since_monday)
+    return _label(WEEKDAYS, days_since_monday)
 
 
 def weekday_name(timestamp: Column | str) -> Column:
@@ -79,14 +80,19 @@ def weekday_name(timestamp: Column | str) -> Column:
 
 def month_name(timestamp: Column | str) -> Column:
     """`Enero` to `Diciembre`."""
-    return F.get(F.lit(list(MONTHS)), F.month(timestamp) - 1)
+    return _label(MONTHS, F.month(timestamp) - 1)
+
+
+def month_start(timestamp: Column | str) -> Column:
+    """The first day of the month: a cheaper key to group many rows by than `year_month`."""
+    return F.trunc(F.to_date(timestamp), "month")
 
 
 def year_month(timestamp: Column | str) -> Column:
     """The month as `2022-01`. Undated rows get `NaT`, which groups them and sorts last."""
     year = F.lpad(F.year(timestamp).cast("string"), 4, "0")
-    month = F.lpad(F.month(timestamp).cast("string"), 2, "0")
-    return F.coalesce(F.concat(year, F.lit("-"), month), F.lit(UNKNOWN_MONTH))
+    month = _label([f"-{number:02d}" for number in range(1, 13)], F.month(timestamp) - 1)
+    return F.coalesce(F.concat(year, month), F.lit(UNKNOWN_MONTH))
 
 
 def is_night(timestamp: Column | str) -> Column:
@@ -97,3 +103,8 @@ def is_night(timestamp: Column | str) -> Column:
 def age_years(birth: Column | str, as_of: date) -> Column:
     """Whole 365-day years from `birth` to `as_of`; negative for a birth in the future."""
     return F.floor(F.datediff(F.lit(as_of), birth) / DAYS_PER_YEAR)
+
+
+def _label(labels: Sequence[str], index: Column) -> Column:
+    """An entry of a constant array, which costs far less per row than formatting a date."""
+    return F.get(F.split(F.lit(",".join(labels)), ","), index)

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigia.functions.money import nan_to_null
+
 # The texts that stand for a missing value in a CSV field.
 MISSING_TOKENS = (
     "",
@@ -32,8 +34,8 @@ MISSING_TOKENS = (
 )
 
 # Spark's casts also accept forms such as `1d`, `0x1p3` and `2024`, so the shape is checked first.
-_INTEGER = r"\A *+([+-]?\d++) *\z"
-_IDENTIFIER = r"\A *+([+-]?\d++)(?:\.0)? *\z"
+_INTEGER = r"\A *+[+-]?\d++ *\z"
+_IDENTIFIER = r"\A *+[+-]?\d++(?:\.0)? *\z"
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 _FLAG = r"(?i)\A(?:true|false|1|0)\z"
@@ -56,7 +58,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_identifier(text: Column) -> Column:
     """An integer that may end in `.0`, as ids do after passing through a float column."""
-    return F.nullif(F.regexp_extract(text, _IDENTIFIER, 1), F.lit("")).try_cast("bigint")
+    return F.when(text.rlike(_IDENTIFIER), F.substring_index(text, ".", 1)).try_cast("bigint")
 
 
 def parse_number(text: Column) -> Column:
@@ -72,7 +74,8 @@ def parse_boolean(text: Column) -> Column:
 
 def parse_flag(text: Column) -> Column:
     """A boolean word, `1` or `0`. Looser forms such as `t` and `yes` are unreadable."""
-    return F.when(text.rlike(_FLAG), text).try_cast("boolean")
+    is_usual = text.isin("false", "False", "true", "True")
+    return F.when(is_usual | text.rlike(_FLAG), text).try_cast("boolean")
 
 
 def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
@@ -95,20 +98,34 @@ def parse_day_month_year(text: Column) -> Column:
 
 
 def parse_as(text: Column, kind: T.DataType) -> Column:
-    """A CSV field as a value of its declared type."""
+    """A field of a CSV dataset as its declared type.
+
+    Datasets are written by programs, so this trusts Spark's casts, which are several times faster
+    than checking each value's shape.
+    """
+    value = null_if_missing(text)
     match kind:
-        case T.StringType():
-            return null_if_missing(text)
         case T.IntegralType():
-            return parse_identifier(text).try_cast(kind)
+            whole = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(value)
+            return whole.try_cast(kind)
         case T.DoubleType():
-            return parse_number(text)
+            return nan_to_null(value.try_cast(kind))
         case T.BooleanType():
             return parse_flag(text)
-        case T.TimestampNTZType():
-            return parse_timestamp(text)
         case _:
-            return null_if_missing(text).try_cast(kind)
+            return value.try_cast(kind)
+
+
+def parse_strictly(text: Column, kind: T.DataType) -> Column:
+    """A field of an untrusted record as its declared type, if it has exactly the right shape."""
+    parsers = {
+        T.StringType(): null_if_missing,
+        T.LongType(): parse_identifier,
+        T.DoubleType(): parse_number,
+        T.BooleanType(): parse_flag,
+        T.TimestampNTZType(): parse_exact_timestamp,
+    }
+    return parsers[kind](text)
 
 
 def split_record(record: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.bands import age_segment, risk_level
-from vigia.functions.dates import WEEKDAYS, age_years, weekday_label, year_month
+from vigia.functions.dates import WEEKDAYS, age_years, month_start, weekday_label, year_month
 from vigia.functions.fraud import (
     combined_fraud_measures,
     flagged,
@@ -34,11 +34,10 @@ def rate_cube(transactions: DataFrame) -> DataFrame:
     """
     dimensions = ["anio_mes", "categoria", "canal", "nivel_riesgo"]
     cells = (
-        transactions.withColumns(
-            {"anio_mes": year_month("fecha"), "nivel_riesgo": risk_level(F.col("monto"))}
-        )
-        .groupBy(*dimensions)
+        transactions.withColumn("nivel_riesgo", risk_level(F.col("monto")))
+        .groupBy(month_start("fecha").alias("month"), *dimensions[1:])
         .agg(*fraud_measures())
+        .withColumn("anio_mes", year_month("month"))
     )
     return (
         cells.cube(*dimensions)
@@ -52,7 +51,8 @@ def by_weekday_hour(transactions: DataFrame) -> DataFrame:
     slot = (F.weekday("fecha") * HOURS_PER_DAY + F.hour("fecha")).alias("slot")
     observed = transactions.where(F.col("fecha").isNotNull()).groupBy(slot).agg(*fraud_measures())
     every_slot = transactions.sparkSession.range(len(WEEKDAYS) * HOURS_PER_DAY, numPartitions=1)
-    overall_rate = observed.agg(percent(F.sum("total_fraudes"), F.sum("total_transacciones")))
+    week = Window.partitionBy()
+    overall_rate = percent(F.sum("total_fraudes").over(week), F.sum("total_transacciones").over(week))
     return (
         observed.unionByName(every_slot.toDF("slot"), allowMissingColumns=True)
         .groupBy("slot")
@@ -62,7 +62,7 @@ def by_weekday_hour(transactions: DataFrame) -> DataFrame:
             (F.col("slot") % HOURS_PER_DAY).cast("int").alias("hora"),
             *measures_with_rate(),
         )
-        .withColumn("lift", F.try_divide("tasa_fraude_pct", overall_rate.scalar()))
+        .withColumn("lift", F.try_divide("tasa_fraude_pct", overall_rate))
     )
 
 

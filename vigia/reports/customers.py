@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.bands import HIGH_RISK_ABOVE
+from vigia.functions.dates import month_start
 from vigia.functions.fraud import fraud_measures, if_flagged
 from vigia.functions.money import money_total
 
@@ -20,7 +21,7 @@ def fraud_profiles(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     facets = ["num_cuenta", "comercio", "canal", "fraud_month"]
     groups = (
         transactions.where(F.col("id_cliente").isNotNull())
-        .withColumn("fraud_month", F.trunc(F.to_date(if_flagged("fecha")), "month"))
+        .withColumn("fraud_month", month_start(if_flagged("fecha")))
         .groupingSets([["id_cliente", facet] for facet in facets], "id_cliente", *facets)
         .agg(
             (F.grouping("fraud_month") == 0).alias("by_month"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.dates import seconds_between, year_month
+from vigia.functions.dates import month_start, seconds_between, year_month
 from vigia.functions.fraud import flagged
 from vigia.functions.money import money_total, percent
 from vigia.operators.joins import lookup
@@ -23,7 +23,7 @@ def monthly_trend(transactions: DataFrame) -> DataFrame:
     mean covers the month and the two before it.
     """
     observed = materialize(
-        _alerts_per_channel(transactions, F.trunc(F.to_date("fecha"), "month").alias("month")),
+        _alerts_per_channel(transactions, month_start("fecha").alias("month")),
         "monthly-alerts",
     )
     months = observed.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")))

@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Call-site capture costs several JVM calls for every column expression that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The iterative jobs compile more distinct plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has no artifacts to keep apart, and isolation slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Duplicate detection and account upserts keep more state than fits on a heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

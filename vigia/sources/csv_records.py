@@ -12,13 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.parsing import (
-    null_if_missing,
-    parse_as,
-    parse_exact_timestamp,
-    split_record,
-    unquote,
-)
+from vigia.functions.parsing import null_if_missing, parse_strictly, split_record, unquote
 from vigia.schemas import STRING, TRANSACTION_RECORD, columns
 from vigia.sources.csv_datasets import READ_OPTIONS
 
@@ -64,8 +58,7 @@ def is_well_formed() -> Column:
 
 def parsed_fields() -> dict[str, Column]:
     """Each field's typed value, null where it is missing or unreadable."""
-    values = {f.name: parse_as(F.col(f.name), f.dataType) for f in TRANSACTION_RECORD}
-    return {**values, "fecha": parse_exact_timestamp(F.col("fecha"))}
+    return {f.name: parse_strictly(F.col(f.name), f.dataType) for f in TRANSACTION_RECORD}
 
 
 def accepted(records: DataFrame) -> DataFrame:
