@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.hostile_data import write_hostile_tables
-from tests.support import sample_dir, write_tables
+from tests.support import new_database, sample_dir, write_tables
 from vigia.session import build_session
-from vigia.sources.database import Database
 
 # Makes small tables take the routes of large ones, in a zone that has daylight saving.
 CLUSTER_LIKE = {
@@ -27,7 +26,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -57,5 +56,23 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def database(spark):
-    """An empty database inside the test's own JVM."""
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+    return new_database(spark)
+
+
+@pytest.fixture(scope="module")
+def ahead_of_time(request):
+    """Starts a check for the parameters of each of a module's selected tests, a few at a time.
+
+    Small Spark jobs leave most cores idle, so this makes the module several times faster. It
+    returns a function that waits for the check with the given parameters.
+    """
+    pool = ThreadPoolExecutor(5)
+
+    def start(check):
+        tests = [item for item in request.session.items if item.module is request.module]
+        cases = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+        running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+        return lambda **case: running[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -13,8 +16,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vigia.schemas import DOUBLE, SOURCE_TABLES
+from vigia.sources.database import Database
 
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -29,6 +34,27 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """A DataFrame of `rows`, with a schema given as `name type, ...`."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def new_database(spark: SparkSession) -> Database:
+    """An empty database inside the test's own JVM."""
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+
+
+def records_in(dataset: Path) -> list[list[str]]:
+    """The records of a CSV dataset in file order, read without Spark."""
+    records = []
+    for part in sorted(dataset.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += list(csv.reader(file))[1:]
+    return records
+
+
 def arrow_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     """Rows of a source table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_TABLES[name]))
@@ -77,6 +103,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the source tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def edit_distance(first: str, second: str) -> int:
+    """The fewest insertions, deletions and replacements that turn one text into the other."""
+    row = list(range(len(second) + 1))
+    for done, letter in enumerate(first, 1):
+        above, row = row, [done]
+        for index, other in enumerate(second):
+            row.append(min(row[index] + 1, above[index + 1] + 1, above[index] + (letter != other)))
+    return row[-1]
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark will run, as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -21,7 +21,6 @@ from vigia.plans.reporting import StageError, run_reporting
 from vigia.plans.transform import run_transform
 from vigia.session import build_session
 from vigia.sources.csv_datasets import MissingInputError, write_dataset
-from vigia.sources.csv_records import stream_records
 from vigia.sources.database import Database, UnreachableDatabaseError
 from vigia.sources.tables import read_table, stream_table
 from vigia.streaming import escalation, feeds, indicators
@@ -212,8 +211,7 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> list[Stre
         case "deduplicate":
             return feeds.FirstDeliveries(*home).start(arriving())
         case "files":
-            records = stream_records(spark, f"{options.landing}/transacciones_csv")
-            return feeds.StagedFileLoader(*home).start(records)
+            return feeds.StagedFileLoader(*home).start(f"{options.landing}/transacciones_csv")
         case "months":
             return indicators.MonthlyIndicators(*home).start(arriving())
         case "channels":

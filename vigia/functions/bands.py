@@ -28,6 +28,11 @@ def band(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column
     )
 
 
+def label_at(labels: Sequence[str], index: Column) -> Column:
+    """Label number `index`, from 0. A lookup costs far less per row than formatting text."""
+    return F.get(F.split(F.lit("\t".join(labels)), "\t"), index.cast("int"))
+
+
 def amount_or_zero(amount: Column) -> Column:
     """The amount that risk is judged on: a missing one counts as nothing."""
     return F.coalesce(amount, F.lit(0.0))

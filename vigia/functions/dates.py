@@ -11,6 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigia.functions.bands import label_at
+
 # Durations in microseconds, the unit of `micros`.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -70,7 +72,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def weekday_label(days_since_monday: Column) -> Column:
     """The English name of weekday 0 (Monday) to 6."""
-    return _label(WEEKDAYS, days_since_monday)
+    return label_at(WEEKDAYS, days_since_monday)
 
 
 def weekday_name(timestamp: Column | str) -> Column:
@@ -80,7 +82,7 @@ def weekday_name(timestamp: Column | str) -> Column:
 
 def month_name(timestamp: Column | str) -> Column:
     """`Enero` to `Diciembre`."""
-    return _label(MONTHS, F.month(timestamp) - 1)
+    return label_at(MONTHS, F.month(timestamp) - 1)
 
 
 def month_start(timestamp: Column | str) -> Column:
@@ -91,7 +93,7 @@ def month_start(timestamp: Column | str) -> Column:
 def year_month(timestamp: Column | str) -> Column:
     """The month as `2022-01`. Undated rows get `NaT`, which groups them and sorts last."""
     year = F.lpad(F.year(timestamp).cast("string"), 4, "0")
-    month = _label([f"-{number:02d}" for number in range(1, 13)], F.month(timestamp) - 1)
+    month = label_at([f"-{number:02d}" for number in range(1, 13)], F.month(timestamp) - 1)
     return F.coalesce(F.concat(year, month), F.lit(UNKNOWN_MONTH))
 
 
@@ -103,8 +105,3 @@ def is_night(timestamp: Column | str) -> Column:
 def age_years(birth: Column | str, as_of: date) -> Column:
     """Whole 365-day years from `birth` to `as_of`; negative for a birth in the future."""
     return F.floor(F.datediff(F.lit(as_of), birth) / DAYS_PER_YEAR)
-
-
-def _label(labels: Sequence[str], index: Column) -> Column:
-    """An entry of a constant array, which costs far less per row than formatting a date."""
-    return F.get(F.split(F.lit(",".join(labels)), ","), index)

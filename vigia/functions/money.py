@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST_IN_CENTS = 1e13
+
 
 def nan_to_null(value: Column) -> Column:
     """NaN means missing; left alone, Spark would sort it above every number."""
@@ -34,13 +36,21 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
-def money_total(amount: Column | str, copies: Column | int = 1) -> Column:
+def cents_and_rest(amount: Column) -> tuple[Column, Column]:
+    """An amount as whole cents, which doubles add exactly, and the pesos that those leave out.
+
+    The rest is zero for any real amount. It holds a fraction of a cent, or the whole of an absurd
+    amount that would swamp the cents.
+    """
+    cents = F.when(F.abs(amount) < _LARGEST_IN_CENTS, F.rint(amount * 100)).otherwise(0.0)
+    return cents, amount - cents / 100
+
+
+def money_total(amount: Column | str, copies: Column | None = None) -> Column:
     """Aggregate: the sum of `amount`, each row counted `copies` times; 0 if there is none.
 
-    Whole cents are added as integers, so the total does not depend on how the rows were
-    partitioned. Any fraction of a cent is added separately rather than rounded away.
+    Adding in cents makes the total independent of how the rows were partitioned.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    cents = F.rint(amount * 100)
-    fraction = F.nanvl(amount - cents / 100, F.lit(0.0))
-    return F.coalesce(F.sum(cents * copies) / 100 + F.sum(fraction * copies), F.lit(0.0))
+    parts = cents_and_rest(F.col(amount) if isinstance(amount, str) else amount)
+    cents, rest = (F.sum(part if copies is None else part * copies) for part in parts)
+    return F.coalesce(cents / 100 + rest, F.lit(0.0))

@@ -42,8 +42,9 @@ _FLAG = r"(?i)\A(?:true|false|1|0)\z"
 _DATE_AND_SECONDS = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 _DAY_MONTH_YEAR = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
 
-# One RFC 4180 field and the comma after it, starting where the previous match ended.
-_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+# The text between an RFC 4180 field's quotes, and a whole field.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CSV_FIELD = rf'"{QUOTED_TEXT}"|[^,"]*+'
 
 
 def null_if_missing(text: Column) -> Column:
@@ -129,8 +130,12 @@ def parse_strictly(text: Column, kind: T.DataType) -> Column:
 
 
 def split_record(record: Column) -> Column:
-    """The record's fields, still quoted, as far as it follows RFC 4180."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    """The record's fields, still quoted; null if its quoting breaks RFC 4180."""
+    terminated = F.concat(record, F.lit(","))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(
+        terminated.rlike(rf"\A(?:(?:{CSV_FIELD}),)*+\z"),
+        F.regexp_extract_all(terminated, F.lit(f"({CSV_FIELD}),"), 1),
+    )
 
 
 def unquote(field: Column) -> Column:

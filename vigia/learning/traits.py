@@ -12,11 +12,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.bands import band
+from vigia.functions.bands import band, label_at
 from vigia.functions.geo import great_circle_km, has_valid_position
 from vigia.operators.joins import lookup
 
 _HOURS_PER_SHIFT = 3
+_AMOUNT_POWERS = range(-1, 24)
+_RATIO_POWERS = range(-8, 13)
 _DISTANCE_EDGES = (-math.inf, 50, 400, math.inf)
 _DISTANCE_LABELS = ("under 50 km", "50 to 400 km", "over 400 km")
 
@@ -44,22 +46,21 @@ def customer_habits(transactions: DataFrame) -> DataFrame:
 
 
 def with_habits(transactions: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each transaction with its customer's habits, which `traits` needs."""
-    return lookup(transactions, habits, "id_cliente")
+    """Each transaction with what `traits` needs to know of its customer's habits."""
+    home = F.col("home.latitude"), F.col("home.longitude")
+    km = F.when(has_valid_position(), great_circle_km(home, (F.col("latitud"), F.col("longitud"))))
+    return lookup(transactions, habits, "id_cliente").withColumn("km_from_home", km)
 
 
 def traits() -> dict[str, Column]:
     """Each trait's value as text, which is `unknown` where it cannot be told."""
-    doublings = _log_amount()
-    beyond_typical = F.rint(doublings - F.col("typical_log_amount"))
-    shift = F.floor(F.hour("fecha") / _HOURS_PER_SHIFT) * _HOURS_PER_SHIFT
-    home = F.col("home.latitude"), F.col("home.longitude")
-    km = F.when(has_valid_position(), great_circle_km(home, (F.col("latitud"), F.col("longitud"))))
+    beyond_typical = F.rint(_log_amount() - F.col("typical_log_amount"))
+    shifts = [f"{hour} to {hour + _HOURS_PER_SHIFT}" for hour in range(0, 24, _HOURS_PER_SHIFT)]
     values = {
-        "amount": _text("from ", F.pow(2, F.floor(doublings))),
-        "amount_for_customer": _text(F.pow(2, beyond_typical), " times usual"),
-        "hours": _text(shift, " to ", shift + _HOURS_PER_SHIFT),
-        "distance_from_home": band(km, _DISTANCE_EDGES, _DISTANCE_LABELS),
+        "amount": _power_of_two(F.floor(_log_amount()), _AMOUNT_POWERS, "from {:.0f}"),
+        "amount_for_customer": _power_of_two(beyond_typical, _RATIO_POWERS, "{:g} times usual"),
+        "hours": label_at(shifts, F.hour("fecha") / _HOURS_PER_SHIFT),
+        "distance_from_home": band(F.col("km_from_home"), _DISTANCE_EDGES, _DISTANCE_LABELS),
         "channel": F.col("canal"),
         "category": F.col("categoria"),
         "kind": F.col("tipo"),
@@ -72,5 +73,11 @@ def _log_amount() -> Column:
     return F.log2(F.when(F.col("monto") < math.inf, F.col("monto")))
 
 
-def _text(*parts: Column | str) -> Column:
-    return F.concat(*(F.lit(part).cast("string") for part in parts))
+def _power_of_two(exponent: Column, exponents: range, template: str) -> Column:
+    """A label for 2 ** `exponent`. Exponents beyond the range take the label of its nearer end."""
+    labels = [template.format(2.0**power) for power in exponents]
+    return (
+        F.when(exponent < exponents[0], labels[0])
+        .when(exponent > exponents[-1], labels[-1])
+        .otherwise(label_at(labels, exponent - exponents[0]))
+    )

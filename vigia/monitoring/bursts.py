@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vigia.functions.bands import HIGH_RISK_ABOVE
 from vigia.functions.dates import DAY, HOUR, from_micros, micros, seconds_between
 from vigia.functions.fraud import flagged
-from vigia.functions.money import money_total
-from vigia.operators.folds import highest, lowest
+from vigia.functions.money import cents_and_rest, money_total
+from vigia.operators.folds import earlier_instants, highest, lowest, through_instant
 from vigia.operators.ordered import OrderedGroups, Trailing
 
 _POSTING = ["id_transaccion", "fecha", "num_cuenta", "monto"]
@@ -23,21 +23,23 @@ def velocity(transactions: DataFrame) -> DataFrame:
     """
     copied = ["id_transaccion", "num_cuenta", "fecha", "monto"]
     rows = transactions.dropna(subset=["num_cuenta", "fecha"]).select(*copied)
+    cents, rest = cents_and_rest(F.col("monto"))
     return (
         OrderedGroups.of(rows, "num_cuenta")
-        .with_running(micros("fecha"), before={"previous_fecha": highest(F.col("fecha"))})
         .with_trailing(
             micros("fecha"),
             count_1h=Trailing(F.lit(1), oldest=HOUR - 1),
             count_24h=Trailing(F.lit(1), oldest=DAY - 1),
-            amount_24h=Trailing(F.col("monto").try_cast("decimal(38,9)"), oldest=DAY - 1),
+            cents_24h=Trailing(cents, oldest=DAY - 1),
+            rest_24h=Trailing(rest, oldest=DAY - 1),
+            previous_fecha=highest(F.col("fecha"), earlier_instants),
         )
         .rows()
         .select(
             *copied,
             "count_1h",
             "count_24h",
-            F.col("amount_24h").cast("double"),
+            (F.col("cents_24h") / 100 + F.col("rest_24h")).alias("amount_24h"),
             seconds_between("previous_fecha", "fecha").alias("seconds_since_previous"),
         )
     )
@@ -62,7 +64,7 @@ def probed_charges(
         .distinct()
         .with_trailing(moment, probes=Trailing(is_probe.cast("int"), oldest=HOUR, newest=1))
         .transform(lambda rows: rows.where(is_probe | (F.col("probes") >= fewest_probes)))
-        .with_running(backwards, through={"first_probe": lowest(F.when(is_probe, moment))})
+        .with_running(backwards, first_probe=lowest(F.when(is_probe, moment), through_instant))
         .rows()
         .where(is_charge)
         .select(*_POSTING, "probes", from_micros(F.col("first_probe")).alias("first_probe"))

@@ -10,7 +10,7 @@ from vigia.functions.dates import micros, seconds_between
 from vigia.functions.fraud import FLAG, fraud_counts
 from vigia.functions.geo import great_circle_km, has_valid_position
 from vigia.functions.money import money_total
-from vigia.operators.folds import lowest, total
+from vigia.operators.folds import earlier_instants, total
 from vigia.operators.ordered import OrderedGroups
 
 
@@ -62,14 +62,12 @@ def unusual_amounts(
     variance = F.greatest(F.try_divide(squares - offsets * offsets / rows, rows - 1), F.lit(0.0))
     return (
         OrderedGroups.of(spending.select(*copied), "id_cliente")
-        .with_running(micros("fecha"), through={"opening": lowest(F.struct("fecha", "monto"))})
+        .with_overall("opening", F.min(F.struct("fecha", "monto")))
         .with_running(
             micros("fecha"),
-            before={
-                "history_rows": total(F.lit(1)),
-                "offsets": total(offset),
-                "squares": total(offset * offset),
-            },
+            history_rows=total(F.lit(1), earlier_instants),
+            offsets=total(offset, earlier_instants),
+            squares=total(offset * offset, earlier_instants),
         )
         .rows()
         .where(rows >= fewest_history_rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,47 +14,67 @@ from vigia.operators.joins import equi_join
 from vigia.session import shuffle_partitions
 from vigia.sources.scratch import materialize
 
+Frame = Callable[[WindowSpec], WindowSpec]
+
 _SLICE = "_slice"
 
 
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    """The rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def earlier_instants(window: WindowSpec) -> WindowSpec:
+    """The rows with a strictly lower value of the one integer that the window is ordered by."""
+    return window.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def through_instant(window: WindowSpec) -> WindowSpec:
+    """The rows before the current one, that row, and all that tie with it."""
+    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `value` whose partial results can be merged. It is null over no values."""
+    """An aggregate of `value` over `frame` whose partial results can be merged.
+
+    It is null where the frame holds no values.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
+    frame: Frame
 
     def result(self) -> Column:
-        """The aggregate expression."""
+        """The fold as an aggregate of a whole group."""
         return self.aggregate(self.value)
 
-    def of(self, column: str) -> Fold:
-        """The same fold over a column that holds its partial results."""
-        return replace(self, value=F.col(column))
+    def over(self, window: WindowSpec) -> Column:
+        """The fold as a window function."""
+        return self.result().over(self.frame(window))
 
+    def of(self, value: Column) -> Fold:
+        """The same fold of another value, such as its own partial results."""
+        return replace(self, value=value)
 
-def total(value: Column) -> Fold:
+
+def total(value: Column, frame: Frame = earlier_rows) -> Fold:
     """The sum of `value`."""
-    return Fold(value, F.sum, lambda first, second: F.coalesce(first + second, first, second))
+    return Fold(value, F.sum, lambda one, other: F.coalesce(one + other, one, other), frame)
 
 
-def highest(value: Column) -> Fold:
+def highest(value: Column, frame: Frame = earlier_rows) -> Fold:
     """The greatest `value`."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.max, F.greatest, frame)
 
 
-def lowest(value: Column) -> Fold:
+def lowest(value: Column, frame: Frame = earlier_rows) -> Fold:
     """The least `value`."""
-    return Fold(value, F.min, F.least)
-
-
-def preceding_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    """The window of a key's rows that come before the current one."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return Fold(value, F.min, F.least, frame)
 
 
-def fold_preceding(
+def prefix_scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
@@ -61,45 +82,55 @@ def fold_preceding(
     *,
     whole: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
-    """Add each of `folds` over the rows of the same `keys` that precede the row in `order`.
+    """Add `folds` as a window over `keys` in `order` would, but with each key spread over tasks.
 
-    This is a parallel prefix scan. The sorted rows are cut into slices of about equal size, each
-    slice is folded on its own, and the results of earlier slices are carried into later ones.
-    Folds in `whole` cover all rows of the key. `keys` may be empty. Reduce rows that tie in
-    `order` beforehand, because ties share a slice.
+    The sorted rows are cut into slices of about equal size, each slice is folded on its own, and
+    the results of earlier slices are carried into later ones. Folds in `whole` cover all rows of
+    the key. `keys` may be empty. Rows that tie in `order` share a slice, so large ties must be
+    reduced beforehand.
     """
     whole = whole or {}
+    # Range boundaries come from a sample, so the slices are stored to be the same in both uses.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), "slices"
     )
     piece = [*keys, _SLICE]
-    earlier_slices = preceding_rows(keys, [_SLICE])
-    all_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = {name: f"_carried_{name}" for name in folds}
-    # These windows see one row per slice, so no more rows than there are shuffle partitions.
-    carries = (
-        sliced.groupBy(*piece)
-        .agg(*(fold.result().alias(name) for name, fold in {**folds, **whole}.items()))
-        .select(
-            *piece,
-            *(f.of(n).result().over(earlier_slices).alias(carried[n]) for n, f in folds.items()),
-            *(f.of(n).result().over(all_slices).alias(n) for n, f in whole.items()),
-        )
+    in_piece = Window.partitionBy(*piece)
+    folded = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE).withColumns(
+        {f"_own_{name}": fold.over(in_piece.orderBy(*order)) for name, fold in folds.items()}
+        | {f"_own_{name}": fold.result().over(in_piece) for name, fold in whole.items()}
     )
-    within_slice = preceding_rows(piece, order)
-    merged = {
-        name: fold.merge(F.col(carried[name]), fold.result().over(within_slice))
-        for name, fold in folds.items()
-    }
-    partitions = shuffle_partitions(rows.sparkSession)
+    carries = F.broadcast(_carries(sliced, keys, folds, whole))
+    halves = {name: (f"_carried_{name}", f"_own_{name}") for name in (*folds, *whole)}
     return (
-        equi_join(
-            sliced.repartitionById(partitions, _SLICE),
-            carries.repartitionById(partitions, _SLICE),
-            piece,
-            "left",
-            match_nulls=True,
+        equi_join(folded, carries, piece, "left", match_nulls=True)
+        .withColumns(
+            {name: fold.merge(*map(F.col, halves[name])) for name, fold in folds.items()}
+            | {name: F.coalesce(*halves[name]) for name in whole}
         )
-        .withColumns(merged)
-        .drop(_SLICE, *carried.values())
+        .drop(_SLICE, *chain.from_iterable(halves.values()))
+    )
+
+
+def _carries(
+    sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], whole: Mapping[str, Fold]
+) -> DataFrame:
+    """What each slice of a key needs from the key's other slices.
+
+    Only a slice's first and last key can lie in other slices too, so the result has at most two
+    rows per shuffle partition.
+    """
+    all_slices = Window.partitionBy(*keys)
+    earlier_slices = earlier_rows(all_slices.orderBy(_SLICE))
+    carried = (
+        fold.aggregate(name).over(window).alias(f"_carried_{name}")
+        for named, window in ((folds, earlier_slices), (whole, all_slices))
+        for name, fold in named.items()
+    )
+    return (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(*(fold.result().alias(name) for name, fold in {**folds, **whole}.items()))
+        .select(*keys, _SLICE, *carried, F.count("*").over(all_slices).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .drop("_slices")
     )

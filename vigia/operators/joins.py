@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.operators.skew import SALT, HotKeys
+from vigia.session import size_setting
 from vigia.sources.scratch import materialize
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
@@ -49,10 +50,17 @@ def lookup(
     if fits_in_broadcast(table):
         return equi_join(rows, F.broadcast(table), keys, how, match_nulls=match_nulls)
     hot = HotKeys.find(rows if keys_like is None else keys_like, keys)
+    return salted_join(rows, table, hot, how, match_nulls=match_nulls)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, *, match_nulls: bool
+) -> DataFrame:
+    """A shuffle join on `hot.keys` in which the hot values of `rows` are spread over all tasks."""
     if not hot:
-        return equi_join(rows, table, keys, how, match_nulls=match_nulls)
+        return equi_join(rows, table, hot.keys, how, match_nulls=match_nulls)
     return equi_join(
-        hot.spread(rows), hot.replicate(table), [*keys, SALT], how, match_nulls=match_nulls
+        hot.spread(rows), hot.replicate(table), [*hot.keys, SALT], how, match_nulls=match_nulls
     ).drop(SALT)
 
 

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.operators.folds import Fold, fold_preceding, highest, preceding_rows, total
-from vigia.operators.joins import lookup
+from vigia.operators.folds import Fold, highest, prefix_scan, through_instant, total
+from vigia.operators.joins import equi_join, salted_join
 from vigia.operators.skew import HotKeys
 
 Step = Callable[[DataFrame], DataFrame]
@@ -28,7 +28,7 @@ _EVENT = "_event"
 class Trailing:
     """The sum of `value` over rows from `newest` to `oldest` microseconds back, both included.
 
-    `value` must be an integer or a decimal, so that taking it out of a sum again is exact.
+    The sum is exact for whole numbers, which can be taken out of it again without a trace.
     """
 
     value: Column
@@ -64,14 +64,22 @@ class OrderedGroups:
         """Keep one of each set of equal rows."""
         return self.transform(lambda rows: rows.distinct())
 
+    def with_overall(self, name: str, aggregate: Column) -> OrderedGroups:
+        """Add an aggregate of all the key's rows."""
+
+        def joined_back(rows: DataFrame) -> DataFrame:
+            # One row per hot key, of which there are fewer than shuffle partitions.
+            results = F.broadcast(rows.groupBy(*self.keys).agg(aggregate.alias(name)))
+            return equi_join(rows, results, self.keys, "left", match_nulls=True)
+
+        whole_key = Window.partitionBy(*self.keys)
+        return self._routes(lambda rows: rows.withColumn(name, aggregate.over(whole_key)), joined_back)
+
     def with_preceding(self, order: Sequence[Column | str], **folds: Fold) -> OrderedGroups:
         """Add folds over the rows that come earlier in `order`, which must have no ties."""
-        window = preceding_rows(self.keys, order)
         return self._routes(
-            lambda rows: rows.withColumns(
-                {name: fold.result().over(window) for name, fold in folds.items()}
-            ),
-            lambda rows: fold_preceding(rows, self.keys, order, folds),
+            lambda rows: self._windowed(rows, order, folds),
+            lambda rows: prefix_scan(rows, self.keys, order, folds),
         )
 
     def with_position(self, order: Sequence[Column | str], name: str) -> OrderedGroups:
@@ -86,55 +94,39 @@ class OrderedGroups:
         window = Window.partitionBy(*self.keys).orderBy(*order)
         return self._routes(
             lambda rows: rows.withColumn("previous", F.lag(record).over(window)),
-            lambda rows: fold_preceding(rows, self.keys, order, {"previous": highest(record)}),
+            lambda rows: prefix_scan(rows, self.keys, order, {"previous": highest(record)}),
         )
 
-    def with_running(
-        self,
-        instant: Column,
-        *,
-        through: Mapping[str, Fold] | None = None,
-        before: Mapping[str, Fold] | None = None,
-    ) -> OrderedGroups:
-        """Add folds over the key's past, where any number of rows may share an `instant`.
+    def with_running(self, instant: Column, **folds: Fold) -> OrderedGroups:
+        """Add folds over the key's past, where any number of rows may share an integer `instant`.
 
-        Folds in `through` include the rows of the current instant and folds in `before` do not.
+        Each fold's frame is `earlier_instants` or `through_instant`.
         """
-        through, before = through or {}, before or {}
-        in_time = Window.partitionBy(*self.keys).orderBy(_INSTANT)
-        windowed = {
-            name: fold.result().over(in_time.rangeBetween(Window.unboundedPreceding, last))
-            for folds, last in ((through, Window.currentRow), (before, -1))
-            for name, fold in folds.items()
-        }
-        return (
-            self.transform(lambda rows: rows.withColumn(_INSTANT, instant))
-            ._routes(
-                lambda rows: rows.withColumns(windowed),
-                lambda rows: _fold_instants(rows, self.keys, through, before),
-            )
-            .transform(lambda rows: rows.drop(_INSTANT))
-        )
+        return self._routes(
+            lambda rows: self._windowed(rows.withColumn(_INSTANT, instant), [_INSTANT], folds),
+            lambda rows: self._scan_instants(rows.withColumn(_INSTANT, instant), folds),
+        ).transform(lambda rows: rows.drop(_INSTANT))
 
-    def with_trailing(self, instant: Column, **sums: Trailing) -> OrderedGroups:
-        """Add sums over sliding windows of time; 0 for an empty window.
+    def with_trailing(self, instant: Column, **measures: Trailing | Fold) -> OrderedGroups:
+        """Add sums over sliding windows of time, 0 for an empty one, and any running folds.
 
         Spark evaluates a sliding frame anew for every row, which is quadratic on a busy key.
         Instead each value enters a running total when its window opens and leaves it when the
         window closes, so the work is linear however many rows a window holds.
         """
+        sums = {name: span for name, span in measures.items() if isinstance(span, Trailing)}
         edges = {edge for span in sums.values() for edge in (span.newest, span.oldest + 1)}
         age = F.col(_AGE)
-        changes = {
-            name: total(
-                F.when(age == span.newest, span.value).when(age == span.oldest + 1, -span.value)
-            )
-            for name, span in sums.items()
-        }
-        ages = F.explode(F.lit(sorted(edges | {0})))
+
+        def as_fold(measure: Trailing | Fold) -> Fold:
+            if isinstance(measure, Fold):
+                return measure.of(F.when(age == 0, measure.value))
+            entering = F.when(age == measure.newest, measure.value)
+            return total(entering.when(age == measure.oldest + 1, -measure.value), through_instant)
+
         return (
-            self.transform(lambda rows: rows.withColumn(_AGE, ages))
-            .with_running(instant + age, through=changes)
+            self.transform(lambda rows: rows.withColumn(_AGE, F.explode(F.lit(sorted(edges | {0})))))
+            .with_running(instant + age, **{name: as_fold(m) for name, m in measures.items()})
             .transform(lambda rows: rows.where(age == 0).drop(_AGE).fillna(0, list(sums)))
         )
 
@@ -143,23 +135,22 @@ class OrderedGroups:
             self.keys, ordinary(self.ordinary), None if self.hot is None else hot(self.hot)
         )
 
+    def _windowed(
+        self, rows: DataFrame, order: Sequence[Column | str], folds: Mapping[str, Fold]
+    ) -> DataFrame:
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+        return rows.withColumns({name: fold.over(window) for name, fold in folds.items()})
 
-def _fold_instants(
-    rows: DataFrame, keys: Sequence[str], through: Mapping[str, Fold], before: Mapping[str, Fold]
-) -> DataFrame:
-    """Scan one row per key and instant, then hand the results back to that instant's rows."""
-    folds = {**through, **before}
-    own = {name: f"_own_{name}" for name in folds}
-    instants = rows.groupBy(*keys, _INSTANT).agg(
-        *(fold.result().alias(own[name]) for name, fold in folds.items())
-    )
-    scanned = fold_preceding(
-        instants, keys, [_INSTANT], {name: fold.of(own[name]) for name, fold in folds.items()}
-    )
-    results = scanned.withColumns(
-        {name: fold.merge(F.col(name), F.col(own[name])) for name, fold in through.items()}
-    ).drop(*own.values())
-    return lookup(rows, results, [*keys, _INSTANT], match_nulls=True)
+    def _scan_instants(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        """Scan the rows or, if many share an instant, one row per instant and join that back."""
+        moment = [*self.keys, _INSTANT]
+        crowded = HotKeys.find(rows, moment)
+        if not crowded:
+            return prefix_scan(rows, self.keys, [_INSTANT], folds)
+        instants = rows.groupBy(*moment).agg(*(f.result().alias(name) for name, f in folds.items()))
+        of_instants = {name: fold.of(F.col(name)) for name, fold in folds.items()}
+        results = prefix_scan(instants, self.keys, [_INSTANT], of_instants)
+        return salted_join(rows, results, crowded, "left", match_nulls=True)
 
 
 def as_of_join(
@@ -186,7 +177,7 @@ def as_of_join(
     merged = rows.withColumn("_at", at).unionByName(marks, allowMissingColumns=True)
     return (
         OrderedGroups.of(merged, *keys)
-        .with_running(F.col("_at"), through={"_latest": highest(F.col(_EVENT))})
+        .with_running(F.col("_at"), _latest=highest(F.col(_EVENT), through_instant))
         .rows()
         .where(F.col(_EVENT).isNull())
         .select(*rows.columns, F.col("_latest.value").alias(name))

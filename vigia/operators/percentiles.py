@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.operators.folds import fold_preceding, total
+from vigia.operators.folds import prefix_scan, total
 from vigia.operators.joins import lookup, measured
 
 
@@ -22,7 +22,7 @@ def exact_percentiles(
     counts = (
         rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     )
-    ranked = fold_preceding(counts, keys, [value], {"_below": total(F.col("_rows"))})
+    ranked = prefix_scan(counts, keys, [value], {"_below": total(F.col("_rows"))})
     sizes = measured(ranked.groupBy(*keys).agg(F.sum("_rows").alias("filas")), "group-sizes")
     return (
         lookup(ranked.fillna(0, ["_below"]), sizes, keys, "inner", match_nulls=True)

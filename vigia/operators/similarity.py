@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vigia.operators.joins import lookup
 from vigia.operators.ordered import OrderedGroups
+from vigia.session import shuffle_partitions
 from vigia.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -103,7 +104,10 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     Two edits touch at most two of a text's five segments. Texts are joined on what is left with
     two segments blanked out, so a huge block costs no more per text than a small one.
     """
-    texts = texts.toDF("block", "text").distinct()
+    # A fixed partition count, since Spark would size the tasks without knowing that each text is
+    # about to become dozens of signatures.
+    partitions = shuffle_partitions(texts.sparkSession)
+    texts = texts.toDF("block", "text").repartition(partitions, "block", "text").distinct()
     shorter = _signatures(texts, longer_by=0, shifted=False).toDF("block", "a", "signature")
     longer = _signatures(texts, longer_by=MAX_EDITS, shifted=True).toDF("block", "b", "signature")
     return (

@@ -15,7 +15,8 @@ from vigia.functions.fraud import flagged
 from vigia.operators.joins import lookup
 from vigia.plans import enrichment, queries
 from vigia.plans.enrichment import REPORTING_DATE
-from vigia.sources.csv_records import is_well_formed, records_of
+from vigia.sources.csv_dialect import is_well_formed
+from vigia.sources.csv_records import records_of
 from vigia.sources.rate_feed import RATE, with_provenance
 from vigia.sources.tables import read_table, read_tables, read_transactions
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from vigia.operators.joins import equi_join
 from vigia.plans.enrichment import Dimensions, daily_rates, with_day
 from vigia.schemas import DOUBLE, STRING
 from vigia.sources.rate_feed import RATE
+from vigia.sources.tables import union_all
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,8 +25,7 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     Text columns also get their greatest length and `lost_in_staging`, the values that would come
     back from a CSV file as null. Each table is scanned once.
     """
-    profiles = (_profile(name, table) for name, table in tables.items())
-    return reduce(lambda first, second: first.unionByName(second), profiles)
+    return union_all(_profile(name, table) for name, table in tables.items())
 
 
 def troubled_keys(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:

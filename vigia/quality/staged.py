@@ -10,15 +10,14 @@ from vigia.operators.joins import equi_join, lookup
 from vigia.plans.enrichment import with_day
 from vigia.quality.validation import Validated
 from vigia.session import side_by_side
+from vigia.sources.csv_dialect import is_well_formed, with_fields
 from vigia.sources.csv_records import (
     FIELDS,
     HEADER_LINE,
     accepted,
-    is_well_formed,
     parsed_fields,
     quarantined,
     records_of,
-    with_fields,
 )
 from vigia.sources.scratch import materialize
 from vigia.sources.stored import overwrite_table

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from vigia.functions.geo import has_valid_position
 from vigia.operators.joins import lookup, measured
+from vigia.sources.scratch import materialize
+
+_HOLDER = ["num_cuenta", "id_cliente"]
 
 
 class LostRowsError(RuntimeError):
@@ -25,17 +28,22 @@ class Validated(NamedTuple):
 def with_reasons(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each row, exactly once, with `reasons`: the rules it breaks joined by commas, or empty."""
     ids = transactions.dropna(subset="id_transaccion").groupBy("id_transaccion").count()
-    evidence = {
-        "_repeated": measured(ids.where(F.col("count") > 1).drop("count"), "repeated-ids"),
-        "_customer": customers.select("id_cliente").distinct(),
-        "_account": accounts.select("num_cuenta").distinct(),
-        "_owner": accounts.select("num_cuenta", "id_cliente").distinct(),
-    }
-    rows = transactions
-    for name, keys in evidence.items():
-        rows = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns, keys_like=transactions)
-    broken = (F.when(condition, name) for name, condition in _rules().items())
-    return rows.select(*transactions.columns, F.concat_ws(",", *broken).alias("reasons"))
+    repeated = ids.where(F.col("count") > 1).select("id_transaccion", F.lit(True).alias("_repeated"))
+    # Only the exceptions are joined back, so in a mostly clean table the rows are never shuffled.
+    rows = lookup(transactions, measured(repeated, "repeated-ids"), "id_transaccion")
+    mismatched = materialize(_mismatched_holders(transactions, customers, accounts), "holders")
+    rows = lookup(rows, mismatched, _HOLDER, match_nulls=True, keys_like=transactions)
+    half_a_position = F.col("latitud").isNull() != F.col("longitud").isNull()
+    reasons = F.concat_ws(
+        ",",
+        F.when(F.col("id_transaccion").isNull(), "no_id"),
+        F.when(F.col("_repeated"), "repeated_id"),
+        F.when(F.col("fecha").isNull(), "no_date"),
+        F.when(F.col("monto").isNull() | (F.col("monto") <= 0), "bad_amount"),
+        F.when(half_a_position | ~has_valid_position(), "bad_position"),
+        "_holder_reasons",
+    )
+    return rows.select(*transactions.columns, reasons.alias("reasons"))
 
 
 def validate(
@@ -57,17 +65,23 @@ def validate(
     )
 
 
-def _rules() -> dict[str, Column]:
-    """Each rule's name and the condition that breaks it, in the order reasons are listed."""
-    customer_known, account_known = F.col("_customer").isNotNull(), F.col("_account").isNotNull()
-    half_a_position = F.col("latitud").isNull() != F.col("longitud").isNull()
-    return {
-        "no_id": F.col("id_transaccion").isNull(),
-        "repeated_id": F.col("_repeated"),
-        "no_date": F.col("fecha").isNull(),
-        "bad_amount": F.col("monto").isNull() | (F.col("monto") <= 0),
-        "bad_position": half_a_position | ~has_valid_position(),
-        "unknown_customer": ~customer_known,
-        "unknown_account": ~account_known,
-        "not_owner": customer_known & account_known & F.col("_owner").isNull(),
+def _mismatched_holders(
+    transactions: DataFrame, customers: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """The pairs of account and customer in use that the bank's records do not bear out."""
+    evidence = {
+        "owner": accounts.select(*_HOLDER),
+        "account": accounts.select("num_cuenta"),
+        "customer": customers.select("id_cliente"),
     }
+    pairs = judged = materialize(transactions.select(*_HOLDER).distinct(), "holders")
+    for name, keys in evidence.items():
+        known = keys.distinct().withColumn(name, F.lit(True))
+        judged = lookup(judged, known, keys.columns, keys_like=pairs)
+    reasons = F.concat_ws(
+        ",",
+        F.when(F.col("customer").isNull(), "unknown_customer"),
+        F.when(F.col("account").isNull(), "unknown_account"),
+        F.when(F.col("customer") & F.col("account") & F.col("owner").isNull(), "not_owner"),
+    )
+    return judged.where(reasons != "").select(*_HOLDER, reasons.alias("_holder_reasons"))

@@ -14,7 +14,7 @@ from vigia.functions.fraud import (
 )
 from vigia.functions.money import percent
 from vigia.functions.text import merchant_name
-from vigia.operators.folds import fold_preceding, total
+from vigia.operators.folds import prefix_scan, total
 from vigia.schemas import BIGINT, BOOLEAN, DOUBLE, columns
 from vigia.sources.tables import literal_table
 
@@ -50,7 +50,7 @@ def loss_concentration(transactions: DataFrame) -> DataFrame:
         .agg(F.sum(F.rint(F.col("monto") * 100)).alias("cents"))
     )
     counters = {"accounts": total(F.lit(1)), "cents": total(F.col("cents"))}
-    ranked = fold_preceding(
+    ranked = prefix_scan(
         losses,
         [],
         [F.desc("cents"), "num_cuenta"],
@@ -89,7 +89,7 @@ def threshold_backtest(transactions: DataFrame) -> DataFrame:
         )
     )
     rows, frauds = total(F.col("rows")), total(F.col("frauds"))
-    from_the_top = fold_preceding(
+    from_the_top = prefix_scan(
         amounts,
         [],
         [F.desc("threshold")],

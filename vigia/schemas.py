@@ -29,6 +29,11 @@ def subset(schema: T.StructType, *names: str) -> T.StructType:
     return T.StructType([schema[name] for name in names])
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 TRANSACTION_RECORD = columns(
     id_transaccion=BIGINT,
     fecha=TIMESTAMP,

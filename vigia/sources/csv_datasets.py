@@ -12,21 +12,12 @@ from pyspark.sql import types as T
 
 from vigia.functions.parsing import parse_as
 from vigia.operators.inference import with_inferred_types
+from vigia.schemas import quoted
 from vigia.sources import files
+from vigia.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS, with_fields
+from vigia.sources.large_csv import largest_for_one_task, split_records
 from vigia.sources.scratch import RowCounter
 
-# RFC 4180 with a header. Spark's defaults would escape with backslashes and trim spaces.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
-WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # A file with quoted line breaks is read by one task, so no file may grow large.
-    "maxRecordsPerFile": 500_000,
-}
-
 
 class MissingInputError(FileNotFoundError):
     """An input is absent, or the job that wrote it did not finish."""
@@ -44,12 +35,14 @@ def write_dataset(rows: DataFrame, path: str, *, time_of_day: bool = True) -> in
     """
     written_as = "string" if time_of_day else "date"
     timestamps = {
-        field.name: rows[position].cast(written_as)
-        for position, field in enumerate(rows.schema)
+        field.name: F.col(quoted(field.name)).cast(written_as)
+        for field in rows.schema
         if isinstance(field.dataType, T.TimestampType | T.TimestampNTZType)
     }
     counter = RowCounter(rows.withColumns(timestamps))
-    counter.rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    # Unquoted, a lone null field would be an empty line, which readers skip.
+    writer = counter.rows.write.options(**WRITE_OPTIONS, quoteAll=len(rows.columns) == 1)
+    writer.csv(path, mode="overwrite")
     return counter.count
 
 
@@ -57,7 +50,11 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     """A dataset as one text column per header name."""
     if not files.is_complete(spark, path):
         raise MissingInputError(f"{path} is missing or was not written to its end")
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    text = spark.read.options(**READ_OPTIONS).csv(path)
+    if files.file_size(spark, path) <= largest_for_one_task(spark):
+        return text
+    records = split_records(spark, [path]).drop("file")
+    return with_fields(records, "text", text.columns).drop("malformed")
 
 
 def typed(text: DataFrame, schema: T.StructType) -> DataFrame:

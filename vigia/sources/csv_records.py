@@ -7,53 +7,52 @@ exactly the expected fields and is null otherwise.
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.parsing import null_if_missing, parse_strictly, split_record, unquote
+from vigia.functions.parsing import null_if_missing, parse_strictly
 from vigia.schemas import STRING, TRANSACTION_RECORD, columns
-from vigia.sources.csv_datasets import READ_OPTIONS
+from vigia.sources import files
+from vigia.sources.csv_dialect import READ_OPTIONS, is_well_formed, with_fields
+from vigia.sources.large_csv import largest_for_one_task, split_records
+from vigia.sources.tables import union_all
 
 FIELDS = TRANSACTION_RECORD.names
 HEADER_LINE = 1
 
 
-def with_fields(lines: DataFrame, line: str, names: list[str]) -> DataFrame:
-    """Replace column `line` by its fields, called `names`, and by `malformed`."""
-    fields = F.col("_fields")
-    well_formed = (F.size(fields) == len(names)) & (F.array_join(fields, ",") == F.col(line))
-    values = {name: unquote(F.get(fields, index)) for index, name in enumerate(names)}
-    # Exploding a one-element array makes Spark split each record once, not once per filter.
-    return (
-        lines.withColumn("_fields", F.explode(F.array(split_record(F.col(line)))))
-        .withColumns({**values, "malformed": F.when(~well_formed, F.col(line))})
-        .drop("_fields", line)
-    )
-
-
 def records_of(lines: DataFrame) -> DataFrame:
     """The records among staged lines (`archivo`, `num_linea`, `linea`), without the headers."""
     return with_fields(lines.where(F.col("num_linea") != HEADER_LINE), "linea", FIELDS)
 
 
-def stream_records(spark: SparkSession, landing_dir: str, **options: Any) -> DataFrame:
-    """The non-empty records of CSV files as they land; `options` go to Spark's file source."""
-    schema = columns(**dict.fromkeys([*FIELDS, "malformed"], STRING))
-    arriving = (
-        spark.readStream.schema(schema)
-        .options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed", **options)
-        .csv(landing_dir)
+def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the `path` and `length` of each file that lands in a folder."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .load(landing_dir, maxFilesPerTrigger=files_per_batch)
+        .select("path", "length")
     )
-    # Spark gives the name percent-encoded, but with its plus signs as they are.
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return arriving.withColumn("archivo", F.url_decode(encoded_name))
 
 
-def is_well_formed() -> Column:
-    """True for a record with exactly the expected fields."""
-    return F.col("malformed").isNull()
+def records_in_files(spark: SparkSession, lengths: Mapping[str, int]) -> DataFrame:
+    """The non-empty records of one or more files, given as a map from path to length."""
+    limit = largest_for_one_task(spark)
+    large = [files.literal(path) for path, length in lengths.items() if length > limit]
+    small = [files.literal(path) for path, length in lengths.items() if length <= limit]
+    parts = []
+    if large:
+        parts.append(with_fields(split_records(spark, large), "text", FIELDS))
+    if small:
+        reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed")
+        records = reader.csv(small, columns(**dict.fromkeys([*FIELDS, "malformed"], STRING)))
+        parts.append(records.withColumn("file", F.col("_metadata.file_path")))
+    # Spark gives the path percent-encoded, but with its plus signs as they are.
+    encoded_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
+    return union_all(parts).select(F.url_decode(encoded_name).alias("archivo"), *FIELDS, "malformed")
 
 
 def parsed_fields() -> dict[str, Column]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -29,6 +30,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return system.isFile(location) or exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in the plain file at `path`; 0 for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
+def literal(path: str) -> str:
+    """`path` with its wildcard characters escaped, so that Spark reads exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without hidden ones; empty if the folder is missing."""
     system, location = _locate(spark, folder)

@@ -1,0 +1,116 @@
+"""Large CSV files read in parallel, even though their quoted fields hold line breaks.
+
+Spark reads such a file in one task, because a split cannot know whether it starts inside quotes.
+But only a line with an odd number of quotes enters or leaves a field. Those lines are rare, so
+they alone are put in order and paired up, and all other lines are never shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vigia.functions.parsing import CSV_FIELD, QUOTED_TEXT
+from vigia.operators.folds import highest, through_instant
+from vigia.operators.joins import lookup
+from vigia.operators.ordered import OrderedGroups
+from vigia.session import size_setting
+from vigia.sources.scratch import materialize
+
+# A line that starts a record and ends inside a field, and one that does the reverse.
+_OPENS = rf'\A(?:(?:{CSV_FIELD}),)*+"{QUOTED_TEXT}\z'
+_CLOSES = rf'\A{QUOTED_TEXT}"(?:,(?:{CSV_FIELD}))*+\r?\z'
+
+
+def largest_for_one_task(spark: SparkSession) -> int:
+    """The size in bytes above which a file is worth splitting."""
+    return size_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def split_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `file` and `text` of each non-empty record, without each file's header.
+
+    A quote that is never closed spoils only its own line.
+    """
+    lines = _numbered_lines(spark, paths)
+    placed = lookup(lines, _continued_lines(lines), ["file", "line"])
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+    long_records = (
+        placed.where(F.col("first_line") > F.col("header"))
+        .groupBy("file", "first_line")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    text = F.col("text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (
+        placed.where(F.col("first_line").isNull() & (F.col("line") > F.col("header")))
+        .select("file", text)
+        .union(long_records.select("file", text))
+        .withColumn("text", without_return)
+        .where(text != "")
+    )
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each physical line with its number in the file, and the number of the file's header."""
+    text = F.col("value")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    lines = materialize(
+        spark.read.text(list(paths), lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            text.alias("text"),
+            (text.isin("", "\r")).alias("is_empty"),
+            (quotes % 2 == 1).alias("is_odd"),
+        ),
+        "csv-lines",
+    )
+    file = Window.partitionBy("file")
+    lines_before = F.sum("lines").over(file.orderBy("split")) - F.col("lines")
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("row").alias("first_row"),
+            F.min(F.when(~F.col("is_empty"), F.col("row"))).alias("first_filled_row"),
+        )
+        .withColumn("offset", lines_before - F.col("first_row"))
+        .withColumn("header", F.min(F.col("first_filled_row") + F.col("offset")).over(file))
+        .select("file", "split", "offset", "header")
+    )
+    return lookup(lines, materialize(splits, "csv-splits"), ["file", "split"]).select(
+        "file", (F.col("row") + F.col("offset")).alias("line"), "header", "text", "is_odd"
+    )
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """Each line of a record that spans several, with that record's `first_line`."""
+    edges = lines.where("is_odd").select(
+        "file",
+        "line",
+        F.col("text").rlike(_OPENS).alias("can_open"),
+        F.col("text").rlike(_CLOSES).alias("can_close"),
+    )
+    # A line that reads both ways does the opposite of the odd line before it.
+    is_clear = ~(F.col("can_open") & F.col("can_close"))
+    last_clear = highest(F.when(is_clear, F.struct("edge", "can_open")), through_instant)
+    flips = (F.col("edge") - F.coalesce("clear.edge", F.lit(0))) % 2 == 1
+    opens = F.coalesce("clear.can_open", F.lit(False)) != flips
+    spans = (
+        OrderedGroups.of(materialize(edges, "csv-edges"), "file")
+        .with_position(["line"], "edge")
+        .with_running(F.col("line"), clear=last_clear)
+        .transform(lambda rows: rows.withColumn("opens", opens))
+        .with_previous(["line"], "opens")
+        .rows()
+        .where(F.col("previous.opens") & F.col("can_close"))
+        .select(
+            "file",
+            F.col("previous.line").alias("first_line"),
+            F.explode(F.sequence("previous.line", "line")).alias("line"),
+        )
+    )
+    return materialize(spans, "csv-spans")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,11 @@ def literal_table(
     )
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same column names."""
+    return reduce(lambda first, second: first.unionByName(second), tables)
+
+
 def _without_nan(rows: DataFrame, schema: T.StructType) -> DataFrame:
     doubles = [field.name for field in schema if field.dataType == DOUBLE]
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in doubles})

@@ -114,12 +114,15 @@ class StagedFileLoader(StreamJob):
         )
         return self._appended("manifest", schema)
 
-    def start(self, records: DataFrame) -> list[StreamingQuery]:
-        """Load `records`, a stream from `csv_records.stream_records`."""
-        return [self._run("files", records, self._store)]
+    def start(self, landing_dir: str) -> list[StreamingQuery]:
+        """Watch `landing_dir`. Files must appear there whole, for example by being moved in."""
+        return [self._run("files", csv_records.landed_files(self.spark, landing_dir), self._store)]
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        records = materialize(batch, "landed-records")
+        lengths = dict(batch.collect())
+        if not lengths:
+            return
+        records = materialize(csv_records.records_in_files(self.spark, lengths), "landed-records")
         good = self.accepted.append(csv_records.accepted(records), batch_id)
         bad = self.quarantine.append(csv_records.quarantined(records), batch_id)
         entries = (
