@@ -87,7 +87,11 @@ SUMMARIES = {
         ["Web", "2", "1002.01", "25.0"],
         ["ATM", "1", "0.0", "12.5"],
     ],
-    "fraude_por_mes": [["2022-01", "3", "6990.01"], ["2022-02", "3", "5002.01"], ["NaT", "1", "0.0"]],
+    "fraude_por_mes": [
+        ["2022-01", "3", "6990.01"],
+        ["2022-02", "3", "5002.01"],
+        ["NaT", "1", "0.0"],
+    ],
     "resumen_general": [["11", "8", "72.7273", "11992.02", "412.12", "1713.15", "5000.01"]],
 }
 

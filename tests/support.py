@@ -80,7 +80,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
             f"nullif({f.name}, 'NaN'::DOUBLE) AS {f.name}" if f.dataType == DOUBLE else f.name
             for f in schema
         )
-        connection.execute(f"CREATE VIEW {name} AS SELECT {values} FROM '{data_dir}/{name}.parquet'")
+        path = f"{data_dir}/{name}.parquet"
+        connection.execute(f"CREATE VIEW {name} AS SELECT {values} FROM '{path}'")
     return connection
 
 

@@ -13,7 +13,8 @@ from vigia.estimates.sketches import HEAVY_HITTER_COLUMNS, QUANTILES
 
 @pytest.fixture(params=["sample", "hostile", "empty"])
 def data_dir(request, hostile_dir, empty_dir):
-    return {"sample": sample_dir("sf0.1"), "hostile": hostile_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": sample_dir("sf0.1"), "hostile": hostile_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def test_distinct_customers_are_within_three_percent(spark, data_dir):
@@ -40,7 +41,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     groups = {(category, year): amounts for category, year, amounts in fetch(data_dir, exact)}
     for row in queries.approx_amount_quantiles(spark, data_dir).collect():
         amounts = groups.pop((row.categoria, row.anio))
-        assert (row.filas, row.min_amount, row.max_amount) == (len(amounts), amounts[0], amounts[-1])
+        assert row.filas == len(amounts)
+        assert (row.min_amount, row.max_amount) == (amounts[0], amounts[-1])
         for name, fraction in QUANTILES.items():
             below, through = bisect_left(amounts, row[name]), bisect_right(amounts, row[name])
             assert below < through
@@ -53,7 +55,8 @@ def test_heavy_hitters_miss_nothing_and_add_nothing_rare(spark, data_dir):
     found = {row[:3]: row[3:] for row in queries.approx_heavy_hitters(spark, data_dir).collect()}
     for scope, condition in (("all", "true"), ("flagged", "es_fraude_potencial")):
         for column in HEAVY_HITTER_COLUMNS:
-            exact = f"SELECT {column}::VARCHAR, count(*) FROM transacciones WHERE {condition} GROUP BY 1"
+            exact = f"SELECT {column}::VARCHAR, count(*) FROM transacciones WHERE {condition}"
+            exact += " GROUP BY ALL"
             counts = dict(fetch(data_dir, exact))
             rows = sum(counts.values())
             for value in counts.keys() - {None}:

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, fetch, sample_dir, table
+from tests.support import assert_same_rows, at, fetch, frame, sample_dir, table
 from vigia.functions.fraud import FLAG
 from vigia.learning import queries
 from vigia.learning.anomalies import surprise_scores
 from vigia.learning.categories import predict_categories
+from vigia.learning.drift import LEAST_SHARE, stability_by_month
 from vigia.learning.forecast import CHANNELS, volume_forecast
 from vigia.learning.scoring import FraudModel
 from vigia.learning.segments import FEATURES, peer_groups
+from vigia.learning.traits import traits
 from vigia.sources.tables import read_transactions
 
 
@@ -36,7 +39,8 @@ def hostile_model(spark, hostile_dir, tmp_path_factory):
 def test_fraud_scores_rank_and_estimate_later_fraud(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
     result = queries.fraud_score_model(spark, data_dir, str(tmp_path))
-    later = f"SELECT id_transaccion, fecha, monto, {FLAG} FROM transacciones WHERE year(fecha) > 2023"
+    copied = f"id_transaccion, fecha, monto, {FLAG}"
+    later = f"SELECT {copied} FROM transacciones WHERE year(fecha) > 2023"
     assert_same_rows(result.drop("score"), fetch(data_dir, later))
 
     scores = result.toPandas()
@@ -71,6 +75,23 @@ def test_reasons_are_the_strongest_terms_of_the_score(spark, hostile_model):
     )
 
 
+def test_drift_shows_in_the_trait_and_month_that_moved(spark):
+    def month(start, **channels):
+        rows = [{"fecha": at(start), "canal": name} for name in Counter(channels).elements()]
+        return rows + [{"canal": "undated"}]
+
+    rows = month("2023-05-01", App=6, Web=2) + month("2024-01-01", App=3, Web=1)
+    rows += month("2024-02-01", App=1, ATM=1)
+    drift = stability_by_month(table(spark, "transacciones", rows), F.year("fecha") < 2024)
+    shares = [(0.5, 0.75), (LEAST_SHARE, 0.25), (0.5, LEAST_SHARE)]
+    moved = sum((now - then) * math.log(now / then) for now, then in shares)
+    assert_same_rows(
+        drift,
+        [("2024-01", trait, 4, 0.0) for trait in traits()]
+        + [("2024-02", trait, 2, moved if trait == "channel" else 0.0) for trait in traits()],
+    )
+
+
 def test_anomaly_scores_find_fraud_without_the_flag(spark):
     transactions = read_transactions(spark, sample_dir("sf0.01"))
     hidden = transactions.withColumnRenamed(FLAG, "answer")
@@ -94,7 +115,8 @@ def test_peer_groups_are_tight_and_settled(spark, scale):
 
 
 def test_identical_customers_share_one_peer_group(spark):
-    visits = [("03:00", "App"), ("05:59", "Web"), ("06:00", "ATM"), ("12:00", "atm"), ("12:00", None)]
+    times = ["03:00", "05:59", "06:00", "12:00", "12:00"]
+    visits = list(zip(times, ["App", "Web", "ATM", "atm", None], strict=True))
     rows = [
         {"id_cliente": customer, "fecha": at(f"2024-01-01 {time}"), "canal": canal, "monto": math.e}
         for customer in (1, 2, 3)
@@ -123,7 +145,7 @@ def test_new_and_nameless_merchants_still_get_a_category(spark):
     seen = [("Farmacia Sol", "Salud")] * 4 + [("Taxis Luna", "Transporte")] * 5
     labelled = table(spark, "transacciones", [{"comercio": m, "categoria": c} for m, c in seen])
     expected = {"La Gran  FARMACIA 7": "Salud", "Otra": "Transporte", None: "Transporte"}
-    rows = table(spark, "transacciones", [{"comercio": name} for name in expected]).select("comercio")
+    rows = frame(spark, "comercio string", [(name,) for name in expected])
     assert dict(predict_categories(labelled, rows).collect()) == expected
 
 
@@ -162,6 +184,7 @@ def test_the_forecast_does_not_see_the_days_it_forecasts(spark):
     [
         queries.fraud_score_model,
         queries.alert_reason_codes,
+        queries.trait_drift,
         queries.transaction_anomaly_scores,
         queries.customer_behavior_clusters,
         queries.category_imputation,

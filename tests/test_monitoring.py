@@ -25,7 +25,8 @@ def activity(spark, *entries, **shared):
 
 
 def test_velocity_windows_are_open_at_their_old_end(cluster_like):
-    entries = (0 * HOUR, 1e20), (HOUR - TICK, 0.1), (HOUR, None), (HOUR, 0.2), (DAY, 4.0), (3 * DAY, None)
+    entries = [(0 * HOUR, 1e20), (HOUR - TICK, 0.1), (HOUR, None), (HOUR, 0.2)]
+    entries += [(DAY, 4.0), (3 * DAY, None)]
     result = bursts.velocity(activity(cluster_like, *entries)).drop("num_cuenta", "fecha", "monto")
     assert_same_rows(
         result,
@@ -44,14 +45,16 @@ def test_probes_count_from_exactly_an_hour_before_until_just_before(spark):
     probes = [(-TICK, 1.0), (0 * HOUR, 50.0), (TICK, 1.0), (HOUR - TICK, 1.0), (HOUR + TICK, 1.0)]
     others = [(TICK, 0.0), (TICK, 50.01), (HOUR, 5000.0), (HOUR + TICK, 9000.0)]
     rows = activity(spark, (HOUR, 5000.01), *probes, *others)
-    found = bursts.probed_charges(rows.union(rows)).select("id_transaccion", "probes", "first_probe")
+    found = bursts.probed_charges(rows.union(rows)).drop("fecha", "num_cuenta", "monto")
     assert_same_rows(found, [(0, 3, START)])
 
 
 def test_a_double_charge_needs_a_new_id_within_two_minutes(spark):
     gap = timedelta(minutes=2)
-    rows = activity(spark, (0 * gap, 9.0), (0 * gap, 9.0), (gap, 9.0), (gap, 8.0), (2 * gap + TICK, 9.0))
-    found = bursts.repeated_charges(rows.union(rows)).select("id_transaccion", "previous_id", "seconds")
+    same_amount = [(offset, 9.0) for offset in (0 * gap, 0 * gap, gap, 2 * gap + TICK)]
+    rows = activity(spark, *same_amount, (gap, 8.0))
+    charges = bursts.repeated_charges(rows.union(rows))
+    found = charges.select("id_transaccion", "previous_id", "seconds")
     assert_same_rows(found, [(1, 0, 0.0), (2, 1, 120.0)])
 
 
@@ -65,12 +68,13 @@ def test_a_gap_of_exactly_a_day_continues_an_episode(cluster_like):
 
 def test_a_tiny_spread_of_huge_amounts_is_measured_accurately(spark):
     history = [900_000_000 + cents / 100 for cents in range(0, 50, 5)]
-    entries = [(n * DAY, amount) for n, amount in enumerate(history)] + [(20 * DAY, 900_000_002.0)] * 2
+    entries = [(n * DAY, amount) for n, amount in enumerate(history)]
+    entries += [(20 * DAY, 900_000_002.0)] * 2
     found = departures.unusual_amounts(activity(spark, *entries)).collect()
     assert [row.history_rows for row in found] == [10, 10]
     assert found[0].history_stddev == pytest.approx(statistics.stdev(history), rel=1e-9)
 
 
 def test_an_account_is_dormant_from_180_idle_days(spark):
-    rows = activity(spark, (0 * DAY, 9000.0), (179 * DAY, 9000.0), (359 * DAY, 9000.0), (900 * DAY, 5000.0))
+    rows = activity(spark, *((day * DAY, 9000.0) for day in (0, 179, 359)), (900 * DAY, 5000.0))
     assert [row.idle_days for row in departures.reactivations(rows).collect()] == [180]

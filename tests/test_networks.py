@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, at, fetch, sample_dir, table
 from vigia.networks import affinity, payments, queries, trails
 from vigia.statements import statement
 
-APPLIED = f"SELECT cuenta_origen, cuenta_destino, monto::DOUBLE FROM ({statement('applied_payments')})"
+APPLIED = f"""
+    SELECT cuenta_origen, cuenta_destino, monto::DOUBLE FROM ({statement("applied_payments")})
+"""
 FRAUDS = "SELECT num_cuenta, count(*) FROM transacciones WHERE es_fraude_potencial GROUP BY 1"
 START = at("2024-01-01")
 
@@ -55,7 +57,8 @@ def test_propagated_risk_matches_a_plain_loop(cluster_like, hostile_dir):
 
 
 def test_without_alerts_all_accounts_start_equal(spark):
-    risk = payments.propagated_risk(paid(spark, ("a", "b", 0, 5)), table(spark, "transacciones", []), 1)
+    no_alerts = table(spark, "transacciones", [])
+    risk = payments.propagated_risk(paid(spark, ("a", "b", 0, 5)), no_alerts, steps=1)
     assert_same_rows(risk, [("a", 0, 0.2875), ("b", 0, 0.7125)])
 
 
@@ -83,7 +86,8 @@ def test_communities_are_modular_and_the_same_however_they_are_computed(spark, c
 
 def test_no_payments_give_no_communities_and_no_risk(spark, empty_dir):
     assert queries.payment_communities(spark, empty_dir).collect() == []
-    assert payments.propagated_risk(paid(spark), table(spark, "transacciones", []), 1).collect() == []
+    no_alerts = table(spark, "transacciones", [])
+    assert payments.propagated_risk(paid(spark), no_alerts, steps=1).collect() == []
 
 
 def test_a_trail_moves_forward_in_time_and_a_longer_one_may_arrive_first(spark):
@@ -100,13 +104,16 @@ def test_a_trail_moves_forward_in_time_and_a_longer_one_may_arrive_first(spark):
     accounts = table(spark, "cuentas", [{"num_cuenta": "x", "estatus": "Bloqueada"}])
     assert_same_rows(
         trails.reached_from_blocked(moves, accounts, most_hops=3),
-        [(a, hops, START + timedelta(hours=h)) for a, hops, h in [("a", 1, 1), ("b", 1, 2), ("c", 3, 3)]],
+        [
+            (account, hops, START + timedelta(hours=hours))
+            for account, hops, hours in [("a", 1, 1), ("b", 1, 2), ("c", 3, 3)]
+        ],
     )
 
 
 def test_a_round_trip_needs_increasing_times_within_72_hours(spark):
     def trip(name, *hours):
-        return [(f"{name}{leg}", f"{name}{(leg + 1) % 3}", hour, 1) for leg, hour in enumerate(hours)]
+        return [(f"{name}{n}", f"{name}{(n + 1) % 3}", hour, 1) for n, hour in enumerate(hours)]
 
     moves = [*trip("edge", 0, 50, 72) * 2, *trip("slow", 0, 1, 72.001), *trip("tied", 0, 5, 5)]
     assert_same_rows(

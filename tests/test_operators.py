@@ -63,9 +63,8 @@ def test_prefix_scan_splits_one_group_evenly(cluster_like):
         {"above": total(F.lit(1))},
         whole={"largest": highest(F.col("id"))},
     )
-    assert_same_rows(scanned.select("id", "above", "largest"), [
-        (n, 19_999 - n or None, 19_999) for n in range(20_000)
-    ])
+    expected = [(n, 19_999 - n or None, 19_999) for n in range(20_000)]
+    assert_same_rows(scanned.select("id", "above", "largest"), expected)
     assert largest_task_share(scanned.where("above > 0")) < 0.2
 
 
@@ -94,7 +93,8 @@ def test_running_and_trailing_measures_match_brute_force(cluster_like, crowded_i
         age, own = t - times[keys == key], values[keys == key]
         last_seen = t - int(age[age > 0].min()) if (age > 0).any() else None
         recent, lagging = own[(age >= 0) & (age <= 30)].sum(), ((age >= 5) & (age <= 100)).sum()
-        return key, t, value, len(own), int(recent), int(lagging), int(own[age >= 0].sum()), last_seen
+        so_far = own[age >= 0].sum()
+        return key, t, value, len(own), int(recent), int(lagging), int(so_far), last_seen
 
     assert_same_rows(measured.rows(), itertools.starmap(expected, rows))
 
@@ -133,7 +133,10 @@ def test_exact_percentiles_match_numpy(cluster_like):
     table = frame(cluster_like, "name string, value double", [*rows, ("one", None), ("none", None)])
     assert_same_rows(
         exact_percentiles(table, ["name"], "value", fractions),
-        [(n, len(v), *np.quantile(v, list(fractions.values())).tolist()) for n, v in groups.items()],
+        [
+            (name, len(values), *np.quantile(values, list(fractions.values())).tolist())
+            for name, values in groups.items()
+        ],
     )
 
 
@@ -175,7 +178,8 @@ def test_similar_texts_match_brute_force(spark):
     def edited(text):
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice(["", "a", "ñ", "😀"]) + text[place + chance.randint(0, 1) :]
+            inserted, removed = chance.choice(["", "a", "ñ", "😀"]), chance.randint(0, 1)
+            text = text[:place] + inserted + text[place + removed :]
         return text
 
     originals = ["".join(chance.choices("abcde", k=size)) for size in (1, 3, 5, 8, 11, 14, 27)]
@@ -184,4 +188,5 @@ def test_similar_texts_match_brute_force(spark):
     near = [(a, b, edit_distance(a, b)) for a, b in pairs if abs(len(a) - len(b)) <= 2]
     rows = frame(spark, "block int, text string", [(1, text) for text in texts] + [(2, texts[0])])
     found = similar_texts(rows).select("block", F.least("a", "b"), F.greatest("a", "b"), "edits")
-    assert_same_rows(found, [(1, *pair) for pair in near if pair[2] <= 2] + [(2, texts[0], texts[0], 0)])
+    expected = [(1, a, b, edits) for a, b, edits in near if edits <= 2]
+    assert_same_rows(found, [*expected, (2, texts[0], texts[0], 0)])

@@ -1,4 +1,4 @@
-"""The shape of the physical plans that the jobs rely on at scale, and the order of sorted results."""
+"""The physical plans that the jobs rely on at scale, and the order of sorted results."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from vigia.sources.tables import read_transactions
 
 
 def transaction_scan(plan):
-    (scan,) = (line for line in plan.splitlines() if re.search("FileScan.*es_fraude_potencial", line))
+    (scan,) = re.findall("FileScan.*es_fraude_potencial.*", plan)
     return scan
 
 
@@ -27,7 +27,8 @@ def test_alerts_filter_in_the_scan_and_shuffle_nothing_when_dimensions_are_small
 
 
 def test_nothing_is_broadcast_beyond_the_limit(cluster_like):
-    assert "Broadcast" not in physical_plan(queries.fraud_alerts(cluster_like, sample_dir("sf0.01")))
+    plan = physical_plan(queries.fraud_alerts(cluster_like, sample_dir("sf0.01")))
+    assert "Broadcast" not in plan
 
 
 def test_the_overall_summary_scans_the_transactions_once_and_narrowly(spark):
@@ -43,7 +44,8 @@ def test_all_steps_of_a_rule_share_one_shuffle(spark, rule):
 
 @pytest.mark.parametrize("query", [audit_sample, top_fraud_merchants])
 def test_top_rows_are_cut_before_the_shuffle(spark, query):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(query(spark, sample_dir("sf0.001"))))
+    plan = physical_plan(query(spark, sample_dir("sf0.001")))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_global_ranking_never_uses_a_single_partition_for_its_rows(cluster_like):

@@ -16,7 +16,8 @@ def test_duplicate_customers_match_brute_force(cluster_like, hostile_dir):
         return " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
 
     listed = """
-        SELECT id_cliente, fecha_nacimiento, concat_ws(' ', nombre, apellido_paterno, apellido_materno)
+        SELECT
+            id_cliente, fecha_nacimiento, concat_ws(' ', nombre, apellido_paterno, apellido_materno)
         FROM clientes WHERE id_cliente IS NOT NULL AND fecha_nacimiento IS NOT NULL ORDER BY 1
     """
     people = [(n, born, plain(name)) for n, born, name in fetch(hostile_dir, listed) if plain(name)]
@@ -58,10 +59,12 @@ def test_staged_records_are_typed_quarantined_and_reconciled(spark, tmp_path):
 
     accepted, quarantine = staged.ingest(files, str(tmp_path))
     assert_same_rows(quarantine, [("a.csv", line) for line in malformed])
-    whole = (1, at("2024-10-01 08:00"), 7, "007", 1250.0, None, " x ", 'a,"b"\nc', "App", None, None, True)
+    whole = (1, at("2024-10-01 08:00"), 7, "007", 1250.0, None, " x ", 'a,"b"\nc', "App")
+    whole += (None, None, True)
     nothing = (None,) * 11
     assert_same_rows(
-        accepted.drop("archivo"), [(*whole, 0), (1, *nothing, 3), (2, *nothing, 0), (None, *nothing, 0)]
+        accepted.drop("archivo"),
+        [(*whole, 0), (1, *nothing, 3), (2, *nothing, 0), (None, *nothing, 0)],
     )
 
     source = [{"id_transaccion": 1, "fecha": at("2024-10-01 23:00"), "monto": 1250.0}, {}] * 2

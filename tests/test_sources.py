@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 from tests.small_bank import RATE_DOWNLOAD
 from tests.support import assert_same_rows, at, frame, records_in
 from vigia.schemas import BIGINT, STRING, columns
-from vigia.session import size_setting
+from vigia.session import side_by_side, size_setting
+from vigia.sources import files
 from vigia.sources.csv_datasets import MissingInputError, read_dataset, write_dataset
 from vigia.sources.database import Database, RowCountError, UnreachableDatabaseError
 from vigia.sources.large_csv import split_records
 from vigia.sources.preamble import read_lines, records_after_preamble
 from vigia.sources.rate_feed import SOURCE_LABEL, stage_rates
-from vigia.sources.scratch import scratch_root
+from vigia.sources.scratch import materialize, scratch_root, scratch_scope
 from vigia.sources.stored import BatchTable, KeyedTable
 
 # Deliberately awkward text, made up for the test.
-AWKWARD = ["a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n\n", " ", " a ", "\t", "#", "ñ😀"]
+AWKWARD = ["a,b", '"', '""', "\\", '\\"', "#", "ñ😀"]
+AWKWARD += ["a\nb", "a\r\nb", "\r", "\n\n", " ", " a ", "\t"]
 
 
 def test_csv_keeps_awkward_text_and_drops_missing_tokens(spark, tmp_path):
@@ -209,3 +211,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch_root(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    def scratch_file(_):
+        return materialize(spark.range(1, numPartitions=1), "test").inputFiles()[0]
+
+    outside = scratch_file(0)
+    with scratch_scope(spark):
+        inside = side_by_side(spark, scratch_file, range(2), workers=2)
+        assert all(files.exists(spark, path) for path in inside)
+    assert files.exists(spark, outside)
+    assert not any(files.exists(spark, path) for path in inside)

@@ -72,12 +72,14 @@ def test_streamed_alerts_equal_the_batch_job(cluster_like, tmp_path, land, crash
         table(cluster_like, "cuentas", [{"num_cuenta": "01"}] * 2),
         table(cluster_like, "tipo_cambio", [{"fecha": START.date(), "tipo_cambio_mxn_usd": 20.0}]),
     )
-    first, second = [alert(1, 0), alert(2, 0, es_fraude_potencial=None)], [alert(1, 0), alert(None, -999)]
+    first = [alert(1, 0), alert(2, 0, es_fraude_potencial=None)]
+    second = [alert(1, 0), alert(None, -999)]
     job = AlertFeed(cluster_like, f"{tmp_path}/job")
     await_all(job.start(land(first), dimensions, REPORTING_DATE))
     stream = land(second)
     crash_after_storing(lambda: job.start(stream, dimensions, REPORTING_DATE), BatchTable, "append")
-    expected = alerts(table(cluster_like, "transacciones", first + second), dimensions, REPORTING_DATE)
+    all_at_once = table(cluster_like, "transacciones", first + second)
+    expected = alerts(all_at_once, dimensions, REPORTING_DATE)
     assert expected.count() == 6
     assert_same_rows(job.alerts.read(), expected)
 
@@ -85,7 +87,8 @@ def test_streamed_alerts_equal_the_batch_job(cluster_like, tmp_path, land, crash
 def test_repeats_are_dropped_across_restarts(cluster_like, tmp_path, land, crash_after_storing):
     job = FirstDeliveries(cluster_like, f"{tmp_path}/job")
     await_all(job.start(land([alert(1, 0, monto=None)] * 2 + [alert(2, 9000), alert(None, 0)])))
-    stream = land([alert(1, 0, monto=None, fecha_registro=after(9999)), alert(1, 0), alert(3, -9000)])
+    sent_again = alert(1, 0, monto=None, fecha_registro=after(9999))
+    stream = land([sent_again, alert(1, 0), alert(3, -9000)])
     crash_after_storing(lambda: job.start(stream), BatchTable, "append")
     delivered = job.delivered.read().select("id_transaccion", "monto")
     assert_same_rows(delivered, [(1, None), (1, 10.0), (2, 10.0), (3, 10.0)])
@@ -111,24 +114,27 @@ def test_a_late_row_corrects_its_month_from_the_command_line(spark, tmp_path, la
 
 
 def test_windows_wait_for_the_latest_allowed_row(cluster_like, tmp_path, land):
-    def windows(hours, rows):
-        return [(after(hours - back / 4), None, rows, rows, 10.0 * rows) for back in range(4)]
+    def windows(hours, rows, frauds):
+        return [(after(hours - back / 4), None, rows, frauds, 10.0 * frauds) for back in range(4)]
 
     job = ChannelMonitor(cluster_like, f"{tmp_path}/job")
-    assert job.windows().isEmpty()
     earliest_posting = alert(3, 73, fecha_registro=after(72))
-    await_all(job.start(land([alert(1, -50), alert(2, 0), earliest_posting])))
-    too_late = alert(5, 0, fecha_registro=after(72.001))
-    await_all(job.start(land([alert(4, 0, fecha_registro=after(72)), too_late, alert(6, 0, fecha=None)])))
-
-    assert_same_rows(job.finished.read(), windows(-50, 1))
-    assert_same_rows(job.windows(), windows(-50, 1) + windows(0, 2) + windows(73, 1))
+    unflagged = {**earliest_posting, "es_fraude_potencial": False}
+    await_all(job.start(land([alert(1, -50), alert(2, 0), earliest_posting, unflagged])))
+    last_chance, too_late = (alert(n, 0, fecha_registro=after(h)) for n, h in ((4, 72), (5, 72.01)))
+    counting, _ = queries = job.start(land([last_chance, too_late, alert(6, 0, fecha=None)]))
+    await_all(queries)
+
+    still_open = windows(0, 2, 2) + windows(73, 2, 1)
+    assert_same_rows(job.windows.read(), windows(-50, 1, 1) + still_open)
+    assert counting.lastProgress["stateOperators"][0]["numRowsTotal"] == len(still_open)
     assert_same_rows(job.set_aside.read().select("id_transaccion"), [(5,), (6,)])
 
 
 def test_small_and_large_files_load_once(cluster_like, tmp_path):
     def deliver(name, *records):
-        (tmp_path / "in" / name).write_text("\n".join([",".join(FIELDS), *records]), encoding="utf-8")
+        lines = [",".join(FIELDS), *records]
+        (tmp_path / "in" / name).write_text("\n".join(lines), encoding="utf-8")
 
     # The cut record is deliberately corrupted for the test.
     good, cut = '1,2024-10-01,7,007,2.5,,,"two\nlines",App,,,True', "2,2024-10"
@@ -141,7 +147,8 @@ def test_small_and_large_files_load_once(cluster_like, tmp_path):
     await_all(job.start(f"{tmp_path}/in"))
 
     assert_same_rows(
-        job.manifest.read(), [("año [1]+50%.csv", 1, 1, 1, 2.5), ("large {2}.csv", 5000, 1, 5000, 12_500.0)]
+        job.manifest.read(),
+        [("año [1]+50%.csv", 1, 1, 1, 2.5), ("large {2}.csv", 5000, 1, 5000, 12_500.0)],
     )
     assert_same_rows(job.quarantine.read().select("linea"), [(cut,), (cut,)])
     assert job.accepted.read().select("comercio").distinct().collect() == [("two\nlines",)]
@@ -153,7 +160,8 @@ def test_an_older_state_never_replaces_a_newer(cluster_like, tmp_path, land, cra
         return {**entry, "estatus": status}
 
     listed = [{"num_cuenta": number, "estatus": "Activa"} for number in ("a", "a", "b", "b", None)]
-    initial, job = table(cluster_like, "cuentas", listed), AccountUpdater(cluster_like, f"{tmp_path}/job")
+    initial = table(cluster_like, "cuentas", listed)
+    job = AccountUpdater(cluster_like, f"{tmp_path}/job")
     first = [change(2, "a", 5, None), change(3, "new", 5, "Activa")]
     await_all(job.start(land(first, "cuentas_cambios"), initial))
     stream = land([change(9, "a", 4, "Vieja"), change(4, "new", 5, "Bloqueada")], "cuentas_cambios")
@@ -164,7 +172,7 @@ def test_an_older_state_never_replaces_a_newer(cluster_like, tmp_path, land, cra
     )
 
 
-def test_a_message_clears_its_alert_whenever_it_arrives(cluster_like, tmp_path, land, crash_after_storing):
+def test_early_and_late_messages_clear_alerts(cluster_like, tmp_path, land, crash_after_storing):
     def messages(*sent):
         rows = [{"id_transaccion": number, "fecha_envio": after(hours)} for number, hours in sent]
         return land(rows, "notificaciones")

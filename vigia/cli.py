@@ -22,6 +22,7 @@ from vigia.plans.transform import run_transform
 from vigia.session import build_session
 from vigia.sources.csv_datasets import MissingInputError, write_dataset
 from vigia.sources.database import Database, UnreachableDatabaseError
+from vigia.sources.scratch import scratch_scope
 from vigia.sources.tables import read_table, stream_table
 from vigia.streaming import escalation, feeds, indicators
 from vigia.streaming.job import await_all
@@ -32,7 +33,7 @@ SUCCESS, FAILURE, SOME_TABLES_FAILED = 0, 1, 3
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
-_STREAMS = ("alerts", "months", "channels", "deduplicate", "files", "accounts", "unnotified", "watchlist")
+_STREAMS = "alerts accounts deduplicate files months channels unnotified watchlist".split()
 
 _OPTIONS = {
     "--source": {"required": True, "help": "JDBC URL of the bank's database"},
@@ -65,8 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return SUCCESS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vigia").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        return options.run(build_session(), options)
+        with scratch_scope(spark):
+            return options.run(spark, options)
     except (MissingInputError, UnreachableDatabaseError, StageError) as error:
         log.critical("%s", error)
         return FAILURE
@@ -130,7 +133,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
     """Stage tables of a live database, all as of one moment."""
-    source, tables = _database(spark, options.source, options), options.tables or extract.CORE_TABLES
+    source = _database(spark, options.source, options)
+    tables = options.tables or extract.CORE_TABLES
     return _status(extract.run_snapshot(source, options.staging, tables))
 
 

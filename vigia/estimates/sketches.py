@@ -87,12 +87,13 @@ def heavy_hitters(transactions: DataFrame, least_share: float = 0.005) -> DataFr
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     # Twice as many as can truly reach the share, which leaves room for overestimates and null.
     candidates = F.lit(2 * math.ceil(1 / least_share))
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)
     return (
         values.groupBy("scope", "column_name", "lane")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("scope", "column_name")
         .agg(F.sum("rows").alias("scope_rows"), merged.alias("sketch"))
-        .select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)))
+        .select("*", F.inline(most_frequent))
         .where(F.col("item").isNotNull() & (F.col("count") / F.col("scope_rows") >= least_share))
         .select(
             "scope",

@@ -5,7 +5,6 @@ Nothing here depends on the session's time zone, so daylight saving never shifts
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.dates import timestamp_literal
 from vigia.functions.fraud import FLAG
-from vigia.learning import anomalies, categories, forecast, rules, segments
+from vigia.learning import anomalies, categories, drift, forecast, rules, segments
 from vigia.learning.scoring import FraudModel, area_under_roc
 from vigia.schemas import DOUBLE, columns
 from vigia.sources.scratch import scratch_path
@@ -57,6 +57,14 @@ def alert_reason_codes(
     )
 
 
+def trait_drift(
+    spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL
+) -> DataFrame:
+    """How far each later month's traits have moved from training, to tell when to train again."""
+    transactions = read_transactions(spark, data_dir)
+    return drift.stability_by_month(transactions, is_baseline=_before(trained_until))
+
+
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is, to surface fraud that the upstream flag misses."""
     return anomalies.surprise_scores(read_transactions(spark, data_dir), [*_IDENTITY, FLAG])

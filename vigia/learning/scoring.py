@@ -65,10 +65,10 @@ class FraudModel:
         these factors are exact rather than an approximation of it.
         """
         strongest = F.slice(F.sort_array(F.array(*self.effects), asc=False), 1, most)
+        reasons = F.posexplode(F.when(F.col("score") >= least_lift * self.fraud_rate, strongest))
         return (
             self._weighed(transactions)
-            .where(F.col("score") >= least_lift * self.fraud_rate)
-            .select(*transactions.columns, "score", F.posexplode(strongest).alias("index", "reason"))
+            .select(*transactions.columns, "score", reasons.alias("index", "reason"))
             .where(F.col("reason.effect") > 0)
             .select(
                 *transactions.columns,
@@ -146,5 +146,6 @@ def _logistic_weights(
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="rows", regParam=ridge, tol=0.01
     )
-    fit = regression.fit(encoder.transform(cases).withColumn("label", F.try_divide("frauds", "rows")))
+    encoded = encoder.transform(cases).withColumn("label", F.col("frauds") / F.col("rows"))
+    fit = regression.fit(encoded)
     return fit.intercept, dict(zip(terms, map(float, fit.coefficients), strict=True))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import micros
-from vigia.functions.fraud import flagged
 from vigia.operators.folds import lowest
 from vigia.operators.latest import greatest_per_key
 from vigia.operators.ordered import OrderedGroups, as_of_join
@@ -42,11 +41,11 @@ def status_periods(log: DataFrame) -> DataFrame:
     )
 
 
-def alerts_with_state(transactions: DataFrame, log: DataFrame) -> DataFrame:
-    """Each flagged row with the account entry in force when it happened, or nulls if none was."""
+def with_state_in_force(transactions: DataFrame, log: DataFrame) -> DataFrame:
+    """Each transaction with the account entry in force when it happened, or nulls if none was."""
     copied = ["id_transaccion", "fecha", "num_cuenta", "monto"]
     with_state = as_of_join(
-        transactions.where(flagged()).select(*copied),
+        transactions.select(*copied),
         log,
         ["num_cuenta"],
         at=micros("fecha"),

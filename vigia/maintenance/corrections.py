@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.functions.bands import amount_or_zero
 from vigia.functions.dates import year_month
-from vigia.functions.fraud import flagged
+from vigia.functions.fraud import flagged, is_flagged
 from vigia.functions.money import money_total
 from vigia.operators.joins import lookup
 from vigia.operators.latest import greatest_per_key
@@ -65,6 +66,42 @@ def refresh_alerts(table: KeyedTable, log: DataFrame, dimensions: Dimensions, as
     table.upsert(alerts(_new_rows(changes), dimensions, as_of), removing=changes)
 
 
+def pending_changes(transactions: DataFrame, log: DataFrame) -> DataFrame:
+    """The ids whose alert the log would raise, withdraw or amend, without changing anything.
+
+    An alert is amended if its number of flagged rows, its amount or its time would change.
+    """
+    changes = _last_changes(log)
+    before = (
+        lookup(transactions.where(flagged()), changes.select(ID), ID, "left_semi")
+        .groupBy(ID)
+        .agg(
+            F.count("*").alias("rows_before"),
+            money_total("monto").alias("amount_before"),
+            F.min("fecha").alias("fecha_before"),
+        )
+    )
+    stays_flagged = is_flagged() & (F.col("operacion") != "D")
+    amount_after = amount_or_zero(F.when(stays_flagged, F.col("monto")))
+    is_same = (
+        (F.col("rows_before") == 1)
+        & (F.abs(F.col("amount_before") - amount_after) <= HALF_A_CENT)
+        & F.col("fecha_before").eqNullSafe(F.col("fecha"))
+    )
+    effect = (
+        F.when(F.col("rows_before").isNull(), F.when(stays_flagged, "raised"))
+        .when(~stays_flagged, "withdrawn")
+        .when(~is_same, "amended")
+    )
+    return (
+        changes.join(before, ID, "left")
+        .withColumns({"effect": effect, "amount_after": amount_after})
+        .select(ID, "id_cambio", "effect", "amount_before", "amount_after")
+        .dropna(subset="effect")
+        .fillna(0, ["amount_before"])
+    )
+
+
 def monthly_totals(transactions: DataFrame) -> DataFrame:
     """Flagged rows and their amount per month, with no joins."""
     return (
@@ -99,7 +136,8 @@ def restate_months(table: KeyedTable, transactions: DataFrame, log: DataFrame) -
 
 def _last_changes(log: DataFrame) -> DataFrame:
     values = [name for name in TRANSACTIONS.names if name != ID]
-    return materialize(greatest_per_key(log, [ID], ["id_cambio", "operacion", *values]), "changes")
+    last = greatest_per_key(log.dropna(subset=ID), [ID], ["id_cambio", "operacion", *values])
+    return materialize(last, "changes")
 
 
 def _new_rows(changes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigia.functions.fraud import flagged
 from vigia.maintenance import account_states, corrections, rate_history
 from vigia.maintenance.archive import TransactionArchive
 from vigia.plans.enrichment import REPORTING_DATE, alerts, read_dimensions
@@ -66,6 +67,12 @@ def alerts_incremental_refresh(
     return table.read()
 
 
+def pending_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the change log would raise, withdraw or amend, to check before a refresh."""
+    tables = read_tables(spark, data_dir, "transacciones", "transacciones_cambios")
+    return corrections.pending_changes(*tables)
+
+
 def monthly_fraud_restatement(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
@@ -87,8 +94,8 @@ def account_status_history(
 
 def alerts_account_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its account's type, balance and status at the time, rather than today's."""
-    tables = read_tables(spark, data_dir, "transacciones", "cuentas_cambios")
-    return account_states.alerts_with_state(*tables)
+    transactions, log = read_tables(spark, data_dir, "transacciones", "cuentas_cambios")
+    return account_states.with_state_in_force(transactions.where(flagged()), log)
 
 
 def rate_history_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -47,7 +47,10 @@ def upsert_download(table: KeyedTable, lines: DataFrame) -> DataFrame:
         .withColumnRenamed(RATE, "previous_rate")
         .join(downloaded, "fecha", "full")
         .select(
-            "fecha", F.coalesce("downloaded", previous).alias(RATE), previous, outcome.alias("outcome")
+            "fecha",
+            F.coalesce("downloaded", previous).alias(RATE),
+            previous,
+            outcome.alias("outcome"),
         ),
         "merged-rates",
     )
@@ -73,7 +76,8 @@ def at_last_known_rate(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
     day, last_day = F.to_date("fecha"), F.lit(bounds["last_day"]).cast("date")
     copied = ["id_transaccion", "fecha", "monto", FLAG]
-    rows = transactions.select(*copied, F.when(day > last_day, last_day).otherwise(day).alias("day"))
+    looked_up = F.when(day > last_day, last_day).otherwise(day)
+    rows = transactions.select(*copied, looked_up.alias("day"))
     return lookup(rows, calendar, "day").select(
         *copied,
         "rate_date",

@@ -10,9 +10,13 @@ from vigia.functions.dates import micros, seconds_between
 from vigia.functions.fraud import FLAG, fraud_counts
 from vigia.functions.geo import great_circle_km, has_valid_position
 from vigia.functions.money import money_total
+from vigia.maintenance.account_states import with_state_in_force
 from vigia.operators.folds import earlier_instants, total
+from vigia.operators.joins import lookup, measured
 from vigia.operators.ordered import OrderedGroups
 
+CLOSED_STATUSES = ("Bloqueada", "Cancelada")
+
 
 def impossible_journeys(
     transactions: DataFrame, top_speed_kmh: float = 900, shortest_km: float = 100
@@ -27,6 +31,7 @@ def impossible_journeys(
         (F.col("previous.latitud"), F.col("previous.longitud")),
         (F.col("latitud"), F.col("longitud")),
     )
+    reachable_km = F.col("seconds") * top_speed_kmh / 3600
     return (
         OrderedGroups.of(located, "id_cliente")
         .distinct()
@@ -41,7 +46,7 @@ def impossible_journeys(
             km.alias("km"),
             seconds_between("previous.fecha", "fecha").alias("seconds"),
         )
-        .where(F.col("km") > F.greatest(F.lit(shortest_km), F.col("seconds") * top_speed_kmh / 3600))
+        .where(F.col("km") > F.greatest(F.lit(shortest_km), reachable_km))
     )
 
 
@@ -60,6 +65,7 @@ def unusual_amounts(
     offset = F.col("monto") - origin
     rows, offsets, squares = F.col("history_rows"), F.col("offsets"), F.col("squares")
     variance = F.greatest(F.try_divide(squares - offsets * offsets / rows, rows - 1), F.lit(0.0))
+    excess = F.col("monto") - F.col("history_mean")
     return (
         OrderedGroups.of(spending.select(*copied), "id_cliente")
         .with_overall("opening", F.min(F.struct("fecha", "monto")))
@@ -77,7 +83,7 @@ def unusual_amounts(
             (origin + offsets / rows).alias("history_mean"),
             F.sqrt(variance).alias("history_stddev"),
         )
-        .withColumn("z_score", F.try_divide(F.col("monto") - F.col("history_mean"), "history_stddev"))
+        .withColumn("z_score", F.try_divide(excess, "history_stddev"))
         .where((F.col("history_stddev") >= least_stddev) & (F.col("z_score") > z_above))
     )
 
@@ -107,3 +113,11 @@ def reactivations(transactions: DataFrame, fewest_idle_days: int = 180) -> DataF
             "total_fraudes",
         )
     )
+
+
+def made_while_closed(transactions: DataFrame, account_log: DataFrame) -> DataFrame:
+    """Transactions on an account that was blocked or cancelled at that moment."""
+    is_closed = F.col("estatus").isin(*CLOSED_STATUSES)
+    ever_closed = account_log.where(is_closed).select("num_cuenta").distinct()
+    suspects = lookup(transactions, measured(ever_closed, "ever-closed"), "num_cuenta", "left_semi")
+    return with_state_in_force(suspects, account_log).where(is_closed).drop("tipo_cuenta", "saldo")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigia.monitoring import bursts, cases, departures
-from vigia.sources.tables import read_transactions
+from vigia.sources.tables import read_tables, read_transactions
 
 
 def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,12 @@ def dormant_account_reactivation(spark: SparkSession, data_dir: str) -> DataFram
     return departures.reactivations(read_transactions(spark, data_dir))
 
 
+def closed_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that went through although their account was blocked or cancelled then."""
+    tables = read_tables(spark, data_dir, "transacciones", "cuentas_cambios")
+    return departures.made_while_closed(*tables)
+
+
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's alerts grouped into cases, with over a quiet day between cases."""
     return cases.episodes(read_transactions(spark, data_dir))

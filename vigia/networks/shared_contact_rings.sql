@@ -17,7 +17,10 @@ reach AS (
     SELECT reach.id_cliente, links.other FROM reach JOIN links ON links.id_cliente = reach.other
 ),
 frauds AS (
-    SELECT id_cliente AS other, count(*) AS n FROM transacciones WHERE es_fraude_potencial GROUP BY 1
+    SELECT id_cliente AS other, count(*) AS n
+    FROM transacciones
+    WHERE es_fraude_potencial
+    GROUP BY id_cliente
 )
 SELECT
     id_cliente,

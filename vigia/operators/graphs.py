@@ -86,14 +86,16 @@ def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _weighted_graph(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy(*_ordered_ends()).agg(F.sum("weight").alias("weight")), "edges")
+    summed = edges.groupBy(*_ordered_ends()).agg(F.sum("weight").alias("weight"))
+    return materialize(summed, "edges")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(rank("neighbour") < rank("node"), F.col("neighbour")).otherwise(F.col("node"))
+    gives_way = rank("neighbour") < rank("node")
+    lower_end = F.when(gives_way, F.col("neighbour")).otherwise(F.col("node"))
     return (
         both_directions(edges)
         .withColumn("group", lower_end)

@@ -72,8 +72,8 @@ class OrderedGroups:
             results = F.broadcast(rows.groupBy(*self.keys).agg(aggregate.alias(name)))
             return equi_join(rows, results, self.keys, "left", match_nulls=True)
 
-        whole_key = Window.partitionBy(*self.keys)
-        return self._routes(lambda rows: rows.withColumn(name, aggregate.over(whole_key)), joined_back)
+        over_key = aggregate.over(Window.partitionBy(*self.keys))
+        return self._routes(lambda rows: rows.withColumn(name, over_key), joined_back)
 
     def with_preceding(self, order: Sequence[Column | str], **folds: Fold) -> OrderedGroups:
         """Add folds over the rows that come earlier in `order`, which must have no ties."""
@@ -116,7 +116,7 @@ class OrderedGroups:
         """
         sums = {name: span for name, span in measures.items() if isinstance(span, Trailing)}
         edges = {edge for span in sums.values() for edge in (span.newest, span.oldest + 1)}
-        age = F.col(_AGE)
+        age, ages = F.col(_AGE), F.lit(sorted(edges | {0}))
 
         def as_fold(measure: Trailing | Fold) -> Fold:
             if isinstance(measure, Fold):
@@ -125,7 +125,7 @@ class OrderedGroups:
             return total(entering.when(age == measure.oldest + 1, -measure.value), through_instant)
 
         return (
-            self.transform(lambda rows: rows.withColumn(_AGE, F.explode(F.lit(sorted(edges | {0})))))
+            self.transform(lambda rows: rows.withColumn(_AGE, F.explode(ages)))
             .with_running(instant + age, **{name: as_fold(m) for name, m in measures.items()})
             .transform(lambda rows: rows.where(age == 0).drop(_AGE).fillna(0, list(sums)))
         )

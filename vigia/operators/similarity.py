@@ -63,7 +63,8 @@ def _rarest_first(members: DataFrame, smallest: int) -> DataFrame:
         OrderedGroups.of(weighed, "name", keys_like=members)
         .with_position(["frequency", "member"], "position")
         .rows()
-        .select("name", "member", "size", (F.col("size") - F.col("position") + 1).alias("remaining")),
+        .withColumn("remaining", F.col("size") - F.col("position") + 1)
+        .select("name", "member", "size", "remaining"),
         "ranked-members",
     )
 

@@ -12,8 +12,10 @@ from vigia.functions.dates import DAY, HOUR, micros, year_month
 from vigia.functions.fraud import count_total, flagged, fraud_counts
 from vigia.functions.money import money_total, percent
 from vigia.functions.parsing import MISSING_TOKENS
-from vigia.operators.joins import equi_join
+from vigia.maintenance.corrections import latest_postings, monthly_totals
+from vigia.operators.joins import equi_join, lookup, measured
 from vigia.plans.enrichment import Dimensions, daily_rates, with_day
+from vigia.plans.summaries import transaction_totals
 from vigia.schemas import DOUBLE, STRING
 from vigia.sources.rate_feed import RATE
 from vigia.sources.tables import union_all
@@ -41,6 +43,29 @@ def troubled_keys(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def inflation(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per month, the published alerts against the transactions whose last posting is flagged.
+
+    The difference comes from re-sent transactions and from keys that a dimension repeats.
+    """
+    flagged_rows = transactions.where(flagged())
+    published = transaction_totals(flagged_rows, dimensions, "anio_mes").select(
+        "anio_mes",
+        F.col("alerts").alias("published_alerts"),
+        F.col("monto_total").alias("published_amount"),
+    )
+    # Only ids that were ever flagged can end up flagged, so only their postings are compared.
+    ever_flagged = measured(flagged_rows.select("id_transaccion").distinct(), "flagged-ids")
+    postings = lookup(transactions, ever_flagged, "id_transaccion", "left_semi", match_nulls=True)
+    true = monthly_totals(latest_postings(postings)).toDF("anio_mes", "true_alerts", "true_amount")
+    excess = F.col("published_alerts") - F.col("true_alerts")
+    return (
+        published.join(true, "anio_mes", "full")
+        .fillna(0)
+        .withColumn("inflation_pct", percent(excess, "true_alerts"))
+    )
+
+
 def unconverted_amounts(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Per month, the flagged money that the dollar total omits for want of a rate that day."""
     covered_days = daily_rates(rates).groupBy("fecha_dia").agg(F.bool_or(F.col(RATE) != 0))

@@ -24,6 +24,11 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.troubled_keys(transactions, read_dimensions(spark, data_dir))
 
 
+def report_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much re-sent transactions and repeated keys inflate each month's published alerts."""
+    return profiling.inflation(read_transactions(spark, data_dir), read_dimensions(spark, data_dir))
+
+
 def missing_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much flagged money each month's dollar total leaves out for want of a rate."""
     tables = read_tables(spark, data_dir, "transacciones", "tipo_cambio")

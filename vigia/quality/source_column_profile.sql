@@ -24,7 +24,8 @@ SELECT
     count(v) AS distinct_values,
     coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_value_rows,
     if(is_text, max(length(v)), NULL) AS max_length,
-    if(is_text, coalesce(sum(n) FILTER (v IN ${missing_tokens}), 0), NULL)::BIGINT AS lost_in_staging
+    if(is_text, coalesce(sum(n) FILTER (v IN ${missing_tokens}), 0), NULL)::BIGINT
+        AS lost_in_staging
 FROM declared
 LEFT JOIN counted USING (tabla, column_name)
 GROUP BY tabla, column_name, is_text

@@ -5,7 +5,9 @@ WITH readings AS (
         [
             if(isfinite(n), n, NULL)
             FOR n IN [
-                try_cast(regexp_extract(v, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE)
+                try_cast(
+                    regexp_extract(v, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
+                )
                 FOR v IN f
             ]
         ] AS numbers

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.geo import has_valid_position
@@ -28,7 +28,7 @@ class Validated(NamedTuple):
 def with_reasons(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each row, exactly once, with `reasons`: the rules it breaks joined by commas, or empty."""
     ids = transactions.dropna(subset="id_transaccion").groupBy("id_transaccion").count()
-    repeated = ids.where(F.col("count") > 1).select("id_transaccion", F.lit(True).alias("_repeated"))
+    repeated = ids.where(F.col("count") > 1).drop("count").withColumn("_repeated", F.lit(True))
     # Only the exceptions are joined back, so in a mostly clean table the rows are never shuffled.
     rows = lookup(transactions, measured(repeated, "repeated-ids"), "id_transaccion")
     mismatched = materialize(_mismatched_holders(transactions, customers, accounts), "holders")

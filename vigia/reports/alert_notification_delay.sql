@@ -10,7 +10,8 @@ delays AS (
         (epoch_us(min(n.fecha_envio)) - epoch_us(a.fecha)) / 1e6 AS seconds,
         bool_or(n.leida) AS was_read
     FROM raised AS a
-    LEFT JOIN notificaciones AS n ON n.id_transaccion = a.id_transaccion AND n.fecha_envio >= a.fecha
+    LEFT JOIN notificaciones AS n
+        ON n.id_transaccion = a.id_transaccion AND n.fecha_envio >= a.fecha
     GROUP BY a.id_transaccion, a.fecha
 )
 SELECT

@@ -51,8 +51,9 @@ def by_weekday_hour(transactions: DataFrame) -> DataFrame:
     slot = (F.weekday("fecha") * HOURS_PER_DAY + F.hour("fecha")).alias("slot")
     observed = transactions.where(F.col("fecha").isNotNull()).groupBy(slot).agg(*fraud_measures())
     every_slot = transactions.sparkSession.range(len(WEEKDAYS) * HOURS_PER_DAY, numPartitions=1)
+    # The one window over everything here sees the 168 finished rows.
     week = Window.partitionBy()
-    overall_rate = percent(F.sum("total_fraudes").over(week), F.sum("total_transacciones").over(week))
+    frauds, rows = (F.sum(name).over(week) for name in ("total_fraudes", "total_transacciones"))
     return (
         observed.unionByName(every_slot.toDF("slot"), allowMissingColumns=True)
         .groupBy("slot")
@@ -62,7 +63,7 @@ def by_weekday_hour(transactions: DataFrame) -> DataFrame:
             (F.col("slot") % HOURS_PER_DAY).cast("int").alias("hora"),
             *measures_with_rate(),
         )
-        .withColumn("lift", F.try_divide("tasa_fraude_pct", overall_rate))
+        .withColumn("lift", F.try_divide("tasa_fraude_pct", percent(frauds, rows)))
     )
 
 

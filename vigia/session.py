@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,7 +45,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def size_setting(spark: SparkSession, name: str) -> int:
     """A size setting such as `10MB` in bytes; -1, which turns a feature off, stays negative."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    text = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
@@ -53,10 +55,13 @@ def side_by_side(
 ) -> list[Result]:
     """Run independent Spark jobs at once, so that small ones do not leave the cluster idle.
 
-    Results keep the order of `items`. The jobs inherit the caller's job group and tags.
+    Results keep the order of `items`. The jobs inherit the caller's job group and scratch scope.
     """
     if workers == 1:
         return [job(item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -52,7 +52,8 @@ def records_in_files(spark: SparkSession, lengths: Mapping[str, int]) -> DataFra
         parts.append(records.withColumn("file", F.col("_metadata.file_path")))
     # Spark gives the path percent-encoded, but with its plus signs as they are.
     encoded_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-    return union_all(parts).select(F.url_decode(encoded_name).alias("archivo"), *FIELDS, "malformed")
+    name = F.url_decode(encoded_name).alias("archivo")
+    return union_all(parts).select(name, *FIELDS, "malformed")
 
 
 def parsed_fields() -> dict[str, Column]:

@@ -13,26 +13,27 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's `FileSystem` and `Path` for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a plain file, or a folder whose Spark write ran to its end."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location) or exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def file_size(spark: SparkSession, path: str) -> int:
     """The bytes in the plain file at `path`; 0 for a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     status = system.getFileStatus(location)
     return status.getLen() if status.isFile() else 0
 
@@ -44,7 +45,7 @@ def literal(path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without hidden ones; empty if the folder is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -53,10 +54,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store a new one-line JSON file, which appears whole or not at all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft")
+    _, draft = locate(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(record).encode() + b"\n")
@@ -68,7 +69,7 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """A record stored by `write_record`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

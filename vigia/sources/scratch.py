@@ -5,15 +5,22 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.sources import files
+
 SETTING = "spark.checkpoint.dir"
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may go without one being named."""
@@ -28,9 +35,28 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, inside this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{scratch_root(spark)}/vigia-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A path in the shared folder that nothing has used yet."""
+    path = f"{scratch_root(spark)}/vigia/{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, and no others.
+
+    Results are lazy and may read from those folders, so write them out before leaving the block.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

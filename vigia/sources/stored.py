@@ -46,8 +46,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
         """Drop the stored rows of every key in `rows` or `removing`, and add `rows`.
 
-        Repeating an upsert changes nothing. Its keys must not be null; stored rows with a null
-        key always stay.
+        A null is a key value like any other. Repeating an upsert changes nothing.
         """
         version = self._next_version()
         changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
@@ -76,8 +75,9 @@ class KeyedTable:
             .agg(F.max("_version").alias("_last_change"))
         )
         is_last_change = (F.col("_version") == F.col("_last_change")) & ~F.col("_removed")
+        every_version = _read_folders(self.spark, live, versioned)
         return (
-            lookup(_read_folders(self.spark, live, versioned), last_changes, self.keys)
+            lookup(every_version, last_changes, self.keys, match_nulls=True)
             .where(F.col("_last_change").isNull() | is_last_change)
             .select(*self.schema.names)
         )

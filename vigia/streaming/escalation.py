@@ -32,7 +32,9 @@ from vigia.sources.stored import BatchTable, KeyedTable
 from vigia.streaming.job import StreamJob
 
 _ESCALATION = subset(TRANSACTIONS, "id_transaccion", "fecha", "id_cliente", "num_cuenta", "monto")
-_WATCHLIST = columns(num_cuenta=STRING, listed_at=TIMESTAMP, last_trigger=TIMESTAMP, triggers=BIGINT)
+_WATCHLIST = columns(
+    num_cuenta=STRING, listed_at=TIMESTAMP, last_trigger=TIMESTAMP, triggers=BIGINT
+)
 
 
 class UnnotifiedAlerts(StreamJob):
@@ -96,7 +98,8 @@ class RepeatFraudWatchlist(StreamJob):
 
     @property
     def _log(self) -> BatchTable:
-        return self._appended("alerts", subset(TRANSACTIONS, "num_cuenta", "id_transaccion", "fecha"))
+        schema = subset(TRANSACTIONS, "num_cuenta", "id_transaccion", "fecha")
+        return self._appended("alerts", schema)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._log.append(batch, batch_id)
@@ -110,7 +113,8 @@ class RepeatFraudWatchlist(StreamJob):
 
         by_day = joined(_WATCHLIST, columns(fecha_dia=DATE))
         trigger_days = self._keyed("trigger_days", by_day, "num_cuenta", "fecha_dia")
-        trigger_days.upsert(self._triggers_per_day(nearby).where(F.col("fecha_dia") >= first.date()))
+        judged = self._triggers_per_day(nearby)
+        trigger_days.upsert(judged.where(F.col("fecha_dia") >= first.date()))
         touched = arrived.select("num_cuenta").distinct()
         self.watchlist.upsert(
             lookup(trigger_days.read(), touched, "num_cuenta", "left_semi")

@@ -31,6 +31,8 @@ from vigia.sources.scratch import materialize
 from vigia.sources.stored import BatchTable, KeyedTable
 from vigia.streaming.job import StreamJob
 
+_LOG_POSITION = columns(vigente_desde=TIMESTAMP, id_cambio=BIGINT)
+
 
 class AlertFeed(StreamJob):
     """Enriches flagged transactions as they arrive and appends them to the alert table."""
@@ -144,19 +146,14 @@ class AccountUpdater(StreamJob):
     @property
     def accounts(self) -> KeyedTable:
         """Each changed account's newest state, and the other accounts as they were at the start."""
-        change = columns(vigente_desde=TIMESTAMP, id_cambio=BIGINT)
-        schema = joined(columns(num_cuenta=STRING), ACCOUNT_STATE, change)
+        schema = joined(columns(num_cuenta=STRING), ACCOUNT_STATE, _LOG_POSITION)
         return self._keyed("accounts", schema, "num_cuenta")
 
     def start(self, changes: DataFrame, initial: DataFrame) -> list[StreamingQuery]:
         """Apply `changes`, first filling the table from `initial` if it does not exist."""
         if not self.accounts.exists():
-            self.accounts.replace(
-                initial.withColumn("vigente_desde", F.lit(None).cast(TIMESTAMP)).withColumn(
-                    "id_cambio", F.lit(None).cast(BIGINT)
-                )
-            )
-        newest = greatest_per_key(
-            changes, ["num_cuenta"], ["vigente_desde", "id_cambio", *ACCOUNT_STATE.names]
-        )
+            unchanged = {field.name: F.lit(None).cast(field.dataType) for field in _LOG_POSITION}
+            self.accounts.replace(initial.withColumns(unchanged))
+        precedence = [*_LOG_POSITION.names, *ACCOUNT_STATE.names]
+        newest = greatest_per_key(changes.dropna(subset="num_cuenta"), ["num_cuenta"], precedence)
         return [self._run("accounts", newest, lambda rows, _: self.accounts.upsert(rows), "update")]

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigia.functions.dates import HOUR, from_micros, micros, year_month
-from vigia.functions.fraud import fraud_counts, fraud_measures, if_flagged, measures_with_rate
+from vigia.functions.fraud import fraud_measures, if_flagged, measures_with_rate
 from vigia.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TRANSACTIONS, columns
-from vigia.sources import files
 from vigia.sources.stored import BatchTable, KeyedTable
 from vigia.streaming.job import StreamJob
 
@@ -45,15 +44,16 @@ class ChannelMonitor(StreamJob):
 
     Rows must arrive in order of posting. One posted over `LATE_HOURS` after it happened, or over
     `EARLY_HOURS` before, is set aside. The watermark trails by both allowances together, so it
-    never drops a row that is counted.
+    never drops a row that is counted. A window is stored whenever it changes, so fraud shows at
+    once. When the watermark passes it, the stored row is final and the window's state is dropped.
     """
 
     LATE_HOURS = 72
     EARLY_HOURS = 1
 
     @property
-    def finished(self) -> BatchTable:
-        """Windows with a flagged row that no later row can change."""
+    def windows(self) -> KeyedTable:
+        """The windows with a flagged row: finished ones in full, and open ones as they stand."""
         schema = columns(
             window_start=TIMESTAMP,
             canal=STRING,
@@ -61,7 +61,7 @@ class ChannelMonitor(StreamJob):
             total_fraudes=BIGINT,
             monto_total=DOUBLE,
         )
-        return self._appended("finished", schema)
+        return self._keyed("windows", schema, "window_start", "canal")
 
     @property
     def set_aside(self) -> BatchTable:
@@ -78,28 +78,11 @@ class ChannelMonitor(StreamJob):
             .withColumn("event_time", F.timestamp_micros(micros("fecha")))
             .withWatermark("event_time", f"{self.LATE_HOURS + self.EARLY_HOURS} hours")
             .groupBy(F.window("event_time", "1 hour", "15 minutes"), "canal")
-            .agg(*fraud_counts(), F.sum(if_flagged("monto")))
+            .agg(*fraud_measures())
+            .where(F.col("total_fraudes") > 0)
+            .withColumn("window_start", from_micros(F.unix_micros("window.start")))
         )
         return [
-            self._run("windows", _with_fraud(windows), self.finished.append),
+            self._run("windows", windows, lambda rows, _: self.windows.upsert(rows), "update"),
             self._run("set_aside", transactions.where(~on_time), self.set_aside.append),
         ]
-
-    def windows(self) -> DataFrame:
-        """The finished windows and, from the stream's saved state, those that are still open."""
-        progress = self._progress("windows")
-        committed = [int(name) for name in files.names_in(self.spark, f"{progress}/commits")]
-        if not committed:
-            return self.finished.read(through=-1)
-        state = self.spark.read.format("statestore").load(progress, batchId=max(committed))
-        still_open = _with_fraud(state.select("key.*", "value.*"))
-        return self.finished.read(through=max(committed)).union(still_open)
-
-
-def _with_fraud(windows: DataFrame) -> DataFrame:
-    return (
-        windows.toDF("window_start", "canal", "total_transacciones", "total_fraudes", "monto_total")
-        .where(F.col("total_fraudes") > 0)
-        .withColumn("window_start", from_micros(F.unix_micros("window_start.start")))
-        .fillna(0, ["monto_total"])
-    )

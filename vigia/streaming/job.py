@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vigia.sources.scratch import scratch_scope
 from vigia.sources.stored import BatchTable, KeyedTable
 
 
@@ -41,12 +42,16 @@ class StreamJob:
         store: Callable[[DataFrame, int], object],
         output_mode: str = "append",
     ) -> StreamingQuery:
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                store(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self._progress(name))
             .trigger(**trigger)
-            .foreachBatch(store)
+            .foreachBatch(store_batch)
             .start()
         )
 
