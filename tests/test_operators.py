@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, edit_distance, frame, physical_plan
 from vigia.operators.folds import earlier_instants, highest, prefix_scan, through_instant, total
 from vigia.operators.graphs import communities, connected_components
-from vigia.operators.joins import lookup
+from vigia.operators.joins import dimension_join, lookup
 from vigia.operators.ordered import OrderedGroups, Trailing, as_of_join
 from vigia.operators.percentiles import exact_percentiles
 from vigia.operators.similarity import similar_sets, similar_texts
@@ -38,14 +38,34 @@ def test_only_keys_that_overflow_a_partition_are_hot(spark):
     assert not HotKeys.find(rows.where("key != 7"), ["key"])
 
 
+@pytest.fixture(scope="module")
+def no_broadcast(spark):
+    """A session that shuffles every join but still merges small partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("match_nulls", [True, False])
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_lookup_spreads_exact_copies_of_a_hot_key(cluster_like, hot_key):
-    table = frame(cluster_like, "key bigint, value int", [(hot_key, 1), (hot_key, 2), (8, 3)])
-    rows = skewed(cluster_like, hot_key)
-    joined = lookup(rows, table, "key", match_nulls=True)
-    plain = rows.join(table, rows.key.eqNullSafe(table.key), "left").select(rows.key, "value")
+def test_lookup_spreads_exact_copies_of_a_hot_key(no_broadcast, hot_key, match_nulls):
+    table = frame(no_broadcast, "key bigint, value int", [(hot_key, 1), (hot_key, 2), (8, 3)])
+    rows = skewed(no_broadcast, hot_key)
+    joined = lookup(rows, table, "key", match_nulls=match_nulls)
+    matches = rows.key.eqNullSafe(table.key) if match_nulls else rows.key == table.key
+    plain = rows.join(table, matches, "left").select(rows.key, "value")
     assert_same_rows(joined.groupBy(*joined).count(), plain.groupBy(*plain).count())
     assert largest_task_share(plain) > 0.5 > 0.3 > largest_task_share(joined)
+    assert physical_plan(joined).count("Exchange") == 2
+
+
+def test_a_key_that_a_dimension_repeats_is_spread_too(no_broadcast):
+    dimension = skewed(no_broadcast, None).withColumn("value", F.lit(1))
+    rows = frame(no_broadcast, "key bigint", [(None,), (None,), (1,), (-5,)])
+    joined = dimension_join(rows, dimension, "key")
+    expected = [(None, 1, 40_000), (1, 1, 40), (-5, None, 1)]
+    assert_same_rows(joined.groupBy(*joined).count(), expected)
+    assert largest_task_share(joined) < 0.4
 
 
 def test_lookup_broadcasts_only_within_the_size_limit(spark):

@@ -53,24 +53,69 @@ def lookup(
     return salted_join(rows, table, hot, how, match_nulls=match_nulls)
 
 
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, key: str, *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """A left `lookup`, with null matching null, in a table that may have hot keys of its own.
+
+    For those keys the roles are swapped: the dimension's rows are spread over the tasks, and the
+    rows that they multiply are repeated.
+    """
+    crowded = not fits_in_broadcast(dimension) and HotKeys.find(dimension, [key])
+    if not crowded:
+        return lookup(rows, dimension, key, match_nulls=True, keys_like=keys_like)
+    many, few = dimension.where(crowded.holds()), dimension.where(~crowded.holds())
+    # There are fewer hot keys than shuffle partitions.
+    crowded_keys = F.broadcast(many.select(key).distinct())
+    multiplied, others = (
+        equi_join(rows, crowded_keys, [key], how, match_nulls=True)
+        for how in ("left_semi", "left_anti")
+    )
+    return lookup(others, few, key, match_nulls=True, keys_like=keys_like).unionByName(
+        salted_join(many, multiplied, crowded, "inner", match_nulls=True)
+    )
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, *, match_nulls: bool
 ) -> DataFrame:
     """A shuffle join on `hot.keys` in which the hot values of `rows` are spread over all tasks."""
     if not hot:
         return equi_join(rows, table, hot.keys, how, match_nulls=match_nulls)
-    return equi_join(
-        hot.spread(rows), hot.replicate(table), [*hot.keys, SALT], how, match_nulls=match_nulls
-    ).drop(SALT)
+    aliases = _right_names([*hot.keys, SALT])
+    left_terms = _join_terms(list(aliases), match_nulls)
+    right_terms = _join_terms(list(aliases.values()), match_nulls)
+    # The partition count is fixed because copies compress to almost nothing, so that adaptive
+    # execution would take the salted partitions for tiny ones and merge them again.
+    left = hot.spread(rows).repartition(hot.partitions, *left_terms)
+    right = hot.replicate(table).withColumnsRenamed(aliases)
+    matches = [one == other for one, other in zip(left_terms, right_terms, strict=True)]
+    joined = left.join(right.repartition(hot.partitions, *right_terms), matches, how)
+    return joined.drop(SALT, *aliases.values())
 
 
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool
 ) -> DataFrame:
     """A plain join that keeps the left side's key columns where they were."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    aliases = _right_names(keys)
     matches = [
         F.col(key).eqNullSafe(F.col(alias)) if match_nulls else F.col(key) == F.col(alias)
         for key, alias in aliases.items()
     ]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _right_names(keys: Sequence[str]) -> dict[str, str]:
+    return {key: f"_right_{key}" for key in keys}
+
+
+def _join_terms(keys: Sequence[str], match_nulls: bool) -> list[Column]:
+    """Expressions to both partition and join on, so that the join needs no shuffle of its own.
+
+    Nulls inside arrays compare equal, and the added null gives both sides the same array type.
+    The hash in front gives the sort a cheap first key.
+    """
+    if not match_nulls:
+        return [F.col(key) for key in keys]
+    return [F.xxhash64(*keys), *(F.array(key, F.lit(None)) for key in keys)]

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.operators.folds import prefix_scan, total
-from vigia.operators.joins import lookup, measured
 
 
 def exact_percentiles(
@@ -22,10 +21,10 @@ def exact_percentiles(
     counts = (
         rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     )
-    ranked = prefix_scan(counts, keys, [value], {"_below": total(F.col("_rows"))})
-    sizes = measured(ranked.groupBy(*keys).agg(F.sum("_rows").alias("filas")), "group-sizes")
+    counted = total(F.col("_rows"))
     return (
-        lookup(ranked.fillna(0, ["_below"]), sizes, keys, "inner", match_nulls=True)
+        prefix_scan(counts, keys, [value], {"_below": counted}, whole={"filas": counted})
+        .fillna(0, ["_below"])
         .groupBy(*keys, "filas")
         .agg(*(_interpolated(value, fraction).alias(name) for name, fraction in fractions.items()))
     )

@@ -16,7 +16,7 @@ from vigia.functions.bands import age_segment, risk_level
 from vigia.functions.dates import age_years, month_name, weekday_name, year_month
 from vigia.functions.fraud import FLAG, flagged
 from vigia.functions.money import to_usd
-from vigia.operators.joins import lookup
+from vigia.operators.joins import dimension_join, lookup
 from vigia.schemas import ACCOUNT_STATE, ALERTS
 from vigia.sources.rate_feed import RATE
 from vigia.sources.tables import read_tables
@@ -77,8 +77,8 @@ def enrich(transactions: DataFrame, dimensions: Dimensions, as_of: date) -> Data
     facts = with_day(transactions)
     customers = customer_attributes(dimensions.customers, as_of)
     accounts = account_attributes(dimensions.accounts)
-    wide = lookup(facts, customers, "id_cliente", match_nulls=True)
-    wide = lookup(wide, accounts, "num_cuenta", match_nulls=True, keys_like=facts)
+    wide = dimension_join(facts, customers, "id_cliente")
+    wide = dimension_join(wide, accounts, "num_cuenta", keys_like=facts)
     wide = lookup(wide, daily_rates(dimensions.rates), "fecha_dia", keys_like=facts)
     # Derived after the joins, so that these columns never travel through a shuffle.
     derived = {

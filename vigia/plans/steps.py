@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions import bands, money, parsing
 from vigia.functions.fraud import flagged
-from vigia.operators.joins import lookup
+from vigia.operators.joins import dimension_join, lookup
 from vigia.plans import enrichment, queries
 from vigia.plans.enrichment import REPORTING_DATE
 from vigia.sources.csv_dialect import is_well_formed
@@ -105,14 +105,13 @@ def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_customers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Transactions with every customer row that their id matches."""
     customers = select_rename(spark, data_dir, as_of)
-    return lookup(read_transactions(spark, data_dir), customers, "id_cliente", match_nulls=True)
+    return dimension_join(read_transactions(spark, data_dir), customers, "id_cliente")
 
 
 def join_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with every account row that their number matches, whoever owns it."""
     transactions, accounts = read_tables(spark, data_dir, "transacciones", "cuentas")
-    attributes = enrichment.account_attributes(accounts)
-    return lookup(transactions, attributes, "num_cuenta", match_nulls=True)
+    return dimension_join(transactions, enrichment.account_attributes(accounts), "num_cuenta")
 
 
 def join_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:

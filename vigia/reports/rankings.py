@@ -27,15 +27,17 @@ def top_merchants(transactions: DataFrame, places: int = 10) -> DataFrame:
     ranking = Window.partitionBy("categoria").orderBy(
         F.desc("total_fraudes"), "total_transacciones", "merchant"
     )
-    # Names are cleaned once per spelling rather than once per row. Spark applies the limit on
-    # `position` inside each task too, so no category is ever gathered whole.
+    # As two conditions, the test of the name would be pushed down and clean it once per row
+    # instead of once per spelling.
+    is_ranked = F.when(F.col("total_fraudes") > 0, F.col("merchant")).isNotNull()
+    # Spark applies the limit on `position` inside each task too, so no category is gathered whole.
     return (
         transactions.dropna(subset=["categoria", "comercio"])
         .groupBy("categoria", "comercio")
         .agg(*fraud_measures())
         .groupBy("categoria", merchant_name(F.col("comercio")).alias("merchant"))
         .agg(*combined_fraud_measures())
-        .where(F.when(F.col("total_fraudes") > 0, F.col("merchant")).isNotNull())
+        .where(is_ranked)
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= places)
         .select("categoria", "position", "merchant", *measures_with_rate())
