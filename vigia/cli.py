@@ -40,6 +40,7 @@ _OPTIONS = {
     "--target": {"required": True, "help": "JDBC URL of the database to publish to"},
     "--schema": {"help": "database schema, such as public"},
     "--connections": {"type": int, "default": 8, "help": "connections per table (default 8)"},
+    "--workers": {"type": int, "default": extract.TABLES_AT_ONCE, "help": "tables staged at once"},
     "--tables": {"nargs": "+", "help": "tables to stage instead of the usual ones"},
     "--rate-file": {"required": True, "help": "the central bank's rate download"},
     "--staging": {"required": True, "help": "folder of the staged tables"},
@@ -91,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
     database = ("--schema", "--connections")
     staging = ("--source", *database, "--staging", "--tables")
-    extracting = (*staging, "--rate-file", "--time-of-day", "--resume")
+    extracting = (*staging, "--rate-file", "--time-of-day", "--resume", "--workers")
     add("extract", _extract, *extracting)
     add("snapshot", _snapshot, *staging)
     add("transform", _transform, "--staging", "--results", "--as-of")
@@ -127,6 +128,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
         options.tables or extract.BANK_TABLES,
         time_of_day=options.time_of_day,
         resume=options.resume,
+        workers=options.workers,
     )
     return _status(outcomes)
 
@@ -163,6 +165,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         tables=options.tables or extract.BANK_TABLES,
         time_of_day=options.time_of_day,
         resume=options.resume,
+        workers=options.workers,
         rename=load.SPANISH_SPELLING if options.spanish_spelling else None,
     )
     return _status(report.extract)

@@ -9,6 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigia.functions.text import text_array
+
 # Edges and labels of the published risk levels (pesos) and age segments (years).
 RISK_EDGES = (0, 1000, 5000, math.inf)
 RISK_LABELS = ("Bajo", "Medio", "Alto")
@@ -30,7 +32,7 @@ def band(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column
 
 def label_at(labels: Sequence[str], index: Column) -> Column:
     """Label number `index`, from 0. A lookup costs far less per row than formatting text."""
-    return F.get(F.split(F.lit("\t".join(labels)), "\t"), index.cast("int"))
+    return F.get(text_array(labels), index.cast("int"))
 
 
 def amount_or_zero(amount: Column) -> Column:

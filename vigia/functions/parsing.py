@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigia.functions.money import nan_to_null
+from vigia.functions.text import text_array
 
 # The texts that stand for a missing value in a CSV field.
 MISSING_TOKENS = (
@@ -47,9 +48,14 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CSV_FIELD = rf'"{QUOTED_TEXT}"|[^,"]*+'
 
 
+def is_missing(text: Column) -> Column:
+    """True for empty text and for the missing-value tokens."""
+    return F.array_contains(text_array(MISSING_TOKENS), text)
+
+
 def null_if_missing(text: Column) -> Column:
-    """Null for empty text and for the missing-value tokens; other text is unchanged."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    """Null where the text stands for a missing value; other text is unchanged."""
+    return F.when(~is_missing(text), text)
 
 
 def parse_integer(text: Column) -> Column:

@@ -1,7 +1,9 @@
-"""Canonical forms of names and contact details, so that spelling variants compare equal."""
+"""Text helpers, mostly canonical forms under which spelling variants compare equal."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 PHONE_DIGITS = 10
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of texts without tabs. `F.lit` would call the JVM for each element."""
+    return F.split(F.lit("\t".join(values)), "\t")
+
+
 def merchant_name(text: Column) -> Column:
     """Lower case with single spaces; null where no real name is left."""
     name = F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))

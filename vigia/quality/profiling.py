@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from vigia.functions.dates import DAY, HOUR, micros, year_month
 from vigia.functions.fraud import count_total, flagged, fraud_counts
 from vigia.functions.money import money_total, percent
-from vigia.functions.parsing import MISSING_TOKENS
+from vigia.functions.parsing import is_missing
 from vigia.maintenance.corrections import latest_postings, monthly_totals
 from vigia.operators.joins import equi_join, lookup, measured
 from vigia.plans.enrichment import Dimensions, daily_rates, with_day
@@ -144,7 +144,7 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
             F.count(value).alias("distinct_values"),
             F.max(F.when(value.isNotNull(), F.col("rows")).otherwise(0)).alias("top_value_rows"),
             F.when(is_text, F.max(F.length(value))).cast("bigint").alias("max_length"),
-            F.when(is_text, _rows_where(value.isin(*MISSING_TOKENS))).alias("lost_in_staging"),
+            F.when(is_text, _rows_where(is_missing(value))).alias("lost_in_staging"),
         )
         .drop("index")
     )

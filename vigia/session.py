@@ -55,7 +55,8 @@ def side_by_side(
 ) -> list[Result]:
     """Run independent Spark jobs at once, so that small ones do not leave the cluster idle.
 
-    Results keep the order of `items`. The jobs inherit the caller's job group and scratch scope.
+    Jobs start in the order of `items`, which their results keep, and inherit the caller's job
+    group and scratch scope. An error cancels those that have not started.
     """
     if workers == 1:
         return [job(item) for item in items]
@@ -64,4 +65,7 @@ def side_by_side(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items
         ]
-        return [future.result() for future in running]
+        try:
+            return [future.result() for future in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
