@@ -121,7 +121,7 @@ def edit_distance(first: str, second: str) -> int:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The plan that Spark will run, as text."""
+    """The plan that Spark will run or, once `result` is collected, the plan that it ran."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 

@@ -49,6 +49,12 @@ def test_fraud_scores_rank_and_estimate_later_fraud(spark, tmp_path):
     assert 0.7 < scores.score.mean() / scores[FLAG].dropna().astype(float).mean() < 1.4
     assert spark.read.parquet(f"{tmp_path}/evaluation").first()[0] == pytest.approx(area, abs=0.01)
 
+    reasons = queries.alert_reason_codes(spark, data_dir, str(tmp_path))
+    high = result.where(F.col("score") >= 3 * FraudModel.load(spark, str(tmp_path)).fraud_rate)
+    explained = reasons.where("position = 1").select("id_transaccion", "fecha", "monto", "score")
+    assert not high.isEmpty()
+    assert_same_rows(explained, high.drop(FLAG))
+
 
 def test_scores_ignore_the_flag_and_exist_for_any_row(spark, hostile_dir, hostile_model):
     odd = table(spark, "transacciones", [{}, {"canal": "nuevo", "monto": math.inf}])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, edit_distance, frame, physical_plan
 from vigia.operators.folds import earlier_instants, highest, prefix_scan, through_instant, total
 from vigia.operators.graphs import communities, connected_components
-from vigia.operators.joins import dimension_join, lookup
+from vigia.operators.joins import dimension_join, lookup, repeated_join
 from vigia.operators.ordered import OrderedGroups, Trailing, as_of_join
 from vigia.operators.percentiles import exact_percentiles
 from vigia.operators.similarity import similar_sets, similar_texts
@@ -68,6 +68,14 @@ def test_a_key_that_a_dimension_repeats_is_spread_too(no_broadcast):
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_repeated_join_shuffles_only_the_changing_side(no_broadcast):
+    with repeated_join(skewed(no_broadcast, 7), "key") as join:
+        joined = join(no_broadcast.range(7, 9).toDF("key"))
+        assert len(joined.collect()) == 20_080
+        above_the_cache, cache, _ = physical_plan(joined).partition("InMemoryTableScan")
+        assert cache and "Exchange" not in above_the_cache
+
+
 def test_lookup_broadcasts_only_within_the_size_limit(spark):
     rows = skewed(spark, 7)
     small, large = (spark.range(size).toDF("key") for size in (1000, 10**9))

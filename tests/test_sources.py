@@ -55,6 +55,12 @@ def test_csv_timestamps(cluster_like, tmp_path, time_of_day, written):
     assert records_in(tmp_path / "t.csv") == [["1", written]]
 
 
+def test_csv_writes_nested_values_as_json(spark, tmp_path):
+    rows = frame(spark, "n int, `tags.all` array<string>", [(1, ["a", None])])
+    write_dataset(rows, f"{tmp_path}/t.csv")
+    assert records_in(tmp_path / "t.csv") == [["1", '["a",null]']]
+
+
 def test_types_are_inferred_from_all_records_despite_missing_tokens(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b.c,d,e,f\n" + "1,1,true,1,\n" * 500 + "NA,2.5,FALSE,x,NA\n")
     read = read_dataset(spark, f"{tmp_path}/t.csv")

@@ -36,6 +36,13 @@ Command = Callable[[SparkSession, argparse.Namespace], int]
 _STREAMS = "alerts accounts deduplicate files months channels unnotified watchlist".split()
 
 _OPTIONS = {
+    "--conf": {
+        "nargs": 2,
+        "metavar": ("KEY", "VALUE"),
+        "action": "append",
+        "default": [],
+        "help": "a Spark setting, which overrides a recommended one",
+    },
     "--source": {"required": True, "help": "JDBC URL of the bank's database"},
     "--target": {"required": True, "help": "JDBC URL of the database to publish to"},
     "--schema": {"help": "database schema, such as public"},
@@ -67,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return SUCCESS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vigia").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(dict(options.conf))
     try:
         with scratch_scope(spark):
             return options.run(spark, options)
@@ -86,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, run: Command, *flags: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, usage_error=command.error)
-        for flag in flags:
+        for flag in (*flags, "--conf"):
             command.add_argument(flag, **_OPTIONS[flag])
         return command
 

@@ -30,12 +30,12 @@ def fraud_score_model(
 ) -> DataFrame:
     """The probability of fraud of each later transaction, so that the likeliest are seen first.
 
-    The model, the scores and their area under the ROC curve are kept under `store`.
+    The model, the scores and their area under the ROC curve are kept under `store`. A model that
+    is already there is used as it is.
     """
     store = store or scratch_path(spark, "fraud-model")
-    transactions, is_earlier = read_transactions(spark, data_dir), _before(trained_until)
-    model = FraudModel.train(transactions.where(is_earlier), store)
-    scored = model.score(transactions.where(~is_earlier)).select(*_IDENTITY, FLAG, "score")
+    model, later = _model_and_later_rows(spark, data_dir, store, trained_until)
+    scored = model.score(later).select(*_IDENTITY, FLAG, "score")
     scores = overwrite_table(scored, f"{store}/scores")
     evaluation = literal_table(spark, [[area_under_roc(scores)]], columns(area_under_roc=DOUBLE))
     overwrite_table(evaluation, f"{store}/evaluation")
@@ -49,10 +49,9 @@ def alert_reason_codes(
     trained_until: datetime = TRAINED_UNTIL,
 ) -> DataFrame:
     """For each highly scored later transaction, the three traits that raised its score most."""
-    transactions, is_earlier = read_transactions(spark, data_dir), _before(trained_until)
     store = store or scratch_path(spark, "fraud-model")
-    model = FraudModel.train(transactions.where(is_earlier), store)
-    return model.reasons(transactions.where(~is_earlier)).select(
+    model, later = _model_and_later_rows(spark, data_dir, store, trained_until)
+    return model.reasons(later).select(
         *_IDENTITY, "score", "position", "trait", "value", "odds_factor"
     )
 
@@ -103,5 +102,16 @@ def fraud_pattern_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.high_lift_rules(read_transactions(spark, data_dir))
 
 
+def _model_and_later_rows(
+    spark: SparkSession, data_dir: str, store: str, trained_until: datetime
+) -> tuple[FraudModel, DataFrame]:
+    transactions, is_earlier = read_transactions(spark, data_dir), _before(trained_until)
+    if FraudModel.is_saved(spark, store):
+        model = FraudModel.load(spark, store)
+    else:
+        model = FraudModel.train(transactions.where(is_earlier), store)
+    return model, transactions.where(~is_earlier)
+
+
 def _before(moment: datetime) -> Column:
     return F.col("fecha") < timestamp_literal(moment)

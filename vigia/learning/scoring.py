@@ -18,11 +18,13 @@ from vigia.functions.fraud import FLAG, count_total, flagged
 from vigia.learning.traits import customer_habits, traits, with_habits
 from vigia.sources import files
 from vigia.sources.scratch import materialize_with
+from vigia.sources.stored import overwrite_table
 
 log = logging.getLogger(__name__)
 
 # The model's size. Trait values rarer than this many others score like values never seen.
 _MOST_VALUES = 1000
+_SCORECARD = "scorecard.json"
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,22 @@ class FraudModel:
     def train(cls, history: DataFrame, path: str) -> FraudModel:
         """Learn from the rows of `history` that have a flag, save to a new `path` and load it."""
         spark, labelled = history.sparkSession, history.where(flagged().isNotNull())
-        customer_habits(labelled).write.parquet(f"{path}/habits")
-        described = with_habits(labelled, spark.read.parquet(f"{path}/habits"))
-        files.write_record(spark, f"{path}/scorecard.json", _fit_scorecard(described))
+        if cls.is_saved(spark, path):
+            raise FileExistsError(f"{path} already holds a model")
+        habits = overwrite_table(customer_habits(labelled), f"{path}/habits")
+        scorecard = _fit_scorecard(with_habits(labelled, habits))
+        files.write_record(spark, f"{path}/{_SCORECARD}", scorecard)
         return cls.load(spark, path)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether `path` holds a model whose training ran to its end."""
+        return files.exists(spark, f"{path}/{_SCORECARD}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
         """A model that `train` saved."""
-        scorecard = files.read_record(spark, f"{path}/scorecard.json")
+        scorecard = files.read_record(spark, f"{path}/{_SCORECARD}")
         return cls(spark.read.parquet(f"{path}/habits"), **scorecard)
 
     def score(self, transactions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.dates import micros
 from vigia.operators.folds import lowest
+from vigia.operators.joins import measured
 from vigia.operators.latest import greatest_per_key
 from vigia.operators.ordered import OrderedGroups, as_of_join
 from vigia.schemas import ACCOUNT_STATE
@@ -45,7 +46,7 @@ def with_state_in_force(transactions: DataFrame, log: DataFrame) -> DataFrame:
     """Each transaction with the account entry in force when it happened, or nulls if none was."""
     copied = ["id_transaccion", "fecha", "num_cuenta", "monto"]
     with_state = as_of_join(
-        transactions.select(*copied),
+        measured(transactions.select(*copied), "dated-transactions"),
         log,
         ["num_cuenta"],
         at=micros("fecha"),

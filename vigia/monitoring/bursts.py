@@ -10,6 +10,7 @@ from vigia.functions.dates import DAY, HOUR, from_micros, micros, seconds_betwee
 from vigia.functions.fraud import flagged
 from vigia.functions.money import cents_and_rest, money_total
 from vigia.operators.folds import earlier_instants, highest, lowest, through_instant
+from vigia.operators.joins import measured
 from vigia.operators.ordered import OrderedGroups, Trailing
 
 _POSTING = ["id_transaccion", "fecha", "num_cuenta", "monto"]
@@ -60,7 +61,7 @@ def probed_charges(
     # Walking back in time, the last probe met on reaching the start of the hour is its first.
     backwards = -F.when(is_probe, moment).otherwise(moment - HOUR)
     return (
-        OrderedGroups.of(postings, "num_cuenta")
+        OrderedGroups.of(measured(postings, "probes-and-charges"), "num_cuenta")
         .distinct()
         .with_trailing(moment, probes=Trailing(is_probe.cast("int"), oldest=HOUR, newest=1))
         .transform(lambda rows: rows.where(is_probe | (F.col("probes") >= fewest_probes)))

@@ -9,7 +9,7 @@ from vigia.functions.bands import risk_level
 from vigia.functions.dates import DAY, HOUR, micros, period_number
 from vigia.functions.fraud import flagged
 from vigia.functions.money import money_total, percent
-from vigia.operators.joins import lookup
+from vigia.operators.joins import lookup, measured
 
 
 def episodes(transactions: DataFrame, quiet: int = DAY) -> DataFrame:
@@ -18,10 +18,12 @@ def episodes(transactions: DataFrame, quiet: int = DAY) -> DataFrame:
     Time is cut into periods of that length, inside which no episode can end. The splits are found
     among one row per period, so the calendar bounds each account's window.
     """
-    alerts = (
+    alerts = measured(
         transactions.where(flagged())
         .dropna(subset=["num_cuenta", "fecha"])
-        .withColumn("period", period_number(micros("fecha"), quiet))
+        .select("num_cuenta", "fecha", "monto", "comercio")
+        .withColumn("period", period_number(micros("fecha"), quiet)),
+        "alerts",
     )
     in_order = Window.partitionBy("num_cuenta").orderBy("period")
     continues = micros("first") - micros(F.lag("last").over(in_order)) <= quiet
@@ -54,7 +56,7 @@ def points_of_compromise(transactions: DataFrame, lookback: int = 720 * HOUR) ->
     visits = dated.dropna(subset="comercio").select("comercio", "num_cuenta", "fecha")
     exposure = F.when((micros("alerted") - micros("fecha")).between(1, lookback), F.col("fecha"))
     return (
-        lookup(visits, first_alerts, "num_cuenta")
+        lookup(visits, measured(first_alerts, "first-alerts"), "num_cuenta")
         .groupBy("comercio", "num_cuenta")
         .agg(F.min(exposure).alias("first"), F.max(exposure).alias("last"))
         .groupBy("comercio")

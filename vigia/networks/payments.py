@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.fraud import count_total, flagged
 from vigia.operators.graphs import communities
-from vigia.operators.joins import lookup, measured
-from vigia.operators.skew import SALT, HotKeys
+from vigia.operators.joins import lookup, measured, repeated_join
 from vigia.sources.scratch import materialize, materialize_with
 
 PAYER, PAYEE = "cuenta_origen", "cuenta_destino"
@@ -89,17 +87,13 @@ def propagated_risk(
         table, sums = materialize_with(scores, "risk-scores", stranded=stranded)
         return table, sums["stranded"] or 0.0
 
-    # The flows are shuffled and sorted once and cached, so each step only moves the scores.
-    hot = HotKeys.find(flows, [PAYER])
-    by_payer = hot.spread(flows).repartition(PAYER, SALT).sortWithinPartitions(PAYER, SALT)
-    by_payer.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with repeated_join(flows, PAYER) as along_flows:
         scores, stranded = settled(accounts.withColumn("risk_score", seed))
         for _ in range(steps):
             per_peso = scores.select(
                 F.col("num_cuenta").alias(PAYER), (score / F.col("paid_out")).alias("per_peso")
             )
-            passed = by_payer.join(hot.replicate(per_peso), [PAYER, SALT]).select(
+            passed = along_flows(per_peso).select(
                 F.col(PAYEE).alias("num_cuenta"),
                 (F.col("paid") * F.col("per_peso") * damping).alias("risk_score"),
             )
@@ -109,8 +103,6 @@ def propagated_risk(
                 .groupBy("num_cuenta")
                 .agg(*(F.sum(c).alias(c) for c in ("total_fraudes", "paid_out", "risk_score")))
             )
-    finally:
-        by_payer.unpersist()
     return scores.select("num_cuenta", "total_fraudes", score)
 
 

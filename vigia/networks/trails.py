@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.dates import HOUR, from_micros, micros, period_number
 from vigia.networks.payments import PAYEE, PAYER, applied
-from vigia.operators.joins import lookup
+from vigia.operators.joins import lookup, repeated_join
 from vigia.operators.ordered import as_of_join
 from vigia.sources.scratch import materialize
 
@@ -24,18 +24,19 @@ def reached_from_blocked(payments: DataFrame, accounts: DataFrame, most_hops: in
     blocked = accounts.where(F.col("estatus") == "Bloqueada").select("num_cuenta").distinct()
     start = {"hops": F.lit(0), "first_reached": F.lit(None).cast("timestamp_ntz")}
     reached = materialize(blocked.withColumns(start), "reached")
-    for hop in range(1, most_hops + 1):
-        onward = (
-            lookup(moves, reached.withColumnRenamed("num_cuenta", PAYER), PAYER, "inner")
-            .where((F.col("hops") == 0) | (F.col("fecha") > F.col("first_reached")))
-            .select(PAYEE, F.lit(hop), "fecha")
-        )
-        reached = materialize(
-            reached.union(onward)
-            .groupBy("num_cuenta")
-            .agg(F.min("hops").alias("hops"), F.min("first_reached").alias("first_reached")),
-            "reached",
-        )
+    with repeated_join(moves, PAYER) as paid_by:
+        for hop in range(1, most_hops + 1):
+            onward = (
+                paid_by(reached.withColumnRenamed("num_cuenta", PAYER))
+                .where((F.col("hops") == 0) | (F.col("fecha") > F.col("first_reached")))
+                .select(PAYEE, F.lit(hop), "fecha")
+            )
+            reached = materialize(
+                reached.union(onward)
+                .groupBy("num_cuenta")
+                .agg(F.min("hops").alias("hops"), F.min("first_reached").alias("first_reached")),
+                "reached",
+            )
     return reached.where(F.col("hops") > 0)
 
 

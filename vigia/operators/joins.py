@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.operators.skew import SALT, HotKeys
@@ -22,7 +23,8 @@ def measured(table: DataFrame, purpose: str) -> DataFrame:
     """A table that is probably a small extract of a large one, with its real size known.
 
     Spark assumes that filters and groupings keep all their input. Writing the extract down lets
-    `lookup` broadcast it when it did turn out small, and so avoid shuffling the large side.
+    `lookup` broadcast it when it did turn out small, and saves scanning the large table again
+    for each use.
     """
     return table if fits_in_broadcast(table) else materialize(table, purpose)
 
@@ -94,6 +96,21 @@ def salted_join(
     return joined.drop(SALT, *aliases.values())
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins `rows` to one table after another, for iterative jobs.
+
+    `rows` are salted, shuffled and sorted once and then cached, so each join moves only the other
+    side. A cached partition that is lost is computed again.
+    """
+    hot = HotKeys.find(rows, [key])
+    placed = hot.spread(rows).repartition(key, SALT).sortWithinPartitions(key, SALT).persist()
+    try:
+        yield lambda table: placed.join(hot.replicate(table), [key, SALT]).drop(SALT)
+    finally:
+        placed.unpersist()
+
+
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool
 ) -> DataFrame:

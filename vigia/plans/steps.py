@@ -15,12 +15,25 @@ from vigia.functions.fraud import flagged
 from vigia.operators.joins import dimension_join, lookup
 from vigia.plans import enrichment, queries
 from vigia.plans.enrichment import REPORTING_DATE
+from vigia.schemas import DATE, TIMESTAMP, columns
+from vigia.sources.csv_datasets import read_dataset, write_dataset
 from vigia.sources.csv_dialect import is_well_formed
 from vigia.sources.csv_records import records_of
 from vigia.sources.rate_feed import RATE, with_provenance
+from vigia.sources.scratch import scratch_path
 from vigia.sources.tables import read_table, read_tables, read_transactions
 
 
+def staging_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notifications, with all their awkward free text, as they come back from staging."""
+    return _through_csv(read_table(spark, data_dir, "notificaciones"), time_of_day=False)
+
+
+def csv_staging_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions as they come back from staging, which keeps only their dates."""
+    return _through_csv(read_transactions(spark, data_dir), time_of_day=False)
+
+
 def coerce_date_dmy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged date beside its reading as day/month/year, null if it is not one."""
     return _staged_field(spark, data_dir, "fecha", parsing.parse_day_month_year(F.col("fecha")))
@@ -154,6 +167,19 @@ def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_filter(spark, data_dir).orderBy(F.asc_nulls_last("fecha"), "id_transaccion")
 
 
+def csv_result_sink(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The alert table as it comes back from its result dataset, which keeps the time of day."""
+    return _through_csv(queries.fraud_alerts(spark, data_dir, as_of), time_of_day=True)
+
+
+def _through_csv(rows: DataFrame, *, time_of_day: bool) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "dataset")
+    write_dataset(rows, path, time_of_day=time_of_day)
+    narrowed = {} if time_of_day else {TIMESTAMP: DATE}
+    schema = columns(**{f.name: narrowed.get(f.dataType, f.dataType) for f in rows.schema})
+    return read_dataset(rows.sparkSession, path, schema)
+
+
 def _derived(spark: SparkSession, data_dir: str, source: str, value: Column) -> DataFrame:
     return read_transactions(spark, data_dir).select("id_transaccion", source, value)
 

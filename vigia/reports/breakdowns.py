@@ -17,7 +17,7 @@ from vigia.functions.fraud import (
     measures_with_rate,
 )
 from vigia.functions.money import money_total, percent
-from vigia.operators.joins import lookup
+from vigia.operators.joins import lookup, measured
 from vigia.operators.latest import greatest_per_key
 from vigia.operators.percentiles import exact_percentiles
 
@@ -136,7 +136,7 @@ def by_account_vintage(transactions: DataFrame, accounts: DataFrame) -> DataFram
         "quarters_open"
     )
     first_alerts = (
-        lookup(alerts, opened, "num_cuenta", "inner")
+        lookup(measured(alerts.distinct(), "alert-days"), opened, "num_cuenta", "inner")
         .where(F.col("day") >= F.col("opened"))
         .groupBy("num_cuenta", "opened")
         .agg(F.min("day").alias("first_alert"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vigia.functions.dates import month_start, seconds_between, year_month
 from vigia.functions.fraud import flagged
 from vigia.functions.money import money_total, percent
-from vigia.operators.joins import lookup
+from vigia.operators.joins import lookup, measured
 from vigia.operators.percentiles import exact_percentiles
 from vigia.sources.scratch import materialize
 
@@ -88,11 +88,12 @@ def notification_delay(transactions: DataFrame, notifications: DataFrame) -> Dat
     An alert is a flagged transaction id at its earliest time. Messages stamped before it, or not
     at all, are ignored.
     """
-    alerts = (
+    alerts = measured(
         transactions.where(flagged())
         .dropna(subset=["id_transaccion", "fecha"])
         .groupBy("id_transaccion")
-        .agg(F.min("fecha").alias("fecha"))
+        .agg(F.min("fecha").alias("fecha")),
+        "alerts",
     )
     about_transactions = notifications.dropna(subset=["id_transaccion", "fecha_envio"])
     responses = (

@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Tuning only: every job returns the same rows in a session without these settings.
+# None of these is required: the jobs also run in a session that has none of them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Only matters to staged columns that carry a time zone.
     "spark.sql.session.timeZone": "UTC",
     # Call-site capture costs several JVM calls for every column expression that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -31,15 +31,16 @@ def dataset_path(folder: str, name: str) -> str:
 def write_dataset(rows: DataFrame, path: str, *, time_of_day: bool = True) -> int:
     """Overwrite a dataset and return its number of records.
 
-    Without `time_of_day`, timestamps are written as `yyyy-MM-dd`.
+    Without `time_of_day`, timestamps are written as `yyyy-MM-dd`. Nested values become JSON.
     """
-    written_as = "string" if time_of_day else "date"
-    timestamps = {
-        field.name: F.col(quoted(field.name)).cast(written_as)
-        for field in rows.schema
-        if isinstance(field.dataType, T.TimestampType | T.TimestampNTZType)
-    }
-    counter = RowCounter(rows.withColumns(timestamps))
+    flattened = {}
+    for field in rows.schema:
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, T.TimestampType | T.TimestampNTZType):
+            flattened[field.name] = value.cast("string" if time_of_day else "date")
+        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+            flattened[field.name] = F.to_json(value)
+    counter = RowCounter(rows.withColumns(flattened))
     # Unquoted, a lone null field would be an empty line, which readers skip.
     writer = counter.rows.write.options(**WRITE_OPTIONS, quoteAll=len(rows.columns) == 1)
     writer.csv(path, mode="overwrite")
