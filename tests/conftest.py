@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.boundary_data import write_boundary_tables
 from tests.hostile_data import write_hostile_tables
 from tests.support import new_database, sample_dir, write_tables
 from vigia.session import build_session
@@ -55,6 +56,17 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def settings(spark, cluster_like, hostile_dir, empty_dir, tmp_path_factory):
+    """For each of `DATA_SETS`, the session to run in and the folder of tables."""
+    return {
+        "sample": (spark, sample_dir("sf0.01")),
+        "hostile": (cluster_like, hostile_dir),
+        "boundary": (spark, write_boundary_tables(tmp_path_factory.mktemp("boundary"))),
+        "empty": (spark, empty_dir),
+    }
+
+
 @pytest.fixture
 def database(spark):
     return new_database(spark)

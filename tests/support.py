@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from vigia.schemas import DOUBLE, SOURCE_TABLES
 from vigia.sources.database import Database
 
+DATA_SETS = ("sample", "hostile", "boundary", "empty")
+
+_NAN_AS_NULL = "if(isnan({0}), NULL, {0}) AS {0}"
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
@@ -77,8 +80,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name, schema in SOURCE_TABLES.items():
         values = ", ".join(
-            f"nullif({f.name}, 'NaN'::DOUBLE) AS {f.name}" if f.dataType == DOUBLE else f.name
-            for f in schema
+            _NAN_AS_NULL.format(f.name) if f.dataType == DOUBLE else f.name for f in schema
         )
         path = f"{data_dir}/{name}.parquet"
         connection.execute(f"CREATE VIEW {name} AS SELECT {values} FROM '{path}'")
@@ -127,7 +129,7 @@ def physical_plan(result: DataFrame) -> str:
 
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["double" if isinstance(value, float) else repr(value) for value in row]
         return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)

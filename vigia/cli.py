@@ -9,6 +9,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,8 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:30} {purpose(query)}")
+        print("\n".join(f"{name:30} {purpose(query)}" for name, query in named_queries().items()))
         return SUCCESS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vigia").setLevel(logging.INFO)
@@ -78,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             return options.run(spark, options)
-    except (MissingInputError, UnreachableDatabaseError, StageError) as error:
+    except (AnalysisException, MissingInputError, UnreachableDatabaseError, StageError) as error:
         log.critical("%s", error)
         return FAILURE
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, smallest: int = 1) ->
     last, pairs nothing (Xiao et al., "Efficient similarity joins for near duplicate detection").
     """
     ranked = _rarest_first(members.toDF("name", "member"), smallest)
-    candidates = materialize(_candidate_pairs(ranked, threshold), "candidate-pairs")
+    candidates = materialize(_candidate_pairs(ranked, threshold, smallest), "candidate-pairs")
     of_smaller = ranked.select(F.col("name").alias("small"), "member")
     of_larger = ranked.select(F.col("name").alias("large"), "member")
     either = F.col("sizes") - F.col("shared")
@@ -69,8 +70,13 @@ def _rarest_first(members: DataFrame, smallest: int) -> DataFrame:
     )
 
 
-def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    leading = ranked.where(_at_least(F.col("remaining"), threshold, F.col("size")))
+def _candidate_pairs(ranked: DataFrame, threshold: Fraction, smallest: int) -> DataFrame:
+    """The pairs, smaller set first, that share enough leading members to possibly be similar."""
+    fewest_shared = math.ceil(2 * smallest * threshold / (1 + threshold))
+    remaining = F.col("remaining")
+    leading = ranked.where(
+        _at_least(remaining, threshold, F.col("size")) & (remaining >= fewest_shared)
+    )
     small, large = (
         leading.toDF(side, "member", f"{side}_size", f"{side}_remaining")
         for side in ("small", "large")
@@ -80,8 +86,9 @@ def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     # What two sets share beyond the members met here comes after the last of those, and lies in
-    # a trailing part, which is shorter than `threshold` times the larger set.
-    trailing = F.floor(large_size * threshold.numerator / threshold.denominator)
+    # one set's trailing part. The larger set has the longer one.
+    share_of_larger = F.floor(large_size * threshold.numerator / threshold.denominator)
+    trailing = F.greatest(share_of_larger, F.lit(fewest_shared - 1))
     most_shared = F.col("met") + F.least(F.col("after_last_met"), trailing)
     return (
         small.join(large, "member")

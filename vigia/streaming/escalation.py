@@ -6,13 +6,11 @@ in a table instead, and each batch judges again only the keys and the stretch of
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigia.functions.dates import DAY, HOUR, micros, timestamp_literal
+from vigia.functions.dates import DAY, HOUR, from_micros, micros
 from vigia.functions.fraud import flagged
 from vigia.operators.joins import lookup
 from vigia.operators.ordered import OrderedGroups, Trailing, as_of_join
@@ -65,9 +63,8 @@ class UnnotifiedAlerts(StreamJob):
         first, last = _time_span(arrived)
         if first is None:
             return
-        grace = timedelta(microseconds=HOUR)
-        nearby = _history(log, arrived, "id_transaccion", first - grace, last + grace)
-        alerts = nearby.where(F.col("is_alert") & (F.col("fecha") <= timestamp_literal(last)))
+        nearby = _history(log, arrived, "id_transaccion", first - HOUR, last + HOUR)
+        alerts = nearby.where(F.col("is_alert") & (micros("fecha") <= last))
         judged = as_of_join(
             alerts,
             nearby.where(~F.col("is_alert")),
@@ -107,14 +104,14 @@ class RepeatFraudWatchlist(StreamJob):
         if first is None:
             return
         # New alerts can change their own days and the next, and those days look one day back.
-        start = datetime.combine(first - timedelta(days=1), time.min)
-        end = datetime.combine(last + timedelta(days=1), time.max)
+        first_day, last_day = first // DAY, last // DAY + 1
+        start, end = (first_day - 1) * DAY, (last_day + 1) * DAY - 1
         nearby = _history(self._log, arrived, "num_cuenta", start, end)
 
         by_day = joined(_WATCHLIST, columns(fecha_dia=DATE))
         trigger_days = self._keyed("trigger_days", by_day, "num_cuenta", "fecha_dia")
         judged = self._triggers_per_day(nearby)
-        trigger_days.upsert(judged.where(F.col("fecha_dia") >= first.date()))
+        trigger_days.upsert(judged.where(F.unix_date("fecha_dia") >= first_day))
         touched = arrived.select("num_cuenta").distinct()
         self.watchlist.upsert(
             lookup(trigger_days.read(), touched, "num_cuenta", "left_semi")
@@ -142,15 +139,14 @@ class RepeatFraudWatchlist(StreamJob):
         )
 
 
-def _time_span(rows: DataFrame) -> tuple[datetime | None, datetime | None]:
-    first, last = rows.agg(F.min("fecha"), F.max("fecha")).first()
+def _time_span(rows: DataFrame) -> tuple[int | None, int | None]:
+    """The first and last `fecha` in microseconds, which placeholder dates cannot overflow."""
+    first, last = rows.agg(micros(F.min("fecha")), micros(F.max("fecha"))).first()
     return first, last
 
 
-def _history(
-    log: BatchTable, arrived: DataFrame, key: str, start: datetime, end: datetime
-) -> DataFrame:
+def _history(log: BatchTable, arrived: DataFrame, key: str, start: int, end: int) -> DataFrame:
     """The logged rows from `start` to `end` of the keys in `arrived`; Parquet skips the rest."""
-    in_span = F.col("fecha").between(timestamp_literal(start), timestamp_literal(end))
+    in_span = F.col("fecha").between(from_micros(F.lit(start)), from_micros(F.lit(end)))
     rows = lookup(log.read().where(in_span), arrived.select(key).distinct(), key, "left_semi")
     return materialize(rows, "nearby-events")

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigia.functions.dates import HOUR, from_micros, micros, year_month
+from vigia.functions.dates import DAY, HOUR, from_micros, micros, year_month
 from vigia.functions.fraud import fraud_measures, if_flagged, measures_with_rate
 from vigia.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TRANSACTIONS, columns
 from vigia.sources.stored import BatchTable, KeyedTable
 from vigia.streaming.job import StreamJob
 
+# A watermark needs instants and starts at 1970, dropping anything older. So wall-clock times are
+# read as UTC and moved forward by the days from year 1 to 1970.
+_EVENT_TIME_SHIFT = date(1970, 1, 1).toordinal() * DAY
+
 
 class MonthlyIndicators(StreamJob):
     """Keeps one row of indicators per month, correcting old months however late a row comes."""
@@ -72,15 +78,15 @@ class ChannelMonitor(StreamJob):
         """Start one query for each of the two tables."""
         delay = micros("fecha_registro") - micros("fecha")
         on_time = delay.between(-self.EARLY_HOURS * HOUR, self.LATE_HOURS * HOUR).eqNullSafe(True)
-        # Watermarks need an instant, so the wall-clock time is read as if it were UTC.
+        window_start = from_micros(F.unix_micros("window.start") - _EVENT_TIME_SHIFT)
         windows = (
             transactions.where(on_time)
-            .withColumn("event_time", F.timestamp_micros(micros("fecha")))
+            .withColumn("event_time", F.timestamp_micros(micros("fecha") + _EVENT_TIME_SHIFT))
             .withWatermark("event_time", f"{self.LATE_HOURS + self.EARLY_HOURS} hours")
             .groupBy(F.window("event_time", "1 hour", "15 minutes"), "canal")
             .agg(*fraud_measures())
             .where(F.col("total_fraudes") > 0)
-            .withColumn("window_start", from_micros(F.unix_micros("window.start")))
+            .withColumn("window_start", window_start)
         )
         return [
             self._run("windows", windows, lambda rows, _: self.windows.upsert(rows), "update"),
