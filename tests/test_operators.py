@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, edit_distance, frame, physical_plan
 from vigia.operators.folds import earlier_instants, highest, prefix_scan, through_instant, total
 from vigia.operators.graphs import communities, connected_components
-from vigia.operators.joins import dimension_join, lookup, repeated_join
+from vigia.operators.joins import dimension_join, lookup, narrowed_to, repeated_join
 from vigia.operators.ordered import OrderedGroups, Trailing, as_of_join
 from vigia.operators.percentiles import exact_percentiles
 from vigia.operators.similarity import similar_sets, similar_texts
@@ -83,6 +83,13 @@ def test_lookup_broadcasts_only_within_the_size_limit(spark):
     assert "Broadcast" not in physical_plan(lookup(rows, large, "key", "left_semi"))
 
 
+def test_a_large_table_is_narrowed_to_a_few_rows_keys(spark):
+    table = spark.range(3_000_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    narrowed = narrowed_to(table, frame(spark, "key bigint", [(None,), (5,), (5,), (-1,)]), "key")
+    assert_same_rows(narrowed, [(None,), (5,)])
+    assert narrowed_to(table, table, "key") is table
+
+
 def test_prefix_scan_splits_one_group_evenly(cluster_like):
     scanned = prefix_scan(
         cluster_like.range(20_000),

@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -172,6 +173,20 @@ def test_a_frozen_view_ignores_later_writes(spark, database):
     assert not any(map(database.has_table, moment.stand_ins.values()))
 
 
+def test_postgresql_readers_join_the_snapshot_while_it_is_held_open():
+    session = MagicMock()
+    connection = session._jvm.java.sql.DriverManager.getConnection.return_value
+    answer = connection.createStatement().executeQuery.return_value
+    answer.getMetaData().getColumnCount.return_value = 1
+    answer.getString.return_value = "00000003-1"
+
+    with Database(session, "jdbc:postgresql://db.invalid/bank").frozen(["cuentas"]) as moment:
+        assert moment.properties["sessionInitStatement"].endswith("SNAPSHOT '00000003-1'")
+        assert not connection.commit.called and not connection.close.called
+    connection.createStatement().executeQuery.assert_called_once_with("SELECT pg_export_snapshot()")
+    connection.close.assert_called_once()
+
+
 def test_a_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     def rows(*values):
         return frame(spark, "key bigint, value string", values)

@@ -146,7 +146,5 @@ def split_record(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of one field from `split_record`."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

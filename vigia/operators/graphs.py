@@ -135,15 +135,12 @@ def _best_unions(edges: DataFrame, degrees: DataFrame, link_ends: int) -> DataFr
         .agg(F.max_by("neighbour", F.struct("gain", F.xxhash64("neighbour"))).alias("group")),
         "partners",
     )
-    # Two nodes that choose each other would only trade places, so the lesser one stays put.
-    stays = (F.col("back") == F.col("node")) & (F.col("node") < F.col("group"))
-    parents = materialize(
-        lookup(partners, partners.toDF("group", "back"), "group").select(
-            "node", F.when(stays, F.col("node")).otherwise(F.col("group")).alias("group")
-        ),
-        "parents",
-    )
-    return _followed(parents, parents)
+    onward = lookup(partners, partners.toDF("group", "next"), "group")
+    onward = lookup(onward, partners.toDF("next", "back"), "next")
+    # Two nodes that choose each other would only trade places, so both end at the lesser one.
+    stops_early = (F.col("back") == F.col("group")) & (F.col("group") < F.col("next"))
+    reached = F.when(stops_early, F.col("group")).otherwise(F.col("next"))
+    return onward.select("node", reached.alias("group"))
 
 
 def _followed(merge: DataFrame, later: DataFrame) -> DataFrame:

@@ -29,6 +29,18 @@ def measured(table: DataFrame, purpose: str) -> DataFrame:
     return table if fits_in_broadcast(table) else materialize(table, purpose)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """`table`, cut down to the keys of `rows` if it is large and they are few.
+
+    A left join cannot broadcast its left side, so without this a small batch would shuffle the
+    whole table.
+    """
+    wanted = rows.select(key).distinct()
+    if fits_in_broadcast(table) or not fits_in_broadcast(wanted):
+        return table
+    return materialize(lookup(table, wanted, key, "left_semi", match_nulls=True), "matching-rows")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -16,8 +16,7 @@ from vigia.schemas import DOUBLE, SOURCE_TABLES
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`<data_dir>/<name>.parquet` with its declared columns, and null in place of NaN."""
-    schema = SOURCE_TABLES[name]
-    return _without_nan(spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet"), schema)
+    return without_nan(spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,9 +34,8 @@ def stream_table(spark: SparkSession, landing_dir: str, name: str, **options: An
 
     `options` go to Spark's file source, for example `maxBytesPerTrigger`.
     """
-    schema = SOURCE_TABLES[name]
-    arriving = spark.readStream.schema(schema).options(**options).parquet(landing_dir)
-    return _without_nan(arriving, schema)
+    reader = spark.readStream.schema(SOURCE_TABLES[name]).options(**options)
+    return without_nan(reader.parquet(landing_dir))
 
 
 def literal_table(
@@ -55,6 +53,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), tables)
 
 
-def _without_nan(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    doubles = [field.name for field in schema if field.dataType == DOUBLE]
+def without_nan(rows: DataFrame) -> DataFrame:
+    """`rows` with null in place of NaN, which is how every job expects its input."""
+    doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
