@@ -141,9 +141,6 @@ def test_parsers_give_null_for_what_they_cannot_read(spark, parse, readable, unr
 
 
 def test_records_split_by_rfc_4180(spark):
-    def fields(record):
-        return F.transform(parsing.split_record(record), parsing.unquote)
-
     many_quotes = '""' * 50_000
     expected = {
         'a,"b,""c""\nd",': ["a", 'b,"c"\nd', ""],
@@ -152,7 +149,7 @@ def test_records_split_by_rfc_4180(spark):
         'a,"unclosed': None,
         'stray"quote,b': None,
     }
-    assert_maps(spark, fields, "string", expected)
+    assert_maps(spark, parsing.split_record, "string", expected)
 
 
 def test_great_circle_distances(spark):

@@ -12,7 +12,8 @@ from vigia.monitoring.bursts import probed_charges, velocity
 from vigia.monitoring.departures import unusual_amounts
 from vigia.plans import queries, steps
 from vigia.reports.queries import fraud_loss_concentration, top_fraud_merchants
-from vigia.sources.tables import read_transactions
+from vigia.sources.csv_records import accepted, records_of
+from vigia.sources.tables import read_table, read_transactions
 
 
 def transaction_scan(plan):
@@ -54,6 +55,16 @@ def test_a_global_ranking_never_uses_a_single_partition_for_its_rows(cluster_lik
     assert re.search(r"\], \[_slice#\d+\], \[", ranking)
 
 
+def test_wide_row_by_row_stages_stay_small_enough_for_the_jit_compiler(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = read_table(session, sample_dir("sf0.001"), "transacciones_csv")
+    accepted(records_of(lines)).explain("codegen")
+    queries.enriched_transactions(session, sample_dir("sf0.001")).explain("codegen")
+    # The JVM only ever interprets a longer method, which is several times slower.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_sorted_steps_come_in_order(spark):
     counts = steps.sort_by_count_desc(spark, sample_dir("sf0.01")).collect()
     assert counts == sorted(counts, key=lambda row: (-row.total_fraudes, row.categoria))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigia.functions.money import nan_to_null
-from vigia.functions.text import text_array
 
 # The texts that stand for a missing value in a CSV field.
 MISSING_TOKENS = (
@@ -50,7 +49,7 @@ CSV_FIELD = rf'"{QUOTED_TEXT}"|[^,"]*+'
 
 def is_missing(text: Column) -> Column:
     """True for empty text and for the missing-value tokens."""
-    return F.array_contains(text_array(MISSING_TOKENS), text)
+    return text.isin(*MISSING_TOKENS)
 
 
 def null_if_missing(text: Column) -> Column:
@@ -70,8 +69,8 @@ def parse_identifier(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite number with optional sign, decimal point and exponent."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_boolean(text: Column) -> Column:
@@ -136,15 +135,13 @@ def parse_strictly(text: Column, kind: T.DataType) -> Column:
 
 
 def split_record(record: Column) -> Column:
-    """The record's fields, still quoted; null if its quoting breaks RFC 4180."""
+    """The texts of the record's fields; null if its quoting breaks RFC 4180."""
     terminated = F.concat(record, F.lit(","))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{CSV_FIELD}),)*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({CSV_FIELD}),"), 1),
-    )
+    is_valid = terminated.rlike(rf"\A(?:(?:{CSV_FIELD}),)*+\z")
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({CSV_FIELD}),"), 1), _unquote)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(is_valid, fields)
 
 
-def unquote(field: Column) -> Column:
-    """The text of one field from `split_record`."""
+def _unquote(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.parsing import split_record, unquote
+from vigia.functions.parsing import split_record
 
 # Spark's defaults would escape with backslashes, trim spaces and end a record at any line break.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
@@ -32,7 +32,7 @@ def with_fields(records: DataFrame, text: str, names: Sequence[str]) -> DataFram
     # Exploding a one-element array makes Spark split each record once, not once per filter.
     return records.withColumn("_fields", F.explode(F.array(split_record(F.col(text))))).select(
         *(name for name in records.columns if name != text),
-        *(unquote(F.get(fields, index)).alias(name) for index, name in enumerate(names)),
+        *(F.get(fields, index).alias(name) for index, name in enumerate(names)),
         F.when(~well_formed, F.col(text)).alias("malformed"),
     )
 
