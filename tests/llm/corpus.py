@@ -73,5 +73,7 @@ def write_corpus(folder: Path, **tables: list[dict]) -> str:
     """A data folder that holds `tables`, with the other corpus tables empty."""
     for name in ("documents", "labels", "embeddings", "conversations"):
         schema = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)

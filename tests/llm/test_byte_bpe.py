@@ -21,7 +21,9 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def expected_ids(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text or ""), ID_TYPE)
 
 
@@ -30,12 +32,18 @@ def ranks():
     return read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
 
 
-def test_documents_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, corpus_dir, texts, ranks):
+def test_documents_get_the_ids_of_tiktoken_and_decode_to_themselves(
+    spark, corpus_dir, texts, ranks
+):
     ids = dict(zip(texts, map(expected_ids(ranks), texts.values()), strict=True))
     assert_same_rows(
         token_round_trip(spark, corpus_dir),
         [
-            (key, len(ids[key]), *(sha256(x).hexdigest() for x in (ids[key], (text or "").encode())))
+            (
+                key,
+                len(ids[key]),
+                *(sha256(x).hexdigest() for x in (ids[key], (text or "").encode())),
+            )
             for key, text in texts.items()
         ],
     )
@@ -56,13 +64,17 @@ def test_any_mix_of_blanks_marks_and_scripts_splits_as_in_tiktoken(spark, ranks)
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     tokenizer = ByteBpe(spark, SINGLE_BYTES | {b"bc": 300, b"ab": 301, b"aa": 302, b"xyz": 900})
     encoded = documents(spark, ["abc", "aaa", "xyz", "xyzx"]).orderBy("doc_id")
-    found = [np.frombuffer(ids, ID_TYPE) for (ids,) in encoded.select(tokenizer.encode("text")).collect()]
+    found = [
+        np.frombuffer(ids, ID_TYPE) for (ids,) in encoded.select(tokenizer.encode("text")).collect()
+    ]
     assert list(map(list, found)) == [[97, 300], [302, 97], [900], [120, 121, 122, 120]]
     ids = frame(spark, "ids binary", [(np.array([900, 299, 5_000], ID_TYPE).tobytes(),), (None,)])
     assert_same_rows(ids.select(tokenizer.decode("ids")), [("xyz��".encode(),), (b"",)])
 
 
-@pytest.mark.parametrize("ranks", [{b"a": 0}, SINGLE_BYTES | {b"ab": 7}, SINGLE_BYTES | {b"ab": 2**24}])
+@pytest.mark.parametrize(
+    "ranks", [{b"a": 0}, SINGLE_BYTES | {b"ab": 7}, SINGLE_BYTES | {b"ab": 2**24}]
+)
 def test_a_vocabulary_that_cannot_be_exact_is_refused(ranks):
     with pytest.raises(ValueError):
         serialized_model(ranks)

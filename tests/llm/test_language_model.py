@@ -67,7 +67,9 @@ def test_the_baseline_is_exact_and_the_model_beats_it_on_held_out_texts(spark, c
         [(key, fold_of(key) == 1, *baseline(text)) for key, text in texts.items()],
     )
     assert all(row.score < 0 for row in rows)
-    assert np.median([(row.score - row.base_score) / row.n_tokens for row in rows if row.held_out]) > 0
+    assert np.median(
+        [(row.score - row.base_score) / row.n_tokens for row in rows if row.held_out]
+    ) > 0
 
 
 @pytest.mark.parametrize("common_words", [0, 20])
@@ -77,7 +79,10 @@ def test_words_beyond_the_broadcast_are_counted_through_a_join(cluster_like, com
     counts, baseline = WordCounts.of(documents(cluster_like, training)), plain_baseline(training)
     scored = counts.scored(docs.union(docs), common_words=common_words)
     assert_same_rows(
-        [(r.doc_id, r.n_tokens, r.n_known, counts.tokens, r.base_score, r.row) for r in scored.collect()],
+        [
+            (r.doc_id, r.n_tokens, r.n_known, counts.tokens, r.base_score, r.row)
+            for r in scored.collect()
+        ],
         [(row.doc_id, *baseline(row.text), "extra") for row in docs.collect()] * 2,
     )
 
@@ -97,7 +102,9 @@ def test_scores_are_those_of_exact_quantised_counts_but_for_false_positives(spar
 
 def test_probing_the_shards_in_place_gives_the_scores_of_the_broadcast(cluster_like):
     training = documents(cluster_like, [prose(0, 12)])
-    docs = with_clashing_columns(documents(cluster_like, [*ODD_TEXTS, *(prose(n, 90) for n in range(9))]))
+    docs = with_clashing_columns(
+        documents(cluster_like, [*ODD_TEXTS, *(prose(n, 90) for n in range(9))])
+    )
     model = BloomLanguageModel.train(training, 3, text_bytes_per_shard=10)
     broadcast, in_place = model.scored(docs), model.scored(docs, broadcast_bytes=0)
     assert model.table.count() < model.shards

@@ -30,7 +30,9 @@ def all_pairs_groups(texts, width):
         if a and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) and other not in groups[one]:
             if 9 * len(a & b) >= 4 * (len(a) + len(b)):
                 groups |= dict.fromkeys(united := groups[one] | groups[other], united)
-    return [(key, len(sets[key]), min(own), key == min(own), len(own)) for key, own in groups.items()]
+    return [
+        (key, len(sets[key]), min(own), key == min(own), len(own)) for key, own in groups.items()
+    ]
 
 
 def edited(text, edits, seed):
@@ -93,7 +95,9 @@ def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, t
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 300), prose(2, 300)
-    rows = [(5, edited(text, 2, 0)), (3, text), (3, text), (None, text), (5, other), (8, None), (9, "")]
+    rows = [
+        (5, edited(text, 2, 0)), (3, text), (3, text), (None, text), (5, other), (8, None), (9, "")
+    ]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", [*rows, (None, "alone")]))
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -106,7 +110,10 @@ def test_union_find_follows_long_paths_and_busy_nodes_across_tasks(cluster_like)
     links = [*zip(path, path[1:], strict=False), *((5_000, n) for n in range(1_000, 4_000)), (7, 7)]
     assert_same_rows(
         lowest_reachable(frame(cluster_like, "node long, root long", links)),
-        [*((n, 100) for n in range(101, 400)), *((n, 1_000) for n in [*range(1_001, 4_000), 5_000])],
+        [
+            *((n, 100) for n in range(101, 400)),
+            *((n, 1_000) for n in [*range(1_001, 4_000), 5_000]),
+        ],
     )
 
 
@@ -129,7 +136,9 @@ def test_signatures_estimate_similarity_with_less_variance_than_independent_hash
     slots, pairs = 128, 2_000
     unions = np.random.default_rng(1).integers(0, 2**64, (pairs, 50), np.uint64)
     one, other = (
-        signatures(part.ravel(), np.full(pairs, 45), slots) for part in (unions[:, :45], unions[:, 5:])
+        signatures(
+            part.ravel(), np.full(pairs, 45), slots
+        ) for part in (unions[:, :45], unions[:, 5:])
     )
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.8, abs=0.003)

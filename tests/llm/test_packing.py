@@ -40,7 +40,9 @@ def test_pieces_hold_every_id_once_in_full_and_gapless_sequences(cluster_like, c
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_documents_can_be_read_back_from_sequences_of_many_partitions(spark, name):
-    rows = [*enumerate(ODD_TEXTS[:8]), *((n, prose(n, 40)) for n in range(8, 40)), (9, prose(9, 40))]
+    rows = [
+        *enumerate(ODD_TEXTS[:8]), *((n, prose(n, 40)) for n in range(8, 40)), (9, prose(9, 40))
+    ]
     rows.append((None, "no id"))
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows).repartition(7))
     pieces = packed_pieces(docs, vocabulary_file(name), length=50, end_id=99_999)

@@ -30,7 +30,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, text
     assert min(len(words_of(text)) for text in by_rules.values()) >= 20
     assert np.mean([key in by_classifier for key in by_rules if quality.get(key) == 1]) > 0.99
     assert np.mean([key in by_classifier for key in quality if quality[key] == 0]) < 0.05
-    assert distinct.keys() == {key for key, _, _, stays, _ in all_pairs_groups(by_classifier, 5) if stays}
+    assert distinct.keys() == {
+        key for key, _, _, stays, _ in all_pairs_groups(by_classifier, 5) if stays
+    }
     assert not any(map(planted_spans, masked.values()))
     assert all((masked[key] != text) == bool(planted_spans(text)) for key, text in distinct.items())
 

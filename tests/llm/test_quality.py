@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -39,11 +38,15 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def held_out_quality():
-    return {row["doc_id"]: row["quality"] for row in sample_rows("labels") if not fold_of(row["doc_id"])}
+    return {
+        row["doc_id"]: row["quality"] for row in sample_rows("labels") if not fold_of(row["doc_id"])
+    }
 
 
 def test_counts_are_exact_and_rules_reject_the_held_out_junk(spark, corpus_dir, texts):
@@ -53,7 +56,11 @@ def test_counts_are_exact_and_rules_reject_the_held_out_junk(spark, corpus_dir,
         key: plain_counts(text) for key, text in texts.items()
     }
     assert not any(row.kept for row in rows.values() if row.base_failed)
-    judged = [(rows[key].kept, good) for key, good in held_out_quality().items() if not rows[key].base_failed]
+    judged = [
+        (rows[key].kept, good)
+        for key, good in held_out_quality().items()
+        if not rows[key].base_failed
+    ]
     assert np.mean([kept for kept, good in judged if good]) > 0.97
     assert np.mean([kept for kept, good in judged if not good]) < 0.2
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result))
@@ -128,8 +135,12 @@ def test_pairwise_fitting_recovers_the_weights_behind_noisy_preferences():
 
 
 def test_a_ranking_can_be_learned_from_preferences_alone(spark):
-    docs = with_clashing_columns(documents(spark, [prose(n, 300) + "# " * 9 * n for n in range(20)]))
-    pairs = frame(spark, "winner long, loser long", [(n, n + 4) for n in range(0, 40, 2)] + [(1, None)])
+    docs = with_clashing_columns(
+        documents(spark, [prose(n, 300) + "# " * 9 * n for n in range(20)])
+    )
+    pairs = frame(
+        spark, "winner long, loser long", [(n, n + 4) for n in range(0, 40, 2)] + [(1, None)]
+    )
     strengths = dict(docs.select("doc_id", fit_ranker(docs, pairs).strength()).collect())
     assert all(strengths[n] > strengths[n + 6] for n in range(1, 14, 2))
 
@@ -149,5 +160,7 @@ def test_features_do_not_depend_on_the_other_texts_of_a_batch():
 
 
 def test_a_sample_keeps_its_bound_however_the_rows_are_partitioned(spark):
-    one, other = (bounded_sample(spark.range(0, 5_000, 1, parts), 100).collect() for parts in (1, 7))
+    one, other = (
+        bounded_sample(spark.range(0, 5_000, 1, parts), 100).collect() for parts in (1, 7)
+    )
     assert len(one) == 100 and one == other

@@ -23,7 +23,8 @@ TOOLS = {
 
 
 def call(call_id, to=1, name="add"):
-    return f"<tool_call>{json.dumps({'name': name, 'id': call_id, 'arguments': {'to': to}})}</tool_call>"
+    body = json.dumps({"name": name, "id": call_id, "arguments": {"to": to}})
+    return f"<tool_call>{body}</tool_call>"
 
 
 def after(call_id):
@@ -98,7 +99,9 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
 
 def test_ties_and_nulls_have_a_fixed_order(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b" * 10**6), (None, 1, "user", "a")]
-    (row,) = linked_transcripts(frame(spark, TURNS, [*rows, (None, 1, "system", "z")]), {}).collect()
+    (row,) = linked_transcripts(
+        frame(spark, TURNS, [*rows, (None, 1, "system", "z")]), {}
+    ).collect()
     assert [message["content"][:4] for message in json.loads(row.json)["messages"]] == [
         *("z", "a", "bbbb", "last")
     ]
@@ -128,7 +131,9 @@ def test_json_without_one_canonical_spelling_is_refused(text):
 
 
 def test_equal_values_are_spelled_alike():
-    assert canonical(parsed('{ "b": [1.0, -0.0, 0.50], "a": "\\u00e9" }')) == '{"a":"é","b":[1,0,0.5]}'
+    assert canonical(
+        parsed('{ "b": [1.0, -0.0, 0.50], "a": "\\u00e9" }')
+    ) == '{"a":"é","b":[1,0,0.5]}'
 
 
 @pytest.mark.parametrize(

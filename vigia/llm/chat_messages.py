@@ -57,9 +57,9 @@ def split_calls(text: str) -> tuple[str, list[Call]]:
 def result_in(text: str) -> dict[str, Any] | None:
     """A tool's message with its `tool_call_id` and `content`; None if it is not well formed."""
     record = _record_in(text)
-    if not isinstance(record.get("tool_call_id"), str):
+    if not isinstance(call_id := record.get("tool_call_id"), str):
         return None
-    return {"role": "tool", "tool_call_id": record["tool_call_id"], "content": record.get("content")}
+    return {"role": "tool", "tool_call_id": call_id, "content": record.get("content")}
 
 
 def mentions(role: str | None, text: str) -> set[tuple[str, str]]:

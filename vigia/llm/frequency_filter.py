@@ -1,4 +1,4 @@
-"""The log-frequency Bloom filter (Talbot and Osborne, "Smoothed Bloom filter language models", 2007).
+"""The log-frequency Bloom filter of Talbot and Osborne (2007).
 
 A key that was seen c times has level 1 + floor(log2 c), and is entered once for each level up to
 that. Asking for level 1, 2, 3 and so on until the filter says no gives the level back, never too

@@ -84,7 +84,9 @@ def check_schema(schema: Schema | bool) -> None:
 
 def reference_in(value: Any) -> str | None:
     """The id in a value of the form `{"$ref": id}`, which stands for another call's result."""
-    is_reference = isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$ref"), str)
+    is_reference = (
+        isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$ref"), str)
+    )
     return value["$ref"] if is_reference else None
 
 
@@ -94,10 +96,12 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
         yield f"{path} not allowed"
     if isinstance(schema, bool) or reference_in(value) is not None:
         return
-    types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if isinstance(types, str) else types)):
+    named = schema.get("type", list(_TYPES))
+    types = [named] if isinstance(named, str) else named
+    if not any(type(value) in _TYPES[name] for name in types):
         yield f"{path} type"
-    if "enum" in schema and canonical(value) not in map(canonical, parsed(canonical(schema["enum"]))):
+    options = (canonical(parsed(canonical(option))) for option in schema.get("enum", ()))
+    if "enum" in schema and canonical(value) not in options:
         yield f"{path} enum"
     if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
         yield f"{path} anyOf"
@@ -108,7 +112,9 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
+        yield from (
+            f"{path}.{key} required" for key in schema.get("required", ()) if key not in value
+        )
         others = schema.get("additionalProperties", True)
         for key in sorted(value):
             own = schema.get("properties", {}).get(key, others)

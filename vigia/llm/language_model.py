@@ -24,7 +24,6 @@ from vigia.llm.batches import (
     BatchFunction,
     cut,
     numbered,
-    offsets_of,
     raw_bytes,
     slices,
     stateful_text_function,
@@ -114,7 +113,9 @@ class BloomLanguageModel:
 
     def _scored_at_shards(self, docs: DataFrame, split: Splitter, score: Scorer) -> DataFrame:
         batch = stateful_text_function(_batch_numbers, "long")(whole_text())
-        stored = materialize(docs.select(F.struct("*").alias("own"), batch.alias("batch")), "batches")
+        stored = materialize(
+            docs.select(F.struct("*").alias("own"), batch.alias("batch")), "batches"
+        )
         texts = stored.select("*", "own.text").withColumn("text", whole_text())
         # Without a batch, a shard's own words sort before the probes that are sent to it.
         answers = (
@@ -132,7 +133,8 @@ class BloomLanguageModel:
             .cogroup(answers.groupBy("batch"))
             .applyInArrow(lambda rows, replies: _answered(split, score, rows, replies), schema)
         )
-        return scored.select(F.col("own").withField("score", F.col("score")).alias("own")).select("own.*")
+        record = F.col("own").withField("score", F.col("score"))
+        return scored.select(record.alias("own")).select("own.*")
 
 
 def _by_shard(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +156,9 @@ def _tallies(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _built_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes, counts = np.empty(0, np.uint32), np.empty(0)
     for batch in batches:
-        more, more_counts = (raw_bytes(batch[name])[0].view(np.uint32) for name in ("hashes", "counts"))
+        more, more_counts = (
+            raw_bytes(batch[name])[0].view(np.uint32) for name in ("hashes", "counts")
+        )
         hashes, places = numbered(np.concatenate([hashes, more]))
         counts = np.bincount(places, np.concatenate([counts, more_counts]))
     shard, single = batch["shard"][0].as_py(), hashes & 1 == 1
@@ -163,7 +167,9 @@ def _built_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"shard": [shard], "words": [words.tobytes()], **totals})
 
 
-def _local_scores(whole_filter: Broadcast, split: Splitter, score: Scorer, texts: pa.Array) -> pa.Array:
+def _local_scores(
+    whole_filter: Broadcast, split: Splitter, score: Scorer, texts: pa.Array
+) -> pa.Array:
     words, starts, sizes = whole_filter.value
 
     def levels_of(keys: np.ndarray) -> np.ndarray:
@@ -200,7 +206,9 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = data.view(np.uint64)
             sizes = np.full(len(keys), len(words) if held == shard else 0)
             levels = cut(probe_levels(words, np.zeros_like(sizes), sizes, keys), offsets // 8)
-            yield pa.record_batch({"batch": rows["batch"], "shard": rows["shard"], "levels": levels})
+            yield pa.record_batch(
+                {"batch": rows["batch"], "shard": rows["shard"], "levels": levels}
+            )
 
 
 def _answered(split: Splitter, score: Scorer, rows: pa.Table, replies: pa.Table) -> pa.Table:

@@ -70,7 +70,9 @@ class Ngrams:
             history = np.roll(shorter, 1)
             # An n-gram is no more frequent than its two parts, which undoes many false positives.
             shorter = np.minimum(longer, np.minimum(history, shorter))
-            trusted = (shorter + smoothing.prior_count * chances) / (history + smoothing.prior_count)
+            trusted = (
+                (shorter + smoothing.prior_count * chances) / (history + smoothing.prior_count)
+            )
             mixed = smoothing.lower_share * chances + (1 - smoothing.lower_share) * trusted
             chances = np.where(whole, mixed, chances)
         return np.bincount(self.owners, np.log10(chances))

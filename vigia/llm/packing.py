@@ -56,7 +56,9 @@ def packed_pieces(
     # One number per partition of the input.
     totals = dict(sorted(tokens.groupBy("part").sum("doc_tokens").collect()))
     sizes = np.array([totals.get(part, 0) for part in range(max(totals, default=0) + 1)])
-    return tokens.mapInArrow(partial(_pieces, context.broadcast(offsets_of(sizes)), length), _PIECES)
+    return tokens.mapInArrow(
+        partial(_pieces, context.broadcast(offsets_of(sizes)), length), _PIECES
+    )
 
 
 def sequences(pieces: DataFrame, *, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

@@ -90,7 +90,9 @@ def preference_pairs(labels: DataFrame, most_examples: int, rounds: int = 10) ->
     `labels` has one row of `doc_id` and `good` per document. Half the sample is of each kind.
     """
     good, bad = (
-        sorted(row.doc_id for row in bounded_sample(labels.where(kind), most_examples // 2).collect())
+        sorted(
+            row.doc_id for row in bounded_sample(labels.where(kind), most_examples // 2).collect()
+        )
         for kind in (F.col("good"), ~F.col("good"))
     )
     random, size = np.random.default_rng(0), max(len(good), len(bad)) if good and bad else 0
@@ -99,7 +101,9 @@ def preference_pairs(labels: DataFrame, most_examples: int, rounds: int = 10) ->
         hands = [np.resize(random.permutation(ids), size) for _ in range(rounds)]
         return np.concatenate(hands).astype(np.int64)
 
-    return labels.sparkSession.createDataFrame(pa.table({"winner": dealt(good), "loser": dealt(bad)}))
+    return labels.sparkSession.createDataFrame(
+        pa.table({"winner": dealt(good), "loser": dealt(bad)})
+    )
 
 
 def fit_ranker(
@@ -111,7 +115,9 @@ def fit_ranker(
     """
     pairs = bounded_sample(preferences.select("winner", "loser").dropna().distinct(), most_pairs)
     pairs = materialize(pairs, "preferences")
-    ids = F.broadcast(pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct())
+    ids = F.broadcast(
+        pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct()
+    )
     describe = text_function(_feature_lists, "array<double>")
     features = dict(
         docs.select("doc_id", "text")

@@ -77,7 +77,9 @@ def _verdict(rules: Sequence[Rule]) -> Column:
     def judged(counts: Column) -> Column:
         failure = _base_failure(counts)
         reason = F.coalesce(failure, first_match(rules, _features(counts)))
-        values = [*(counts[name] for name in _REPORTED), failure.isNotNull(), reason.isNull(), reason]
+        values = [
+            *(counts[name] for name in _REPORTED), failure.isNotNull(), reason.isNull(), reason
+        ]
         return F.struct(*(value.alias(name) for name, value in zip(_VERDICT, values, strict=True)))
 
     return F.transform(F.array(text_statistics(whole_text())), judged)[0]

@@ -74,7 +74,9 @@ class Resemblance:
         marked = np.zeros(len(sets.hashes), bool)
         for one in np.flatnonzero(tile["left"].to_numpy()):
             waiting[one], labels = False, groups.labels()
-            within_reach = self.is_enough(np.minimum(shared, shared[one]), sets.sizes, sets.sizes[one])
+            within_reach = self.is_enough(
+                np.minimum(shared, shared[one]), sets.sizes, sets.sizes[one]
+            )
             others = np.flatnonzero(
                 waiting & (labels != labels[one]) & (bands & bands[one] != 0) & within_reach
             )

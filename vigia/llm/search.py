@@ -8,7 +8,6 @@ wave, where it prunes boxes from the start and keeps most shards from returning
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.llm.kd_tree import NO_FLOOR, Leaders, Node, best_first
+from vigia.schemas import BIGINT, columns
 from vigia.session import shuffle_partitions
 from vigia.sources.scratch import materialize, materialize_counted
 
-_MATCHES = ("query", "query_id", "vec_id", "score")
+_MATCHES = columns(query=BIGINT, query_id=BIGINT, vec_id=BIGINT, score=BIGINT)
+_TILE = ("shard", "block")
 _WAVE_GROWTH = 8
 _LARGEST_SQUARED_NORM = 2.0**62
 
@@ -59,20 +60,20 @@ def top_inner_products(
         raise ValueError("k and all sizes must be at least 1")
     vectors, shards = _dealt(vectors, "shard", shard_rows)
     queries, blocks = _dealt(queries, "block", block_queries)
-    search = partial(_search_tile, k, leaf_rows)
     ranking = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     best, first = None, 0
     while first < shards:
         last = min(max(first * _WAVE_GROWTH, 1), shards) - 1
-        tiles = (
-            vectors.where(F.col("shard").between(first, last)).withColumn("block", _each(0, blocks - 1)),
+        wave = vectors.where(F.col("shard").between(first, last))
+        sides = (
+            wave.withColumn("block", _each(0, blocks - 1)),
             _with_floors(queries, best, k).withColumn("shard", _each(first, last)),
         )
         # A fixed partition count, because a tile is far more work than its size suggests.
         tasks = min(shuffle_partitions(vectors.sparkSession), 2 * blocks * (last - first + 1))
-        left, right = (t.repartition(tasks, "shard", "block").groupBy("shard", "block") for t in tiles)
+        left, right = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in sides)
         found = left.cogroup(right).applyInArrow(
-            lambda shard, block: search(shard, block), ", ".join(f"{name} long" for name in _MATCHES)
+            lambda shard, block: _search_tile(shard, block, k, leaf_rows), _MATCHES
         )
         merged = found if best is None else found.unionByName(best.drop("rank"))
         ranked = merged.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
@@ -99,7 +100,7 @@ def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFram
     return queries.join(floors, "row", "left")
 
 
-def _search_tile(k: int, leaf_rows: int, shard: pa.Table, block: pa.Table) -> pa.Table:
+def _search_tile(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> pa.Table:
     found = [np.empty((len(_MATCHES), 0), np.int64)]
     if len(shard) and len(block):
         # In this order the lower of two rows has the smaller id.
@@ -116,7 +117,7 @@ def _search_tile(k: int, leaf_rows: int, shard: pa.Table, block: pa.Table) -> pa
             askers = group.rows[np.nonzero(taken)[0]]
             matches = ids[leaders.rows[taken]], leaders.scores[taken]
             found.append(np.stack([numbers[askers], query_ids[askers], *matches]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=_MATCHES)
+    return pa.table(list(np.concatenate(found, axis=1)), names=_MATCHES.names)
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

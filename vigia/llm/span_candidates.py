@@ -102,7 +102,8 @@ _FINDERS = (
     _Finder(
         "bank_account",
         r"[A-Z]{2}[0-9]{2}|[0-9]{10}",
-        r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{10,12}|[0-9]{18})\b",
+        r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+        r"|[0-9]{10,12}|[0-9]{18})\b",
     ),
     _Finder(
         "national_id",

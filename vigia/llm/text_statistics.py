@@ -90,5 +90,7 @@ def _starts_of_repeats(windows: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    added = F.transform(
+        starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+    )
     return F.aggregate(added, F.lit(0), lambda total, words: total + words)

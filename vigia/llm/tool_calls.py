@@ -48,7 +48,9 @@ def linked_transcripts(
         check_schema(schema)
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     messages = materialize(
-        OrderedGroups.of(turns.select("conv_id", "turn", F.col("role").cast("string"), text), "conv_id")
+        OrderedGroups.of(
+            turns.select("conv_id", "turn", F.col("role").cast("string"), text), "conv_id"
+        )
         .distinct()
         .with_position([F.asc_nulls_last("turn"), "role", "text"], "position")
         .rows(),
@@ -77,7 +79,9 @@ def _links_by_message(messages: DataFrame) -> DataFrame:
         .select("conv_id", "position", found, F.when(role == "tool", F.col("text")).alias("text")),
         "mentions",
     )
-    calls = mentioned.where(how == "calls").groupBy(*_CALL).agg(F.min("position").alias("called_at"))
+    calls = (
+        mentioned.where(how == "calls").groupBy(*_CALL).agg(F.min("position").alias("called_at"))
+    )
     results = (
         mentioned.where(how == "answers")
         .groupBy(*_CALL)

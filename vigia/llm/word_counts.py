@@ -88,7 +88,9 @@ class WordCounts:
         record = F.col("own")
         for name, value in results.items():
             record = record.withField(name, value)
-        return rows.join(rare, "row", "left").select(record.alias("own")).select("own.*").drop("text")
+        return (
+            rows.join(rare, "row", "left").select(record.alias("own")).select("own.*").drop("text")
+        )
 
     def _commonest(self, most: int) -> pa.Table:
         """The short words above the lowest power of two that at most `most` of them reach."""
