@@ -45,6 +45,8 @@ _DAY_MONTH_YEAR = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
 # The text between an RFC 4180 field's quotes, and a whole field.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CSV_FIELD = rf'"{QUOTED_TEXT}"|[^,"]*+'
+# A field as most readers take it: a quote is ordinary text unless the field starts with one.
+LENIENT_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
 
 
 def is_missing(text: Column) -> Column:
@@ -134,14 +136,15 @@ def parse_strictly(text: Column, kind: T.DataType) -> Column:
     return parsers[kind](text)
 
 
-def split_record(record: Column) -> Column:
-    """The texts of the record's fields; null if its quoting breaks RFC 4180."""
+def split_record(record: Column, field: str = CSV_FIELD) -> Column:
+    """The texts of the record's fields; null unless each has the form `field`."""
     terminated = F.concat(record, F.lit(","))
-    is_valid = terminated.rlike(rf"\A(?:(?:{CSV_FIELD}),)*+\z")
-    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({CSV_FIELD}),"), 1), _unquote)
+    is_valid = terminated.rlike(rf"\A(?:(?:{field}),)*+\z")
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({field}),"), 1), _unquote)
     return F.when(~record.contains('"'), F.split(record, ",")).when(is_valid, fields)
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    inside, rest = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_TEXT})"(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -1,7 +1,7 @@
 """The UTF-8 CSV datasets that the stages hand to each other.
 
 A dataset is `<folder>/<name>.csv`: a folder of part files when written here, though a single
-file of that name reads just as well.
+file of that name, or another writer's folder, reads just as well.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigia.functions.parsing import parse_as
+from vigia.functions.parsing import LENIENT_FIELD, parse_as
 from vigia.operators.inference import with_inferred_types
 from vigia.schemas import quoted
 from vigia.sources import files
-from vigia.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS, with_fields
-from vigia.sources.large_csv import largest_for_one_task, split_records
+from vigia.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS, fields_of
+from vigia.sources.csv_lines import split_records
 from vigia.sources.scratch import RowCounter
 
+_SEAL = "_seal.json"
+
 
 class MissingInputError(FileNotFoundError):
     """An input is absent, or the job that wrote it did not finish."""
@@ -44,18 +46,32 @@ def write_dataset(rows: DataFrame, path: str, *, time_of_day: bool = True) -> in
     # Unquoted, a lone null field would be an empty line, which readers skip.
     writer = counter.rows.write.options(**WRITE_OPTIONS, quoteAll=len(rows.columns) == 1)
     writer.csv(path, mode="overwrite")
+    files.write_record(rows.sparkSession, f"{path}/{_SEAL}", _seal(rows.sparkSession, path))
     return counter.count
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """A dataset as one text column per header name."""
+    """A dataset as one text column per header name, the same at any size and in any splits.
+
+    A quote inside an unquoted field is ordinary text, quoted line breaks are kept as they are, and
+    the fields that a short record lacks are null. A record with too many fields or an unclosed
+    quote fails the job that reads it, with its file and text in the error.
+    """
     if not files.is_complete(spark, path):
         raise MissingInputError(f"{path} is missing or was not written to its end")
-    text = spark.read.options(**READ_OPTIONS).csv(path)
-    if files.file_size(spark, path) <= largest_for_one_task(spark):
-        return text
-    records = split_records(spark, [path]).drop("file")
-    return with_fields(records, "text", text.columns).drop("malformed")
+    whole_files = spark.read.options(**READ_OPTIONS).csv(path)
+    if _is_sealed(spark, path):
+        return whole_files
+    names, fields = whole_files.columns, F.col("fields")
+    complaint = F.format_string("unreadable record in %s: %.300s", "file", "text")
+    return (
+        split_records(spark, [path])
+        .withColumn("fields", fields_of(F.col("text"), LENIENT_FIELD))
+        .where(F.when(F.array_size(fields) <= len(names), True).otherwise(F.raise_error(complaint)))
+        .select(
+            *(F.nullif(F.get(fields, n), F.lit("")).alias(name) for n, name in enumerate(names))
+        )
+    )
 
 
 def typed(text: DataFrame, schema: T.StructType) -> DataFrame:
@@ -67,3 +83,16 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType | None = N
     """A dataset with declared types or, without `schema`, types inferred from all its records."""
     text = read_text(spark, path)
     return with_inferred_types(text) if schema is None else typed(text, schema)
+
+
+def _seal(spark: SparkSession, path: str) -> dict[str, dict[str, int]]:
+    return {"sizes": files.sizes_in(spark, path)}
+
+
+def _is_sealed(spark: SparkSession, path: str) -> bool:
+    """Whether the files are as `write_dataset` left them.
+
+    Those are well formed and each small enough for a task, so Spark's faster reader is right.
+    """
+    seal = f"{path}/{_SEAL}"
+    return files.exists(spark, seal) and files.read_record(spark, seal) == _seal(spark, path)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.parsing import split_record
+from vigia.functions.parsing import CSV_FIELD, split_record
 
 # Spark's defaults would escape with backslashes, trim spaces and end a record at any line break.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
@@ -22,6 +22,11 @@ WRITE_OPTIONS = {
 }
 
 
+def fields_of(record: Column, field: str = CSV_FIELD) -> Column:
+    """`split_record` as a generator, so that Spark splits a record once and not once per filter."""
+    return F.explode(F.array(split_record(record, field)))
+
+
 def with_fields(records: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
     """Replace the record in column `text` by its fields, called `names`, and by `malformed`.
 
@@ -29,8 +34,7 @@ def with_fields(records: DataFrame, text: str, names: Sequence[str]) -> DataFram
     """
     fields = F.col("_fields")
     well_formed = F.array_size(fields).eqNullSafe(len(names))
-    # Exploding a one-element array makes Spark split each record once, not once per filter.
-    return records.withColumn("_fields", F.explode(F.array(split_record(F.col(text))))).select(
+    return records.withColumn("_fields", fields_of(F.col(text))).select(
         *(name for name in records.columns if name != text),
         *(F.get(fields, index).alias(name) for index, name in enumerate(names)),
         F.when(~well_formed, F.col(text)).alias("malformed"),

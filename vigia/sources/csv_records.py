@@ -7,17 +7,16 @@ exactly the expected fields and is null otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.parsing import null_if_missing, parse_strictly
-from vigia.schemas import STRING, TRANSACTION_RECORD, columns
+from vigia.schemas import TRANSACTION_RECORD
 from vigia.sources import files
-from vigia.sources.csv_dialect import READ_OPTIONS, is_well_formed, with_fields
-from vigia.sources.large_csv import largest_for_one_task, split_records
-from vigia.sources.tables import union_all
+from vigia.sources.csv_dialect import is_well_formed, with_fields
+from vigia.sources.csv_lines import split_records
 
 FIELDS = TRANSACTION_RECORD.names
 HEADER_LINE = 1
@@ -29,31 +28,22 @@ def records_of(lines: DataFrame) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the `path` and `length` of each file that lands in a folder."""
+    """A stream of the `path` of each file that lands in a folder."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .load(landing_dir, maxFilesPerTrigger=files_per_batch)
-        .select("path", "length")
+        .select("path")
     )
 
 
-def records_in_files(spark: SparkSession, lengths: Mapping[str, int]) -> DataFrame:
-    """The non-empty records of one or more files, given as a map from path to length."""
-    limit = largest_for_one_task(spark)
-    large = [files.literal(path) for path, length in lengths.items() if length > limit]
-    small = [files.literal(path) for path, length in lengths.items() if length <= limit]
-    parts = []
-    if large:
-        parts.append(with_fields(split_records(spark, large), "text", FIELDS))
-    if small:
-        reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed")
-        records = reader.csv(small, columns(**dict.fromkeys([*FIELDS, "malformed"], STRING)))
-        parts.append(records.withColumn("file", F.col("_metadata.file_path")))
+def records_in_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The non-empty records of one or more files, without the headers."""
+    records = with_fields(split_records(spark, list(map(files.literal, paths))), "text", FIELDS)
     # Spark gives the path percent-encoded, but with its plus signs as they are.
     encoded_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
     name = F.url_decode(encoded_name).alias("archivo")
-    return union_all(parts).select(name, *FIELDS, "malformed")
+    return records.select(name, *FIELDS, "malformed")
 
 
 def parsed_fields() -> dict[str, Column]:

@@ -31,13 +31,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return system.isFile(location) or exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes in the plain file at `path`; 0 for a folder."""
-    system, location = locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def literal(path: str) -> str:
     """`path` with its wildcard characters escaped, so that Spark reads exactly that file."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -45,11 +38,12 @@ def literal(path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without hidden ones; empty if the folder is missing."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(_listing(spark, folder))
+
+
+def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in each of the files that `names_in` lists."""
+    return {name: status.getLen() for name, status in _listing(spark, folder).items()}
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
@@ -75,3 +69,10 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def _listing(spark: SparkSession, folder: str) -> dict[str, Any]:
+    system, location = locate(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    named = ((status.getPath().getName(), status) for status in statuses)
+    return {name: status for name, status in named if not name.startswith((".", "_"))}

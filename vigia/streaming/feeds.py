@@ -121,10 +121,10 @@ class StagedFileLoader(StreamJob):
         return [self._run("files", csv_records.landed_files(self.spark, landing_dir), self._store)]
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        lengths = dict(batch.collect())
-        if not lengths:
+        paths = [file.path for file in batch.collect()]
+        if not paths:
             return
-        records = materialize(csv_records.records_in_files(self.spark, lengths), "landed-records")
+        records = materialize(csv_records.records_in_files(self.spark, paths), "landed-records")
         good = self.accepted.append(csv_records.accepted(records), batch_id)
         bad = self.quarantine.append(csv_records.quarantined(records), batch_id)
         entries = (
