@@ -15,13 +15,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.small_bank import RATE_DOWNLOAD
-from tests.support import assert_same_rows, at, frame, records_in
+from tests.support import assert_same_rows, at, frame, physical_plan, records_in
 from vigia.schemas import BIGINT, STRING, columns
 from vigia.session import side_by_side, size_setting
 from vigia.sources import files
-from vigia.sources.csv_datasets import MissingInputError, read_dataset, write_dataset
+from vigia.sources.csv_datasets import MissingInputError, read_dataset, read_text, write_dataset
+from vigia.sources.csv_lines import MOST_RECORD_LINES, split_records
 from vigia.sources.database import Database, RowCountError, UnreachableDatabaseError
-from vigia.sources.large_csv import split_records
 from vigia.sources.preamble import read_lines, records_after_preamble
 from vigia.sources.rate_feed import SOURCE_LABEL, stage_rates
 from vigia.sources.scratch import materialize, scratch_root, scratch_scope
@@ -95,6 +95,54 @@ def test_an_unclosed_quote_in_a_large_file_spoils_only_its_line(spark, tmp_path)
     assert_same_rows(found, [(record,) for record in records])
 
 
+def test_a_stray_quote_does_not_gather_the_lines_up_to_a_distant_one(cluster_like, tmp_path):
+    records = ['1,"cut', *["2,plain"] * MOST_RECORD_LINES, '3,TV 32"']
+    (tmp_path / "t.csv").write_text("\n".join(["n,text", *records]))
+    found = split_records(cluster_like, [f"{tmp_path}/t.csv"]).select("text")
+    assert_same_rows(found, [(record,) for record in records])
+
+
+@pytest.mark.parametrize(("split", "parts"), [("128m", 0), ("2k", 0), ("2k", 2)])
+def test_sloppy_records_read_alike_at_any_size_as_a_file_or_a_folder(spark, tmp_path, split, parts):
+    # Deliberately sloppy records, made up for the test.
+    records = {
+        '1,TV 32" Sol,x': ("1", 'TV 32" Sol', "x"),
+        '2,"El" Sol,""': ("2", "El Sol", None),
+        "3,short": ("3", "short", None),
+        '4,"two\r\nlines","and\n\n5,more,""lines""\n"': (
+            "4", "two\r\nlines", 'and\n\n5,more,"lines"\n'
+        ),
+        '6,7" wide,"\n,"': ("6", '7" wide', "\n,"),
+    }
+    session, path = spark.newSession(), tmp_path / "t.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", split)
+    if parts:
+        path.mkdir()
+        (path / files.SUCCESS_MARKER).touch()
+    for file in [path / f"part-{n}.csv" for n in range(parts)] or [path]:
+        file.write_bytes("\r\n".join(["a,b,c", *[*records] * (100 // max(parts, 1))]).encode())
+    assert_same_rows(read_text(session, str(path)), [*records.values()] * 100)
+
+
+@pytest.mark.parametrize("record", ["2,one,too many", '2,"never closed'])
+def test_an_unreadable_record_is_reported_at_any_size(spark, cluster_like, tmp_path, record):
+    (tmp_path / "t.csv").write_text("\n".join(["n,text", *["1,plain"] * 40_000, record, "3,last"]))
+    for session in (spark, cluster_like):
+        with pytest.raises(PySparkException, match=f"unreadable record in .*t.csv: {record}"):
+            read_text(session, f"{tmp_path}/t.csv").where("n = '3'").count()
+
+
+def test_a_written_dataset_reads_the_same_without_its_seal(spark, tmp_path):
+    pairs = [(a + b, b) for a in [*AWKWARD, ""] for b in AWKWARD] + [(None, None)]
+    write_dataset(frame(spark, "a string, b string", pairs).repartition(3), f"{tmp_path}/t.csv")
+    sealed = read_text(spark, f"{tmp_path}/t.csv")
+    (tmp_path / "t.csv" / "added.csv").write_text("a,b\n")
+    unsealed = read_text(spark, f"{tmp_path}/t.csv")
+    assert "FileScan csv" in physical_plan(sealed) and "FileScan csv" not in physical_plan(unsealed)
+    assert_same_rows(sealed, pairs)
+    assert_same_rows(unsealed, pairs)
+
+
 def test_the_rate_download_is_cleaned_sorted_and_labelled(spark, tmp_path):
     (tmp_path / "download.csv").write_bytes(RATE_DOWNLOAD)
     assert stage_rates(spark, f"{tmp_path}/download.csv", f"{tmp_path}/rates.csv") == 2
@@ -128,6 +176,22 @@ def test_a_database_table_keeps_every_row_and_value(spark, database):
     assert_same_rows(read, rows)
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        ["if(id = 0, 1000000000000, id) AS id"],
+        ["7 AS constant", "if(id % 3 = 0, 1, id) AS hot", "date_add('2020-01-01', int(id)) AS day"],
+        ["if(id % 50 = 0, NULL, concat(md5(string(id)), chr(39), repeat('x', 99))) AS text"],
+    ],
+)
+def test_a_table_is_spread_evenly_over_the_connections(spark, database, values):
+    rows = spark.range(3_000).selectExpr(*values)
+    database.replace("t", rows)
+    read = replace(database, connections=8).read("t")
+    assert_same_rows(read, rows)
+    assert max(row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()) < 900
+
+
 def test_a_failed_write_leaves_the_old_table_and_nothing_else(spark, database):
     database.replace("t", spark.range(3))
     failing = spark.range(10).select(F.when(F.col("id") == 9, F.raise_error("lost")).otherwise(1))
@@ -144,6 +208,7 @@ def test_a_write_with_doubled_rows_is_redone_and_never_published(spark, database
     assert database.replace("t", spark.range(2)) == 2
     with pytest.raises(RowCountError):
         database.replace("t", spark.range(5))
+    monkeypatch.undo()
     assert_same_rows(database.read("t"), [(0,), (1,)])
 
 
