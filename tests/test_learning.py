@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -32,8 +33,8 @@ def area_under_roc(rows, score):
 
 @pytest.fixture(scope="module")
 def hostile_model(spark, hostile_dir, tmp_path_factory):
-    history = read_transactions(spark, hostile_dir).where("year(fecha) < 2024")
-    return FraudModel.train(history, str(tmp_path_factory.mktemp("model")))
+    history, path = read_transactions(spark, hostile_dir), str(tmp_path_factory.mktemp("model"))
+    return FraudModel.train(history, path, queries.TRAINED_UNTIL)
 
 
 def test_fraud_scores_rank_and_estimate_later_fraud(spark, tmp_path):
@@ -54,6 +55,22 @@ def test_fraud_scores_rank_and_estimate_later_fraud(spark, tmp_path):
     explained = reasons.where("position = 1").select("id_transaccion", "fecha", "monto", "score")
     assert not high.isEmpty()
     assert_same_rows(explained, high.drop(FLAG))
+    with pytest.raises(ValueError, match="trained until 2024-01-01"):
+        queries.alert_reason_codes(spark, data_dir, str(tmp_path), at("2023-01-01"))
+
+
+def test_a_rare_value_among_very_many_raises_the_score_and_is_a_reason(spark, tmp_path):
+    def rows(category, flags):
+        return [{"fecha": at("2023-05-05"), "categoria": category, FLAG: flag} for flag in flags]
+
+    history = [row for n in range(1_100) for row in rows(f"c{n}", [n % 3 == 0, *[False] * 29])]
+    history = table(spark, "transacciones", history + rows("rare", [True] * 25))
+    model = FraudModel.train(history, str(tmp_path), queries.TRAINED_UNTIL)
+    later = table(spark, "transacciones", rows("rare", [None]) + rows("c1", [None]))
+    scores = dict(model.score(later).select("categoria", "score").collect())
+    assert scores["rare"] > 0.6 and scores["c1"] < model.fraud_rate
+    assert model.effects.where("trait = 'category'").count() == 1_101
+    assert_same_rows(model.reasons(later, most=1).select("trait", "value"), [("category", "rare")])
 
 
 def test_scores_ignore_the_flag_and_exist_for_any_row(spark, hostile_dir, hostile_model):
@@ -66,12 +83,10 @@ def test_scores_ignore_the_flag_and_exist_for_any_row(spark, hostile_dir, hostil
 
 
 def test_reasons_are_the_strongest_terms_of_the_score(spark, hostile_model):
-    effects = {
-        "channel": {"Web": 2.0, "TPV": -1.0},
-        "hours": {"3 to 6": 1.0},
-        "kind": {"Compra": -0.5},
-    }
-    model = FraudModel(hostile_model.habits, fraud_rate=0.02, intercept=-4.0, effects=effects)
+    effects = [("channel", "Web", 2.0), ("channel", "TPV", -1.0)]
+    effects += [("hours", "3 to 6", 1.0), ("kind", "Compra", -0.5)]
+    effects = frame(spark, "trait string, value string, effect double", effects)
+    model = replace(hostile_model, fraud_rate=0.02, intercept=-4.0, effects=effects)
     night = {"fecha": at("2024-05-05 04:00"), "tipo": "Compra"}
     rows = table(spark, "transacciones", [{**night, "canal": "Web"}, {**night, "canal": "TPV"}])
     score = 1 / (1 + math.exp(1.5))

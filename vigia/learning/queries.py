@@ -31,7 +31,7 @@ def fraud_score_model(
     """The probability of fraud of each later transaction, so that the likeliest are seen first.
 
     The model, the scores and their area under the ROC curve are kept under `store`. A model that
-    is already there is used as it is.
+    is already there is used as it is, and refused if it was trained until another moment.
     """
     store = store or scratch_path(spark, "fraud-model")
     model, later = _model_and_later_rows(spark, data_dir, store, trained_until)
@@ -105,12 +105,14 @@ def fraud_pattern_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_and_later_rows(
     spark: SparkSession, data_dir: str, store: str, trained_until: datetime
 ) -> tuple[FraudModel, DataFrame]:
-    transactions, is_earlier = read_transactions(spark, data_dir), _before(trained_until)
+    transactions = read_transactions(spark, data_dir)
     if FraudModel.is_saved(spark, store):
         model = FraudModel.load(spark, store)
     else:
-        model = FraudModel.train(transactions.where(is_earlier), store)
-    return model, transactions.where(~is_earlier)
+        model = FraudModel.train(transactions, store, trained_until)
+    if model.trained_until != trained_until:
+        raise ValueError(f"the model in {store} was trained until {model.trained_until}")
+    return model, transactions.where(~_before(trained_until))
 
 
 def _before(moment: datetime) -> Column:

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import math
 from dataclasses import dataclass
-from typing import Any
+from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.fraud import FLAG, count_total, flagged
+from vigia.functions.dates import timestamp_literal
+from vigia.functions.fraud import FLAG, flagged
+from vigia.learning.scorecard import fit_scorecard
 from vigia.learning.traits import customer_habits, traits, with_habits
+from vigia.operators.joins import lookup, measured
 from vigia.sources import files
-from vigia.sources.scratch import materialize_with
 from vigia.sources.stored import overwrite_table
 
 log = logging.getLogger(__name__)
 
-# The model's size. Trait values rarer than this many others score like values never seen.
-_MOST_VALUES = 1000
 _SCORECARD = "scorecard.json"
 
 
@@ -31,25 +27,32 @@ _SCORECARD = "scorecard.json"
 class FraudModel:
     """A logistic regression on a transaction's traits, kept as a scorecard.
 
-    The log-odds of fraud are `intercept` plus one entry of `effects` per trait. Effects are
-    relative to their trait's average, so a value never seen adds nothing. `habits` describes each
-    customer as of the training period.
+    The log-odds of fraud are `intercept` plus one row of `effects` (`trait`, `value`, `effect`) per
+    trait. Every value seen in training has one, relative to its trait's average, so a value never
+    seen adds nothing. `habits` describes each customer as of `trained_until`.
     """
 
     habits: DataFrame
+    effects: DataFrame
     fraud_rate: float
     intercept: float
-    effects: dict[str, dict[str, float]]
+    trained_until: datetime
 
     @classmethod
-    def train(cls, history: DataFrame, path: str) -> FraudModel:
-        """Learn from the rows of `history` that have a flag, save to a new `path` and load it."""
-        spark, labelled = history.sparkSession, history.where(flagged().isNotNull())
+    def train(cls, transactions: DataFrame, path: str, trained_until: datetime) -> FraudModel:
+        """Learn from the earlier rows that have a flag, save to a new `path` and load from it."""
+        spark = transactions.sparkSession
         if cls.is_saved(spark, path):
             raise FileExistsError(f"{path} already holds a model")
+        is_earlier = F.col("fecha") < timestamp_literal(trained_until)
+        labelled = transactions.where(is_earlier & flagged().isNotNull())
         habits = overwrite_table(customer_habits(labelled), f"{path}/habits")
-        scorecard = _fit_scorecard(with_habits(labelled, habits))
-        files.write_record(spark, f"{path}/{_SCORECARD}", scorecard)
+        fraud_rate, intercept, effects = fit_scorecard(with_habits(labelled, habits))
+        overwrite_table(effects, f"{path}/effects")
+        record = {
+            "fraud_rate": fraud_rate, "intercept": intercept, "until": trained_until.isoformat()
+        }
+        files.write_record(spark, f"{path}/{_SCORECARD}", record)
         return cls.load(spark, path)
 
     @staticmethod
@@ -60,8 +63,9 @@ class FraudModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
         """A model that `train` saved."""
-        scorecard = files.read_record(spark, f"{path}/{_SCORECARD}")
-        return cls(spark.read.parquet(f"{path}/habits"), **scorecard)
+        record = files.read_record(spark, f"{path}/{_SCORECARD}")
+        tables = (spark.read.parquet(f"{path}/{name}") for name in ("habits", "effects"))
+        return cls(*tables, trained_until=datetime.fromisoformat(record.pop("until")), **record)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Each row with `score`, the probability that it is flagged."""
@@ -73,7 +77,7 @@ class FraudModel:
         `odds_factor` is what the value multiplies the odds of fraud by. The model is additive, so
         these factors are exact rather than an approximation of it.
         """
-        strongest = F.slice(F.sort_array(F.array(*self.effects), asc=False), 1, most)
+        strongest = F.slice(F.sort_array(F.array(*traits()), asc=False), 1, most)
         reasons = F.posexplode(F.when(F.col("score") >= least_lift * self.fraud_rate, strongest))
         return (
             self._weighed(transactions)
@@ -91,18 +95,17 @@ class FraudModel:
 
     def _weighed(self, transactions: DataFrame) -> DataFrame:
         """Each row with `score` and, per trait, a struct of its effect, name and value."""
-        log_odds = sum((F.col(f"{trait}.effect") for trait in self.effects), F.lit(self.intercept))
-        return (
-            with_habits(transactions, self.habits)
-            .withColumns(traits())
-            .withColumns({trait: self._evidence(trait) for trait in self.effects})
-            .withColumn("score", 1 / (1 + F.exp(-log_odds)))
-        )
-
-    def _evidence(self, trait: str) -> Column:
-        effects = F.from_json(F.lit(json.dumps(self.effects[trait])), "map<string,double>")
-        effect = F.coalesce(effects[F.col(trait)], F.lit(0.0)).alias("effect")
-        return F.struct(effect, F.lit(trait).alias("trait"), F.col(trait).alias("value"))
+        rows = described = with_habits(transactions, self.habits).withColumns(traits())
+        for trait in traits():
+            own = self.effects.where(F.col("trait") == trait).select("value", "effect")
+            rows = lookup(
+                rows, measured(own.toDF(trait, "effect"), "effects"), trait, keys_like=described
+            )
+            evidence = F.zeroifnull("effect").alias("effect"), F.lit(trait).alias("trait")
+            rows = rows.withColumn(trait, F.struct(*evidence, F.col(trait).alias("value")))
+            rows = rows.drop("effect")
+        log_odds = sum((F.col(f"{trait}.effect") for trait in traits()), F.lit(self.intercept))
+        return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def area_under_roc(scored: DataFrame, score: str = "score") -> float:
@@ -111,50 +114,3 @@ def area_under_roc(scored: DataFrame, score: str = "score") -> float:
     area = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=FLAG).evaluate(judged)
     log.info("area under the ROC curve of %s: %.3f", score, area)
     return area
-
-
-def _fit_scorecard(described: DataFrame) -> dict[str, Any]:
-    """Fit on one weighted row per combination of traits, which is the same as on all rows."""
-    values = traits()
-    terms = F.array(*(F.concat(F.lit(f"{trait}="), value) for trait, value in values.items()))
-    cases, totals = materialize_with(
-        described.groupBy(terms.alias("terms")).agg(
-            F.count("*").alias("rows"), F.count_if(flagged()).alias("frauds")
-        ),
-        "training-cases",
-        rows=count_total("rows"),
-        frauds=count_total("frauds"),
-    )
-    rows, frauds = totals["rows"], totals["frauds"]
-    # Half a row of each label keeps the odds finite when the history has only one, or none.
-    fraud_rate = (frauds + 0.5) / (rows + 1)
-    intercept = math.log(fraud_rate / (1 - fraud_rate))
-    effects: dict[str, dict[str, float]] = {trait: {} for trait in values}
-    if 0 < frauds < rows:
-        counts = _commonest_terms(cases)
-        # This penalty amounts to a standard normal prior on each weight.
-        ridge = 1 / (rows * fraud_rate * (1 - fraud_rate))
-        intercept, weights = _logistic_weights(cases, list(counts), ridge)
-        for trait in effects:
-            own = [term for term in counts if term.startswith(f"{trait}=")]
-            average = sum(weights[term] * counts[term] for term in own) / rows
-            effects[trait] = {term.partition("=")[2]: weights[term] - average for term in own}
-            intercept += average
-    return {"fraud_rate": fraud_rate, "intercept": intercept, "effects": effects}
-
-
-def _commonest_terms(cases: DataFrame) -> dict[str, int]:
-    counts = cases.select(F.explode("terms").alias("term"), "rows").groupBy("term")
-    return dict(counts.agg(count_total("rows")).orderBy(F.desc("rows"), "term").take(_MOST_VALUES))
-
-
-def _logistic_weights(
-    cases: DataFrame, terms: list[str], ridge: float
-) -> tuple[float, dict[str, float]]:
-    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="rows", regParam=ridge, tol=0.01
-    )
-    encoded = encoder.transform(cases).withColumn("label", F.col("frauds") / F.col("rows"))
-    fit = regression.fit(encoded)
-    return fit.intercept, dict(zip(terms, map(float, fit.coefficients), strict=True))

@@ -16,6 +16,9 @@ from vigia.functions.bands import band, label_at
 from vigia.functions.geo import great_circle_km, has_valid_position
 from vigia.operators.joins import lookup
 
+# The traits that copy text from the source, and so can have any number of values.
+OPEN_TRAITS = {"channel": "canal", "category": "categoria", "kind": "tipo"}
+
 _HOURS_PER_SHIFT = 3
 _AMOUNT_POWERS = range(-1, 24)
 _RATIO_POWERS = range(-8, 13)
@@ -61,9 +64,7 @@ def traits() -> dict[str, Column]:
         "amount_for_customer": _power_of_two(beyond_typical, _RATIO_POWERS, "{:g} times usual"),
         "hours": label_at(shifts, F.hour("fecha") / _HOURS_PER_SHIFT),
         "distance_from_home": band(F.col("km_from_home"), _DISTANCE_EDGES, _DISTANCE_LABELS),
-        "channel": F.col("canal"),
-        "category": F.col("categoria"),
-        "kind": F.col("tipo"),
+        **{trait: F.col(column) for trait, column in OPEN_TRAITS.items()},
     }
     return {name: F.coalesce(value, F.lit("unknown")) for name, value in values.items()}
 
