@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import string
 from fractions import Fraction
 
 import numpy as np
@@ -11,9 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, edit_distance, frame, physical_plan
+from vigia.operators import similarity
 from vigia.operators.folds import earlier_instants, highest, prefix_scan, through_instant, total
 from vigia.operators.graphs import communities, connected_components
-from vigia.operators.joins import dimension_join, lookup, narrowed_to, repeated_join
+from vigia.operators.joins import (
+    dimension_join,
+    lookup,
+    many_to_many_join,
+    narrowed_to,
+    repeated_join,
+)
 from vigia.operators.ordered import OrderedGroups, Trailing, as_of_join
 from vigia.operators.percentiles import exact_percentiles
 from vigia.operators.similarity import similar_sets, similar_texts
@@ -68,6 +76,13 @@ def test_a_key_that_a_dimension_repeats_is_spread_too(no_broadcast):
     assert largest_task_share(joined) < 0.4
 
 
+def test_the_pairs_of_a_hot_key_are_spread_even_if_its_rows_lie_in_one_partition(no_broadcast):
+    rows = no_broadcast.range(6_000, numPartitions=1).withColumn("key", F.lit(7))
+    others = frame(no_broadcast, "key int, other int", [(7, n) for n in range(20)])
+    joined = many_to_many_join(rows, others, ["key"])
+    assert joined.count() == 120_000 and largest_task_share(joined) < 0.4
+
+
 def test_a_repeated_join_shuffles_only_the_changing_side(no_broadcast):
     with repeated_join(skewed(no_broadcast, 7), "key") as join:
         joined = join(no_broadcast.range(7, 9).toDF("key"))
@@ -207,7 +222,26 @@ def test_similar_sets_match_brute_force(spark, threshold):
     assert_same_rows(similar_sets(table, threshold, smallest=4), expected)
 
 
-def test_similar_texts_match_brute_force(spark):
+def test_sets_that_share_only_busy_members_do_not_meet(spark):
+    shops = spark.range(3_000 * 10).selectExpr("id DIV 10", "if(id % 10 < 4, -1 - id % 10, id)")
+    ranked = similarity._rarest_first(shops.toDF("name", "member"), 5)
+    assert similarity._meetings(ranked, Fraction(2, 5), 5).count() == 3_000 * 5
+
+
+def test_texts_with_common_endings_meet_about_linearly_often(spark):
+    def meetings(count):
+        chance = random.Random(count)
+        names = ("".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(count))
+        texts = frame(
+            spark, "block int, text string", [(1, f"{x} garcia hernandez") for x in names]
+        )
+        return similarity._text_meetings(texts, crowd=100).count()
+
+    assert meetings(4_000) < 5 * meetings(1_000) < 5 * 1_000 * 100
+
+
+@pytest.mark.parametrize("crowd", [100, 2])
+def test_similar_texts_match_brute_force(spark, crowd):
     chance = random.Random(4)
 
     def edited(text):
@@ -222,6 +256,6 @@ def test_similar_texts_match_brute_force(spark):
     pairs = itertools.combinations_with_replacement(texts, 2)
     near = [(a, b, edit_distance(a, b)) for a, b in pairs if abs(len(a) - len(b)) <= 2]
     rows = frame(spark, "block int, text string", [(1, text) for text in texts] + [(2, texts[0])])
-    found = similar_texts(rows).select("block", F.least("a", "b"), F.greatest("a", "b"), "edits")
+    found = similar_texts(rows, crowd).selectExpr("block", "least(a, b)", "greatest(a, b)", "edits")
     expected = [(1, a, b, edits) for a, b, edits in near if edits <= 2]
     assert_same_rows(found, [*expected, (2, texts[0], texts[0], 0)])

@@ -86,12 +86,24 @@ def dimension_join(
         for how in ("left_semi", "left_anti")
     )
     return lookup(others, few, key, match_nulls=True, keys_like=keys_like).unionByName(
-        salted_join(many, multiplied, crowded, "inner", match_nulls=True)
+        salted_join(many, multiplied, crowded, "inner", match_nulls=True, also_by=many.columns)
     )
 
 
+def many_to_many_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which all tasks make a hot key's pairs, wherever its rows lie."""
+    hot = HotKeys.find(rows, keys)
+    return salted_join(rows, others, hot, "inner", match_nulls=False, also_by=rows.columns)
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, *, match_nulls: bool
+    rows: DataFrame,
+    table: DataFrame,
+    hot: HotKeys,
+    how: str,
+    *,
+    match_nulls: bool,
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join on `hot.keys` in which the hot values of `rows` are spread over all tasks."""
     if not hot:
@@ -101,7 +113,7 @@ def salted_join(
     right_terms = _join_terms(list(aliases.values()), match_nulls)
     # The partition count is fixed because copies compress to almost nothing, so that adaptive
     # execution would take the salted partitions for tiny ones and merge them again.
-    left = hot.spread(rows).repartition(hot.partitions, *left_terms)
+    left = hot.spread(rows, also_by).repartition(hot.partitions, *left_terms)
     right = hot.replicate(table).withColumnsRenamed(aliases)
     matches = [one == other for one, other in zip(left_terms, right_terms, strict=True)]
     joined = left.join(right.repartition(hot.partitions, *right_terms), matches, how)

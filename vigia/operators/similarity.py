@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.operators.joins import lookup
+from vigia.operators.joins import lookup, many_to_many_join
 from vigia.operators.ordered import OrderedGroups
 from vigia.session import shuffle_partitions
-from vigia.sources.scratch import materialize
+from vigia.sources.scratch import materialize, materialize_counted
+from vigia.sources.tables import union_all
 
 MAX_EDITS = 2
 
@@ -70,56 +72,61 @@ def _rarest_first(members: DataFrame, smallest: int) -> DataFrame:
     )
 
 
-def _candidate_pairs(ranked: DataFrame, threshold: Fraction, smallest: int) -> DataFrame:
-    """The pairs, smaller set first, that share enough leading members to possibly be similar."""
-    fewest_shared = math.ceil(2 * smallest * threshold / (1 + threshold))
-    remaining = F.col("remaining")
-    leading = ranked.where(
-        _at_least(remaining, threshold, F.col("size")) & (remaining >= fewest_shared)
-    )
+def _meetings(ranked: DataFrame, threshold: Fraction, smallest: int) -> DataFrame:
+    """One row for each leading member that a set shares with one that could be its larger partner.
+
+    A set must share more of itself with a larger set than with a smaller one, so fewer of its
+    members lead on that side.
+    """
+    remaining, size = F.col("remaining"), F.col("size")
+    share_of_smaller = 2 * threshold / (1 + threshold)
+    fewest_shared = math.ceil(share_of_smaller * smallest)
     small, large = (
-        leading.toDF(side, "member", f"{side}_size", f"{side}_remaining")
-        for side in ("small", "large")
+        ranked.where(_at_least(remaining, share, size) & (remaining >= fewest_shared))
+        .withColumn("trailing", F.greatest(_rounded_up(size, share), F.lit(fewest_shared)) - 1)
+        .toDF(side, "member", f"{side}_size", f"{side}_remaining", f"{side}_trailing")
+        for side, share in (("small", share_of_smaller), ("large", threshold))
     )
+    return many_to_many_join(large, small, ["member"])
+
+
+def _rounded_up(whole: Column, share: Fraction) -> Column:
+    return F.ceil(whole * share.numerator / share.denominator)
+
+
+def _candidate_pairs(ranked: DataFrame, threshold: Fraction, smallest: int) -> DataFrame:
+    """The pairs, smaller set first, that share enough leading members to possibly be similar."""
     small_size, large_size = F.col("small_size"), F.col("large_size")
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     # What two sets share beyond the members met here comes after the last of those, and lies in
-    # one set's trailing part. The larger set has the longer one.
-    share_of_larger = F.floor(large_size * threshold.numerator / threshold.denominator)
-    trailing = F.greatest(share_of_larger, F.lit(fewest_shared - 1))
-    most_shared = F.col("met") + F.least(F.col("after_last_met"), trailing)
+    # one set's trailing part.
+    trailing = F.greatest("small_trailing", "large_trailing")
+    unmet = F.least(F.least("small_remaining", "large_remaining") - 1, trailing)
+    most_shared = F.col("most_shared")
     return (
-        small.join(large, "member")
+        _meetings(ranked, threshold, smallest)
         .where(in_order & _at_least(small_size, threshold, large_size))
-        .groupBy("small", "large", small_size, large_size)
-        .agg(
-            F.count("*").alias("met"),
-            (F.min(F.least("small_remaining", "large_remaining")) - 1).alias("after_last_met"),
-        )
-        .where(_at_least(most_shared, threshold, small_size + large_size - most_shared))
-        .select("small", "large", (small_size + large_size).alias("sizes"))
+        .groupBy("small", "large", (small_size + large_size).alias("sizes"))
+        .agg((F.count("*") + F.min(unmet)).alias("most_shared"))
+        .where(_at_least(most_shared, threshold, F.col("sizes") - most_shared))
+        .drop("most_shared")
     )
 
 
-def similar_texts(texts: DataFrame) -> DataFrame:
+def similar_texts(texts: DataFrame, crowd: int = 100) -> DataFrame:
     """All pairs of texts in one block that are at most `MAX_EDITS` edits apart.
 
     `texts` is a table of (block, text). The result has `block`, `a`, `b` and `edits`, lists each
     pair once, and pairs every text with itself.
 
-    Two edits touch at most two of a text's five segments. Texts are joined on what is left with
-    two segments blanked out, so a huge block costs no more per text than a small one.
+    Two edits touch at most two of a text's five segments, so texts are joined on what is left with
+    two segments blanked out. Where more than `crowd` texts have the same left, as with common
+    surnames, their blanked parts are within two edits too and are split in the same way.
     """
-    # A fixed partition count, since Spark would size the tasks without knowing that each text is
-    # about to become dozens of signatures.
-    partitions = shuffle_partitions(texts.sparkSession)
-    texts = texts.toDF("block", "text").repartition(partitions, "block", "text").distinct()
-    shorter = _signatures(texts, longer_by=0, shifted=False).toDF("block", "a", "signature")
-    longer = _signatures(texts, longer_by=MAX_EDITS, shifted=True).toDF("block", "b", "signature")
     return (
-        shorter.join(longer, ["block", "signature"])
+        _text_meetings(texts.toDF("block", "text"), crowd)
         .where((F.length("a") < F.length("b")) | (F.col("a") <= F.col("b")))
         .select("block", "a", "b", F.levenshtein("a", "b", MAX_EDITS).alias("edits"))
         .where(F.col("edits") >= 0)
@@ -127,29 +134,58 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(texts: DataFrame, longer_by: int, shifted: bool) -> DataFrame:
-    """Hashes of a text with two segments blanked, cut as in a text up to `longer_by` shorter.
+def _text_meetings(texts: DataFrame, crowd: int) -> DataFrame:
+    """One row for each signature that a text `a` shares with a text `b` that is no shorter."""
+    # A fixed partition count, since Spark would size the tasks without knowing that each text is
+    # about to become dozens of signatures.
+    partitions, keys = shuffle_partitions(texts.sparkSession), ["block", "signature"]
+    texts = materialize(texts.repartition(partitions, "block", "text").distinct(), "texts")
+    texts = texts.withColumns({"blanked": F.col("text"), "signature": F.lit(0)})
+    shorter = texts.withColumn("growth", F.lit(0))
+    longer = texts.withColumn("growth", _each(0, MAX_EDITS))
+    meetings = []
+    while True:
+        shorter, longer = _signatures(shorter, shifted=False), _signatures(longer, shifted=True)
+        # Texts that differ in no more than two blanked characters all match, so they stay together.
+        splittable = shorter.where(F.length("blanked") > MAX_EDITS).groupBy(*keys).count()
+        crowded, count = materialize_counted(splittable.where(F.col("count") > crowd), "crowded")
+        settled = lookup(shorter, crowded, keys, "left_anti") if count else shorter
+        one, other = settled.select(*keys, F.col("text").alias("a")), longer.select(*keys, "text")
+        meetings.append(many_to_many_join(one, other.withColumnRenamed("text", "b"), keys))
+        if not count:
+            return union_all(meetings)
+        shorter, longer = (
+            materialize(lookup(side, crowded, keys, "left_semi"), "crowded-texts")
+            for side in (shorter, longer)
+        )
 
-    Of the `growth` in length, `shift` falls in the first blanked segment and the rest in the
-    second. That moves the parts between and after them.
+
+def _each(low: Column | int, high: int) -> Column:
+    return F.explode(F.sequence(F.lit(low), F.lit(high)))
+
+
+def _signatures(texts: DataFrame, shifted: bool) -> DataFrame:
+    """Each way to leave only two segments of `blanked` out of the `signature`.
+
+    Segments are cut as in a text that is `growth` shorter. Of that growth, `shift` falls in the
+    first blanked segment and the rest in the second, which moves the parts between and after them.
     """
     first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
-    base_length = F.length("text") - growth
-
-    def each(low: Column | int, high: int) -> Column:
-        return F.explode(F.sequence(F.lit(low), F.lit(high)))
+    base_length = F.length("blanked") - growth
 
-    def part(start: Column | int, stop: Column | int, moved: Column | int) -> Column:
-        begin, end = ((base_length * index / _SEGMENTS).cast("int") for index in (start, stop))
-        return F.col("text").substr(begin + moved + 1, end - begin)
+    def edge(index: Column | int, moved: Column | int) -> Column:
+        return (base_length * index / _SEGMENTS).cast("int") + moved
 
-    kept = part(0, first, 0), part(first + 1, second, shift), part(second + 1, _SEGMENTS, growth)
+    inner = edge(first, 0), edge(first + 1, shift), edge(second, shift), edge(second + 1, growth)
+    edges = F.lit(0), *inner, F.length("blanked")
+    parts = [F.col("blanked").substr(begin + 1, end - begin) for begin, end in pairwise(edges)]
+    signature = F.xxhash64("signature", base_length, first, second, *parts[::2])
     return (
-        texts.withColumn("first", each(0, _SEGMENTS - 2))
-        .withColumn("second", each(first + 1, _SEGMENTS - 1))
-        .withColumn("growth", each(0, longer_by))
-        .withColumn("shift", each(-1, MAX_EDITS) if shifted else F.lit(0))
+        texts.withColumn("first", _each(0, _SEGMENTS - 2))
+        .withColumn("second", _each(first + 1, _SEGMENTS - 1))
+        .withColumn("shift", _each(-1, MAX_EDITS) if shifted else F.lit(0))
         .where(F.abs(shift) + F.abs(growth - shift) <= MAX_EDITS)
         .where((shift == 0) | (second > first + 1))
-        .select("block", "text", F.xxhash64(base_length, first, second, *kept))
+        .withColumns({"signature": signature, "blanked": F.concat(*parts[1::2])})
+        .select(*texts.columns)
     )

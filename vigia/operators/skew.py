@@ -45,13 +45,16 @@ class HotKeys:
         """True on the rows of a hot key."""
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         """Add a salt that spreads each hot key's rows over the partitions of a join.
 
         The salt is the row's input partition. Unlike a hash of its values, that separates exact
-        copies; unlike a random number, it is the same when a lost task runs again.
+        copies; unlike a random number, it is the same when a lost task runs again. A hash of the
+        columns `also_by` is added for joins that multiply rows, where one partition's are too many.
         """
-        salt = F.when(self.holds(), F.spark_partition_id() % self.partitions).otherwise(0)
+        scatter = F.hash(*also_by).cast("long") if also_by else 0
+        place = F.pmod(F.spark_partition_id() + scatter, F.lit(self.partitions)).cast("int")
+        salt = F.when(self.holds(), place).otherwise(0)
         return rows.withColumn(SALT, salt)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
