@@ -37,6 +37,13 @@ def test_the_overall_summary_scans_the_transactions_once_and_narrowly(spark):
     assert "comercio" not in scan and "latitud" not in scan
 
 
+def test_the_overall_summary_condenses_the_transactions_before_their_first_shuffle(cluster_like):
+    plan = physical_plan(queries.fraud_summary(cluster_like, sample_dir("sf0.01")))
+    first_stage = plan[: plan.index(transaction_scan(plan))].rpartition("Exchange")[2]
+    assert "SortMergeJoin" in plan and "partial_sum" in first_stage
+    assert "CASE WHEN es_fraude_potencial" in first_stage
+
+
 @pytest.mark.parametrize("rule", [velocity, probed_charges, unusual_amounts])
 def test_all_steps_of_a_rule_share_one_shuffle(spark, rule):
     plan = physical_plan(rule(read_transactions(spark, sample_dir("sf0.001"))))

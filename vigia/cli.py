@@ -20,6 +20,7 @@ from vigia.plans.enrichment import read_dimensions
 from vigia.plans.manifest import Outcome, failures
 from vigia.plans.reporting import StageError, run_reporting
 from vigia.plans.transform import run_transform
+from vigia.schemas import SPANISH_SPELLING
 from vigia.session import build_session
 from vigia.sources.csv_datasets import MissingInputError, write_dataset
 from vigia.sources.database import Database, UnreachableDatabaseError
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     extracting = (*staging, "--rate-file", "--time-of-day", "--resume", "--workers")
     add("extract", _extract, *extracting)
     add("snapshot", _snapshot, *staging)
-    add("transform", _transform, "--staging", "--results", "--as-of")
+    add("transform", _transform, "--staging", "--results", "--as-of", "--spanish-spelling")
     add("load", _load, "--results", "--target", *database, "--spanish-spelling")
     add("run", _run, *extracting, "--results", "--as-of", "--target", "--spanish-spelling")
     query = add("query", _query, "--data", "--output", "--store", "--as-of")
@@ -149,14 +150,15 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build the alert table and its four summaries from the staged tables."""
-    run_transform(spark, options.staging, options.results, options.as_of)
+    folders = options.staging, options.results
+    run_transform(spark, *folders, options.as_of, spanish_spelling=options.spanish_spelling)
     return SUCCESS
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish the result datasets as database tables."""
     target = _database(spark, options.target, options)
-    rename = load.SPANISH_SPELLING if options.spanish_spelling else None
+    rename = SPANISH_SPELLING if options.spanish_spelling else None
     return _status(load.run_load(options.results, target, rename=rename))
 
 
@@ -173,7 +175,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         time_of_day=options.time_of_day,
         resume=options.resume,
         workers=options.workers,
-        rename=load.SPANISH_SPELLING if options.spanish_spelling else None,
+        rename=SPANISH_SPELLING if options.spanish_spelling else None,
     )
     return _status(report.extract)
 

@@ -42,7 +42,7 @@ def fraud_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline indicators: volumes, fraud rate, and flagged money in pesos and dollars."""
     transactions, dimensions = read_transactions(spark, data_dir), read_dimensions(spark, data_dir)
-    return summaries.overall(summaries.transaction_totals(transactions, dimensions))
+    return summaries.overall(summaries.grand_totals(transactions, dimensions))
 
 
 def _alert_totals(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

@@ -147,3 +147,6 @@ RESULT_DATASETS = {
         monto_maximo_fraude=DOUBLE,
     ),
 }
+
+# For readers that expect the year columns in their Spanish spelling.
+SPANISH_SPELLING = {"anio": "año", "anio_mes": "año_mes"}
