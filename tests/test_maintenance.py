@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_rows, at, sample_dir, table
+from tests.support import assert_same_rows, at, physical_plan, sample_dir, table
 from vigia.maintenance import corrections, queries
 from vigia.maintenance.archive import TransactionArchive
 from vigia.sources import files
@@ -43,6 +43,21 @@ def test_the_archive_follows_a_growing_source_without_loss_or_doubles(spark, tmp
     assert (tmp_path / "anio_mes=2024-01").is_dir()
 
 
+def test_a_stamp_in_the_future_hides_no_later_posting(spark, tmp_path):
+    archive, rows = TransactionArchive(spark, str(tmp_path)), [*ROWS]
+    for registered, now in (("2099-01-01", "2024-03-01"), ("2024-03-02", "2024-04-01")):
+        rows.append(posted(9, "2024-02-20", registered))
+        archive.extend(table(spark, "transacciones", rows), now=at(now))
+    source = table(spark, "transacciones", [*rows, posted(10, None, "2099-01-01")])
+    archive.extend(source, at("2099-06-01"), now=at("2100-01-01"))
+    assert_same_rows(archive.read().select(*source.columns), source)
+
+
+def test_the_merged_transactions_are_read_without_a_shuffle(cluster_like):
+    merged = queries.transactions_merge_changes(cluster_like, sample_dir("sf0.001"))
+    assert "Exchange" not in physical_plan(merged)
+
+
 def test_an_archive_run_that_stopped_after_writing_is_not_doubled(spark, tmp_path, monkeypatch):
     archive, source = TransactionArchive(spark, str(tmp_path)), table(spark, "transacciones", ROWS)
     write_record = files.write_record

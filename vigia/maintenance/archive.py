@@ -6,15 +6,18 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import timestamp_literal, year_month
 from vigia.functions.fraud import flagged
 from vigia.functions.money import money_total
+from vigia.operators.joins import lookup
 from vigia.schemas import INT, STRING, TRANSACTIONS, columns, joined
 from vigia.sources import files
+from vigia.sources.scratch import materialize
 
+_POSTED = "fecha_registro"
 _ARCHIVED = joined(TRANSACTIONS, columns(anio_mes=STRING, run=INT))
 
 
@@ -29,16 +32,20 @@ class TransactionArchive:
     spark: SparkSession
     path: str
 
-    def extend(self, transactions: DataFrame, cutoff: datetime | None = None) -> int:
+    def extend(
+        self, transactions: DataFrame, cutoff: datetime | None = None, now: datetime | None = None
+    ) -> int:
         """Add the rows posted before `cutoff` that are not archived yet; return the run's number.
 
-        Without a cutoff, add all that remain, including rows with no posting time.
+        Without a cutoff, add all that remain, including rows with no posting time or with one
+        after `now`, the bank's clock. The next run never starts later than `now`, so a wrong stamp
+        in the future cannot make it skip the postings in between.
         """
-        last = self._last_run("started")
+        last, now = self._last_run("started"), now or datetime.now()
         if last > self._last_run("finished"):
             self._copy(transactions, last)
         reached = self._range(last)["until"] if last else None
-        until = cutoff or _just_after_last_posting(transactions)
+        until = min(cutoff, now) if cutoff else _just_after_last_posting(transactions, now)
         ends = [end for end in (reached, until and until.isoformat()) if end]
         posting_range = {"from": reached, "until": max(ends, default=None), "undated": not cutoff}
         files.write_record(self.spark, self._marker("started", last + 1), posting_range)
@@ -64,25 +71,17 @@ class TransactionArchive:
 
     def _copy(self, transactions: DataFrame, run: int) -> None:
         posting_range = self._range(run)
-        rows = _posted_between(transactions, posting_range["from"], posting_range["until"])
-        if posting_range["undated"]:
-            rows = rows.unionByName(self._new_undated(transactions, run))
+        rows = transactions.where(_is_due(posting_range)).select(*TRANSACTIONS.names)
+        if any(self._range(earlier)["undated"] for earlier in range(run - 1, 0, -1)):
+            rows = _not_yet_in(rows, self.read().where(_is_due(posting_range)))
         (
-            rows.select(*TRANSACTIONS.names)
-            .withColumns({"anio_mes": year_month("fecha"), "run": F.lit(run)})
+            rows.withColumns({"anio_mes": year_month("fecha"), "run": F.lit(run)})
+            .hint("rebalance", "anio_mes")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=["anio_mes", "run"])
         )
         files.write_record(self.spark, self._marker("finished", run), posting_range)
 
-    def _new_undated(self, transactions: DataFrame, run: int) -> DataFrame:
-        """No cutoff tells which of these rows are new, so they are compared with the archive's."""
-        undated = F.col("fecha_registro").isNull()
-        if not any(self._range(earlier)["undated"] for earlier in range(run - 1, 0, -1)):
-            return transactions.where(undated)
-        archived = self.read().where(undated).select(*transactions.columns)
-        return transactions.where(undated).exceptAll(archived)
-
     def _range(self, run: int) -> dict[str, Any]:
         return files.read_record(self.spark, self._marker("started", run))
 
@@ -93,14 +92,29 @@ class TransactionArchive:
         return f"{self.path}/_{state}/{run:09d}.json"
 
 
-def _just_after_last_posting(transactions: DataFrame) -> datetime | None:
-    (last,) = transactions.agg(F.max("fecha_registro")).first()
+def _just_after_last_posting(transactions: DataFrame, now: datetime) -> datetime | None:
+    (last,) = transactions.where(
+        F.col(_POSTED) < timestamp_literal(now)
+    ).agg(F.max(_POSTED)).first()
     return last and last + timedelta(microseconds=1)
 
 
-def _posted_between(transactions: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    if start == end:
-        return transactions.where(F.lit(False))
-    posted = F.col("fecha_registro")
-    rows = transactions.where(posted < timestamp_literal(datetime.fromisoformat(end)))
-    return rows.where(posted >= timestamp_literal(datetime.fromisoformat(start))) if start else rows
+def _is_due(posting_range: dict[str, Any]) -> Column:
+    def moment(name: str) -> Column:
+        return timestamp_literal(datetime.fromisoformat(posting_range[name]))
+
+    posted = F.col(_POSTED)
+    is_recent = posted >= moment("from") if posting_range["from"] else F.lit(True)
+    if posting_range["undated"]:
+        return is_recent | posted.isNull()
+    return is_recent & (posted < moment("until"))
+
+
+def _not_yet_in(rows: DataFrame, archived: DataFrame) -> DataFrame:
+    """`rows` less those archived ahead of their range. Only rows with such a stamp are compared."""
+    archived = materialize(archived.select(*rows.columns), "archived-early")
+    stamps = archived.select(_POSTED).distinct()
+    doubtful, new = (
+        lookup(rows, stamps, _POSTED, how, match_nulls=True) for how in ("left_semi", "left_anti")
+    )
+    return new.unionByName(doubtful.exceptAll(archived))

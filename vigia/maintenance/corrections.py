@@ -55,9 +55,13 @@ def latest_postings(transactions: DataFrame) -> DataFrame:
 
 
 def merge_changes(table: KeyedTable, log: DataFrame) -> None:
-    """Apply the change log to the stored transactions."""
+    """Store the transactions with the change log applied.
+
+    The table is written anew, as a log of its size would otherwise be merged again by every reader.
+    """
     changes = _last_changes(log)
-    table.upsert(_new_rows(changes), removing=changes.where(F.col("operacion") == "D"))
+    untouched = lookup(table.read(), changes.select(ID), ID, "left_anti")
+    table.replace(untouched.unionByName(_new_rows(changes)))
 
 
 def refresh_alerts(table: KeyedTable, log: DataFrame, dimensions: Dimensions, as_of: date) -> None:
