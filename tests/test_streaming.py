@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from tests.support import arrow_table, assert_same_rows, at, table
 from vigia import cli
 from vigia.plans.enrichment import REPORTING_DATE, Dimensions, alerts
 from vigia.sources.csv_records import FIELDS
-from vigia.sources.stored import BatchTable, KeyedTable
+from vigia.sources.stored import BatchTable, DailyLog, KeyedTable
 from vigia.sources.tables import stream_table
 from vigia.streaming.escalation import RepeatFraudWatchlist, UnnotifiedAlerts
 from vigia.streaming.feeds import AccountUpdater, AlertFeed, FirstDeliveries, StagedFileLoader
@@ -136,21 +137,22 @@ def test_small_and_large_files_load_once(cluster_like, tmp_path):
         lines = [",".join(FIELDS), *records]
         (tmp_path / "in" / name).write_text("\n".join(lines), encoding="utf-8")
 
-    # The cut record is deliberately corrupted for the test.
+    # The cut record and the stray quotes are deliberately corrupted for the test.
     good, cut = '1,2024-10-01,7,007,2.5,,,"two\nlines",App,,,True', "2,2024-10"
     job = StagedFileLoader(cluster_like, f"{tmp_path}/job")
     (tmp_path / "in").mkdir()
-    deliver("año [1]+50%.csv", good, "", cut)
+    stray = [good.replace('"two\nlines"', name) for name in ('TV 32" Sol', '"El" Sol')]
+    deliver("año [1]+50%.csv", good, "", cut, *stray)
     deliver("header only.csv")
     await_all(job.start(f"{tmp_path}/in"))
-    deliver("large {2}.csv", *[good] * 5000, "", cut)
+    deliver("large {2}.csv", *[good] * 5000, "", cut, *stray)
     await_all(job.start(f"{tmp_path}/in"))
 
     assert_same_rows(
         job.manifest.read(),
-        [("año [1]+50%.csv", 1, 1, 1, 2.5), ("large {2}.csv", 5000, 1, 5000, 12_500.0)],
+        [("año [1]+50%.csv", 1, 3, 1, 2.5), ("large {2}.csv", 5000, 3, 5000, 12_500.0)],
     )
-    assert_same_rows(job.quarantine.read().select("linea"), [(cut,), (cut,)])
+    assert_same_rows(job.quarantine.read().select("linea"), [(text,) for text in (cut, *stray)] * 2)
     assert job.accepted.read().select("comercio").distinct().collect() == [("two\nlines",)]
 
 
@@ -187,12 +189,38 @@ def test_early_and_late_messages_clear_alerts(cluster_like, tmp_path, land, cras
     streams = land([alert(3, 50), alert(4, 50)]), messages((1, 1))
     crash_after_storing(lambda: job.start(*streams), KeyedTable, "upsert")
     assert escalated() == [1, 2, 2, 4]
+    assert [row.id_transaccion for row in job.overdue(after(51)).collect()] == [2, 2]
 
 
-def test_a_late_alert_moves_a_listing_earlier(cluster_like, tmp_path, land):
+def test_a_late_row_reads_only_the_days_near_it(cluster_like, tmp_path, land, monkeypatch):
+    read, days_read = DailyLog.read, set()
+
+    def recording(log, days):
+        rows = read(log, days)
+        days_read.update(int(re.search(r"day=(\d+)", file)[1]) for file in rows.inputFiles())
+        return rows
+
+    def run_both(alerts, messages):
+        streams = land(alerts), land(messages, "notificaciones")
+        await_all([*watchlist.start(streams[0]), *unnotified.start(*streams)])
+
+    watchlist = RepeatFraudWatchlist(cluster_like, f"{tmp_path}/watchlist")
+    unnotified = UnnotifiedAlerts(cluster_like, f"{tmp_path}/unnotified")
+    # The last of these is told of after midnight, on a day that the next batch does not read.
+    history = [alert(day, 24 * day, num_cuenta=None if day % 2 else "01") for day in range(40)]
+    run_both([*history, alert(77, 141.5)], [{"id_transaccion": 77, "fecha_envio": after(142.2)}])
+    monkeypatch.setattr(DailyLog, "read", recording)
+    run_both([alert(77, 24 * 5), alert(88, 24 * 40)], [])
+    assert sorted(day - min(days_read) + 4 for day in days_read) == [4, 5, 6, 40]
+    assert unnotified.escalations.read().count() == 42
+    assert_same_rows(watchlist.watchlist.read(), [("01", after(144), after(144), 1)])
+
+
+def test_a_late_alert_moves_a_listing_earlier(cluster_like, tmp_path, land, crash_after_storing):
     job = RepeatFraudWatchlist(cluster_like, f"{tmp_path}/job")
     later = [alert(n, 500) for n in (7, 8, 9)]
     await_all(job.start(land([alert(1, 0), alert(1, 0), alert(2, 24), *later])))
     assert_same_rows(job.watchlist.read(), [("01", after(500), after(500), 3)])
-    await_all(job.start(land([alert(3, 1), alert(1, 0)])))
+    stream = land([alert(3, 1), alert(1, 0), later[0]])
+    crash_after_storing(lambda: job.start(stream), KeyedTable, "upsert")
     assert_same_rows(job.watchlist.read(), [("01", after(24), after(500), 4)])

@@ -6,19 +6,20 @@ A table expects one writer at a time and any number of readers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigia.operators.joins import lookup
-from vigia.schemas import BOOLEAN, INT, columns, joined
+from vigia.schemas import BIGINT, BOOLEAN, INT, columns, joined
 from vigia.sources import files
 
 _FULL, _CHANGES = "full", "changes"
 _CHANGE_COLUMNS = columns(_version=INT, _removed=BOOLEAN)
+_LOG_FOLDERS = columns(day=INT, batch=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -119,6 +120,12 @@ class BatchTable:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
         return _read_folders(self.spark, [folder], self.schema)
 
+    def append_once(self, make_rows: Callable[[], DataFrame], batch_id: int) -> DataFrame:
+        """`append`, except that a batch which runs again gets back what it stored before."""
+        if files.is_complete(self.spark, self._folder(batch_id)):
+            return _read_folders(self.spark, [self._folder(batch_id)], self.schema)
+        return self.append(make_rows(), batch_id)
+
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all completed batches, or of those up to batch `through`."""
         folders = [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path)]
@@ -133,13 +140,50 @@ class BatchTable:
         return f"{self.path}/batch-{batch_id:09d}"
 
 
+@dataclass(frozen=True)
+class DailyLog:
+    """A stream's own record of past events, filed by the day of `fecha` and then by batch.
+
+    Reading some days lists and opens only their folders, however long the stream has run. A batch
+    that runs again replaces itself, which it does before the stream reads anything.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, in one file per day unless a day is too large for that."""
+        (
+            rows.select(*self.schema.names)
+            .withColumns({"day": epoch_day(F.col("fecha")), "batch": F.lit(batch_id)})
+            .hint("rebalance", "day")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=_LOG_FOLDERS.names)
+        )
+
+    def read(self, days: Iterable[int]) -> DataFrame:
+        """The rows of those days since 1970, with their `day` and `batch`."""
+        wanted = (f"{self.path}/day={day}" for day in days)
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        schema = joined(self.schema, _LOG_FOLDERS)
+        return _read_folders(self.spark, folders, schema, basePath=self.path)
+
+
+def epoch_day(moment: Column) -> Column:
+    """The number of the day that a `DailyLog` files a moment under."""
+    return F.unix_date(moment.cast("date"))
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Store a table that each run rebuilds, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return _read_folders(rows.sparkSession, [path], rows.schema)
 
 
-def _read_folders(spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+def _read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: T.StructType, **options: str
+) -> DataFrame:
     if folders:
-        return spark.read.schema(schema).parquet(*folders)
+        return spark.read.schema(schema).options(**options).parquet(*folders)
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

@@ -1,35 +1,28 @@
 """Jobs that act on an alert by what else happened near it in event time.
 
 Rows may be late by any amount, so no watermark could ever let their state go. The rows are kept
-in a table instead, and each batch judges again only the keys and the stretch of time it touches.
+in a table instead, and each batch judges again only the keys and the days that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigia.functions.dates import DAY, HOUR, from_micros, micros
+from vigia.functions.dates import DAY, HOUR, from_micros, micros, timestamp_literal
 from vigia.functions.fraud import flagged
 from vigia.operators.joins import lookup
 from vigia.operators.ordered import OrderedGroups, Trailing, as_of_join
-from vigia.schemas import (
-    BIGINT,
-    BOOLEAN,
-    DATE,
-    STRING,
-    TIMESTAMP,
-    TRANSACTIONS,
-    columns,
-    joined,
-    subset,
-)
+from vigia.schemas import BIGINT, STRING, TIMESTAMP, TRANSACTIONS, columns, subset
 from vigia.sources.scratch import materialize
-from vigia.sources.stored import BatchTable, KeyedTable
+from vigia.sources.stored import DailyLog, KeyedTable, epoch_day
 from vigia.streaming.job import StreamJob
 
 _ESCALATION = subset(TRANSACTIONS, "id_transaccion", "fecha", "id_cliente", "num_cuenta", "monto")
+_ALERT = ("num_cuenta", "id_transaccion", "fecha")
 _WATCHLIST = columns(
     num_cuenta=STRING, listed_at=TIMESTAMP, last_trigger=TIMESTAMP, triggers=BIGINT
 )
@@ -46,6 +39,12 @@ class UnnotifiedAlerts(StreamJob):
         """The alerts that, as far as is known, the customer was not told about in time."""
         return self._keyed("escalations", _ESCALATION, "id_transaccion", "fecha")
 
+    def overdue(self, now: datetime) -> DataFrame:
+        """The escalations whose hour had run out by `now`; the others are still waiting."""
+        return self.escalations.read().where(
+            micros("fecha") + HOUR < micros(timestamp_literal(now))
+        )
+
     def start(self, transactions: DataFrame, notifications: DataFrame) -> list[StreamingQuery]:
         """Follow both streams in one query, so that they share their saved progress."""
         alerts = transactions.where(flagged()).select(*_ESCALATION.names)
@@ -58,13 +57,11 @@ class UnnotifiedAlerts(StreamJob):
         return [self._run("escalations", events, self._store)]
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        log = self._appended("events", joined(_ESCALATION, columns(is_alert=BOOLEAN)))
-        arrived = log.append(batch, batch_id)
-        first, last = _time_span(arrived)
-        if first is None:
-            return
-        nearby = _history(log, arrived, "id_transaccion", first - HOUR, last + HOUR)
-        alerts = nearby.where(F.col("is_alert") & (micros("fecha") <= last))
+        arrived = materialize(batch, "arrived")
+        days = _days_near(arrived, HOUR)
+        nearby = _history(f"{self.path}/events", arrived, batch_id, "id_transaccion", days)
+        # An alert can be judged only if the whole hour after it was read.
+        alerts = nearby.where(F.col("is_alert") & _day_after(HOUR).isin(days))
         judged = as_of_join(
             alerts,
             nearby.where(~F.col("is_alert")),
@@ -90,63 +87,63 @@ class RepeatFraudWatchlist(StreamJob):
 
     def start(self, transactions: DataFrame) -> list[StreamingQuery]:
         """Update the watchlist after every batch."""
-        alerts = transactions.where(flagged()).select(*self._log.schema.names).dropna()
+        alerts = transactions.where(flagged()).select(*_ALERT).dropna()
         return [self._run("watchlist", alerts, self._store)]
 
-    @property
-    def _log(self) -> BatchTable:
-        schema = subset(TRANSACTIONS, "num_cuenta", "id_transaccion", "fecha")
-        return self._appended("alerts", schema)
-
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._log.append(batch, batch_id)
-        first, last = _time_span(arrived)
-        if first is None:
-            return
-        # New alerts can change their own days and the next, and those days look one day back.
-        first_day, last_day = first // DAY, last // DAY + 1
-        start, end = (first_day - 1) * DAY, (last_day + 1) * DAY - 1
-        nearby = _history(self._log, arrived, "num_cuenta", start, end)
-
-        by_day = joined(_WATCHLIST, columns(fecha_dia=DATE))
-        trigger_days = self._keyed("trigger_days", by_day, "num_cuenta", "fecha_dia")
-        judged = self._triggers_per_day(nearby)
-        trigger_days.upsert(judged.where(F.unix_date("fecha_dia") >= first_day))
-        touched = arrived.select("num_cuenta").distinct()
-        self.watchlist.upsert(
-            lookup(trigger_days.read(), touched, "num_cuenta", "left_semi")
-            .groupBy("num_cuenta")
-            .agg(
-                F.min("listed_at").alias("listed_at"),
-                F.max("last_trigger").alias("last_trigger"),
-                F.sum("triggers").alias("triggers"),
-            )
-        )
-
-    def _triggers_per_day(self, alerts: DataFrame) -> DataFrame:
+        def updated_entries() -> DataFrame:
+            arrived = materialize(batch, "arrived")
+            days = _days_near(arrived, DAY)
+            nearby = _history(f"{self.path}/alerts", arrived, batch_id, "num_cuenta", days)
+            gained = materialize(_entries(self._new_triggers(nearby, batch_id)), "new-triggers")
+            listed = lookup(self.watchlist.read(), gained, "num_cuenta", "left_semi")
+            return _entries(gained.unionByName(listed))
+
+        # The sums are kept before they are applied, so that a batch that runs again adds nothing.
+        updates = self._appended("updates", _WATCHLIST)
+        self.watchlist.upsert(updates.append_once(updated_entries, batch_id))
+
+    def _new_triggers(self, alerts: DataFrame, batch_id: int) -> DataFrame:
+        """An entry for each alert that triggers now and did not before; none ever ceases to."""
+        was_known, moment = F.col("was_known"), F.col("fecha")
+        arrived_before = (F.min("batch") < batch_id).alias("was_known")
         return (
             OrderedGroups.of(alerts, "num_cuenta")
-            .distinct()
-            .with_trailing(micros("fecha"), recent=Trailing(F.lit(1), oldest=DAY))
+            .transform(lambda rows: rows.groupBy(*_ALERT).agg(arrived_before))
+            .with_trailing(
+                micros("fecha"),
+                recent=Trailing(F.lit(1), oldest=DAY),
+                recent_before=Trailing(was_known.cast("int"), oldest=DAY),
+            )
             .rows()
             .where(F.col("recent") >= self.FEWEST_ALERTS)
-            .groupBy("num_cuenta", F.to_date("fecha").alias("fecha_dia"))
-            .agg(
-                F.min("fecha").alias("listed_at"),
-                F.max("fecha").alias("last_trigger"),
-                F.count("*").alias("triggers"),
-            )
+            .where(~was_known | (F.col("recent_before") < self.FEWEST_ALERTS))
+            .select("num_cuenta", moment, moment, F.lit(1))
+            .toDF(*_WATCHLIST.names)
         )
 
 
-def _time_span(rows: DataFrame) -> tuple[int | None, int | None]:
-    """The first and last `fecha` in microseconds, which placeholder dates cannot overflow."""
-    first, last = rows.agg(micros(F.min("fecha")), micros(F.max("fecha"))).first()
-    return first, last
+def _entries(partial_entries: DataFrame) -> DataFrame:
+    return partial_entries.groupBy("num_cuenta").agg(
+        F.min("listed_at").alias("listed_at"),
+        F.max("last_trigger").alias("last_trigger"),
+        F.sum("triggers").alias("triggers"),
+    )
+
+
+def _day_after(delay: int) -> Column:
+    return epoch_day(from_micros(micros("fecha") + delay))
+
+
+def _days_near(rows: DataFrame, reach: int) -> list[int]:
+    """The calendar days within `reach` of any row, which is a day's microseconds at most."""
+    days = F.explode(F.array(*map(_day_after, (-reach, 0, reach))))
+    return [day for (day,) in rows.select(days).distinct().collect()]
 
 
-def _history(log: BatchTable, arrived: DataFrame, key: str, start: int, end: int) -> DataFrame:
-    """The logged rows from `start` to `end` of the keys in `arrived`; Parquet skips the rest."""
-    in_span = F.col("fecha").between(from_micros(F.lit(start)), from_micros(F.lit(end)))
-    rows = lookup(log.read().where(in_span), arrived.select(key).distinct(), key, "left_semi")
+def _history(path: str, arrived: DataFrame, batch_id: int, key: str, days: list[int]) -> DataFrame:
+    """Log a batch, and return the rows that its keys have on `days`, its own included."""
+    log = DailyLog(arrived.sparkSession, path, arrived.schema)
+    log.append(arrived, batch_id)
+    rows = lookup(log.read(days), arrived.select(key).distinct(), key, "left_semi")
     return materialize(rows, "nearby-events")
