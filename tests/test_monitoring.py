@@ -24,6 +24,11 @@ def activity(spark, *entries, **shared):
     return table(spark, "transacciones", rows)
 
 
+def test_absurd_amounts_leave_no_trace_in_later_windows(spark):
+    entries = [(0 * DAY, 1e18), (HOUR, 20_000_000_000_000.25), (21 * DAY, 10.0)]
+    assert bursts.velocity(activity(spark, *entries)).where("monto = 10").first().amount_24h == 10
+
+
 def test_velocity_windows_are_open_at_their_old_end(cluster_like):
     entries = [(0 * HOUR, 1e20), (HOUR - TICK, 0.1), (HOUR, None), (HOUR, 0.2)]
     entries += [(DAY, 4.0), (3 * DAY, None)]

@@ -25,6 +25,8 @@ def velocity(transactions: DataFrame) -> DataFrame:
     copied = ["id_transaccion", "num_cuenta", "fecha", "monto"]
     rows = transactions.dropna(subset=["num_cuenta", "fecha"]).select(*copied)
     cents, rest = cents_and_rest(F.col("monto"))
+    # Unlike cents, a rest can leave a rounding error behind when it drops out of the running sum.
+    rest_in_window = F.when(F.col("rests_24h") > 0, F.col("rest_24h")).otherwise(0.0)
     return (
         OrderedGroups.of(rows, "num_cuenta")
         .with_trailing(
@@ -33,6 +35,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
             count_24h=Trailing(F.lit(1), oldest=DAY - 1),
             cents_24h=Trailing(cents, oldest=DAY - 1),
             rest_24h=Trailing(rest, oldest=DAY - 1),
+            rests_24h=Trailing((rest != 0).cast("int"), oldest=DAY - 1),
             previous_fecha=highest(F.col("fecha"), earlier_instants),
         )
         .rows()
@@ -40,7 +43,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
             *copied,
             "count_1h",
             "count_24h",
-            (F.col("cents_24h") / 100 + F.col("rest_24h")).alias("amount_24h"),
+            (F.col("cents_24h") / 100 + rest_in_window).alias("amount_24h"),
             seconds_between("previous_fecha", "fecha").alias("seconds_since_previous"),
         )
     )
