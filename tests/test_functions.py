@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hmac
 import math
 from datetime import date
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame
 from vigia.functions import bands, dates, geo, money, parsing, text
+from vigia.functions.tokens import hmac_sha256
 from vigia.schemas import BIGINT, DATE, DOUBLE, INT
 
 
@@ -157,3 +159,10 @@ def test_great_circle_distances(spark):
         return F.round(geo.great_circle_km((F.lit(0.0), F.lit(0.0)), (F.lit(0.0), longitude)), 1)
 
     assert_maps(spark, from_origin, "double", {0.0: 0.0, 1.0: 111.2, 180.0: 20015.1, None: None})
+
+
+# The secrets are made up for the test.
+@pytest.mark.parametrize("secret", ["ñ", "k" * 64, "k" * 65])
+def test_tokens_are_standard_hmacs(spark, secret):
+    (token,) = spark.range(1).select(hmac_sha256(F.lit("año 😀"), secret)).first()
+    assert token == hmac.new(secret.encode(), "año 😀".encode(), "sha256").hexdigest()

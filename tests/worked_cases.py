@@ -5,6 +5,7 @@ A case is named after its query and returns the tables and the expected rows.
 
 from __future__ import annotations
 
+import hmac
 import math
 from datetime import date, timedelta
 from hashlib import sha256
@@ -442,3 +443,37 @@ def usd_at_last_known_rate():
         (1, NOON, 2.0, False, None, None, None, None),
         (1, NOON + 4 * DAY, 2.0, False, date(2024, 1, 2), 16.0, 3, 0.12),
     ]
+
+
+@case
+def extract_change_capture():
+    def record(operation, number, amount, *copies):
+        return operation, number, NOON, None, None, amount, *[None] * 6, False, *copies
+
+    log = [("U", 1, None), ("U", 2, 6.0), ("D", 3, None), ("U", 4, math.nan), ("I", 5, None)]
+    return {
+        "transacciones": [clean(id_transaccion=n) for n in (1, 1, 2, 3, 4, None)],
+        "transacciones_cambios": [
+            clean(id_cambio=n, operacion=kind, id_transaccion=n, monto=amount, fecha_registro=NOON)
+            for kind, n, amount in log
+        ],
+    }, [
+        record("U", 1, None, 2, 1),
+        *(record("U", 2, None, 1, 0), record("U", 2, 6.0, 0, 1)),
+        *(record("D", 3, None, 1, 0), record("I", 5, None, 0, 1)),
+    ]
+
+
+@case
+def pseudonymized_alerts():
+    def token(message):
+        return hmac.new(b"example-secret", message.encode(), sha256).hexdigest()
+
+    calendar = NOON, "2024-01", 12, "Monday", "Enero", 2024
+    return {
+        "transacciones": [fraud(num_cuenta="", latitud=-19.41, longitud=180.5), clean()],
+        "clientes": [{"nombre": "Ana", "genero": "F"}],
+    }, [
+        (token("id_transaccion:1"), *calendar, *[None] * 8, -19.5, None, None, "F", None, None)
+        + (token("num_cuenta:"), None, None, None)
+    ]

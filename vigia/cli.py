@@ -184,7 +184,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a named query, and write its result or show its first rows."""
     query = named_queries()[options.name]
     given = {name: value for name in ("store", "as_of") if (value := getattr(options, name))}
-    for name in given.keys() - inspect.signature(query).parameters.keys():
+    accepted = inspect.signature(query).parameters.keys()
+    if "secret" in accepted:
+        given["secret"] = os.environ.get("TOKEN_SECRET") or options.usage_error("set TOKEN_SECRET")
+    for name in given.keys() - accepted:
         options.usage_error(f"{options.name} takes no --{name.replace('_', '-')}")
     result = query(spark, options.data, **given)
     if options.output is None:

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vigia.functions.fraud import flagged
-from vigia.maintenance import account_states, corrections, rate_history
+from vigia.maintenance import account_states, change_capture, corrections, rate_history, sharing
 from vigia.maintenance.archive import TransactionArchive
 from vigia.plans.enrichment import REPORTING_DATE, alerts, read_dimensions
 from vigia.sources.rate_feed import archived_lines
@@ -54,6 +54,34 @@ def transactions_merge_changes(
     return table.read()
 
 
+def extract_change_capture(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """What was inserted, changed and deleted between the extracts before and after the log."""
+    store = store or scratch_path(spark, "extracts")
+    table = corrections.transaction_table(spark, f"{store}/extracts")
+    table.replace(read_transactions(spark, data_dir))
+    earlier = table.read()
+    corrections.merge_changes(table, read_table(spark, data_dir, "transacciones_cambios"))
+    return overwrite_table(change_capture.differences(earlier, table.read()), f"{store}/changes")
+
+
+def pseudonymized_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    as_of: date = REPORTING_DATE,
+    secret: str = "example-secret",
+) -> DataFrame:
+    """Store the alerts without names, keys or exact positions, for use outside the fraud team.
+
+    The default secret is only for trying the job out; the command line insists on a real one.
+    """
+    table = alerts(read_transactions(spark, data_dir), read_dimensions(spark, data_dir), as_of)
+    shared = sharing.pseudonymized(table, secret)
+    return overwrite_table(shared, store or scratch_path(spark, "shared-alerts"))
+
+
 def alerts_incremental_refresh(
     spark: SparkSession, data_dir: str, store: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
