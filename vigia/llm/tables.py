@@ -7,17 +7,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.llm.batches import SLICE_BYTES
+
 FOLDS = 5
 # The fold whose labels no quality model sees, and the fold whose texts no language model sees.
 HELD_OUT_LABELS = 0
 HELD_OUT_TEXTS = 1
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _KEYS_PER_FILTER_WORD = 4
 _MOST_FILTER_WORDS = 1 << 21
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet` with all its columns."""
+    """`<data_dir>/<name>.parquet` with all its columns.
+
+    Unless the session has a limit of its own for Arrow batches, this sets one that suits long
+    texts. At Spark's 64 MB, the copies of a batch outweigh all else that a task holds.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(SLICE_BYTES))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
