@@ -52,6 +52,8 @@ def test_documents_get_the_ids_of_tiktoken_and_decode_to_themselves(
 def test_any_mix_of_blanks_marks_and_scripts_splits_as_in_tiktoken(spark, ranks):
     chance = random.Random(1)
     parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0    　.,'!–s…aé7Ⅷ字💡", "'ll", "the"]
+    # Letters that only the latest versions of Unicode have.
+    parts += ["\u0558", "\ua7ce"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(5_000)]
     docs = with_clashing_columns(documents(spark, texts))
     encode = expected_ids(ranks)

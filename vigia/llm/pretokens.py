@@ -13,6 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 
 from vigia.llm.batches import BatchFunction, cut, objects, offsets_of, raw_bytes, remembering
 
@@ -50,7 +51,7 @@ def text_encoder(merge: Callable[[list[str]], Sequence[Sequence[int]]]) -> Batch
 
     Most words have been seen before, so the pattern and the merges run once per distinct word.
     """
-    split = regex.compile(SPLIT_PATTERN).findall
+    split = _splitter()
 
     @remembering
     def ids_of(words: list[str]) -> list[bytes]:
@@ -68,6 +69,19 @@ def text_encoder(merge: Callable[[list[str]], Sequence[Sequence[int]]]) -> Batch
     return encode
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """`regex` is the faster engine, but knows newer letters than the tokenizer libraries do."""
+    matches = regex.compile(SPLIT_PATTERN).findall
+    theirs = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated")
+
+    def split(word: str) -> list[str]:
+        if word.isascii() or word.strip().isprintable():
+            return matches(word)
+        return [part for part, _ in theirs.pre_tokenize_str(word)]
+
+    return split
+
+
 def _sure_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places in UTF-8 texts where a match of the split pattern ends whatever else surrounds them.
 
