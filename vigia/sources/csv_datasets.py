@@ -1,7 +1,7 @@
 """The UTF-8 CSV datasets that the stages hand to each other.
 
 A dataset is `<folder>/<name>.csv`: a folder of part files when written here, though a single
-file of that name, or another writer's folder, reads just as well.
+file of that name, or another writer's folder with a `_SUCCESS` mark, reads just as well.
 """
 
 from __future__ import annotations
