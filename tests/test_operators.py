@@ -77,7 +77,7 @@ def test_a_key_that_a_dimension_repeats_is_spread_too(no_broadcast):
 
 
 def test_the_pairs_of_a_hot_key_are_spread_even_if_its_rows_lie_in_one_partition(no_broadcast):
-    rows = no_broadcast.range(6_000, numPartitions=1).withColumn("key", F.lit(7))
+    rows = no_broadcast.range(6_000, numPartitions=1).selectExpr("id", "int(7 + id % 1) AS key")
     others = frame(no_broadcast, "key int, other int", [(7, n) for n in range(20)])
     joined = many_to_many_join(rows, others, ["key"])
     assert joined.count() == 120_000 and largest_task_share(joined) < 0.4

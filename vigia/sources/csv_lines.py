@@ -58,6 +58,7 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFram
             F.monotonically_increasing_id().alias("row"),
             text.alias("text"),
             text.isin("", "\r").alias("is_empty"),
+            (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))).alias("commas"),
             matches(_OPENS).alias("can_open"),
             matches(_CLOSES).alias("can_close"),
         ),
@@ -72,20 +73,28 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFram
             F.count("*").alias("lines"),
             F.min("row").alias("first_row"),
             F.min(F.when(~F.col("is_empty"), F.col("row"))).alias("first_filled_row"),
+            F.round(F.avg("commas")).alias("usual_commas"),
         )
         .withColumn("offset", lines_before - F.col("first_row"))
         .withColumn("header", F.min(F.col("first_filled_row") + F.col("offset")).over(file))
-        .select("file", "split", "offset", "header")
+        .select("file", "split", "offset", "header", "usual_commas")
     )
     line = (F.col("row") + F.col("offset")).alias("line")
     numbered = lookup(lines, materialize(splits, "csv-splits"), ["file", "split"])
-    kept = ("header", "text", "can_open", "can_close")
+    is_odd = F.col("can_open") | F.col("can_close") | (F.col("commas") < F.col("usual_commas"))
+    kept = ("header", "text", "can_open", "can_close", is_odd.alias("is_odd"))
     return numbered.select("file", line, *kept), found["openings"]
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, under the number of its first line."""
-    placed = lookup(lines, _continued_lines(lines), ["file", "line"])
+    """One row per record, under the number of its first line.
+
+    Nearly all parts of a long record look odd, so the other lines meet only a tiny table.
+    """
+    continued, keys = _continued_lines(lines), ["file", "line"]
+    odd = materialize(lookup(lines.where("is_odd"), continued, keys), "csv-odd-lines")
+    plain_looking = materialize(continued.join(odd, keys, "left_anti"), "csv-spans")
+    placed = odd.unionByName(lookup(lines.where(~F.col("is_odd")), plain_looking, keys))
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
     long_records = (
         placed.where(F.col("first_line").isNotNull())

@@ -121,7 +121,8 @@ class StagedFileLoader(StreamJob):
         return [self._run("files", csv_records.landed_files(self.spark, landing_dir), self._store)]
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [file.path for file in batch.collect()]
+        # Spark names a batch's other files twice if one of them has a wildcard in its name.
+        paths = sorted({file.path for file in batch.collect()})
         if not paths:
             return
         records = materialize(csv_records.records_in_files(self.spark, paths), "landed-records")
