@@ -86,10 +86,8 @@ def _weights(
     for trait in filter(terms.__contains__, OPEN_TRAITS):
         own = materialize(_own_weights(cases, trait), "rare-weights")
         parts.append(own.select(F.lit(trait), trait, F.lit(0), "weight").toDF(*parts[0].columns))
-        cases = lookup(cases, own, trait)
-        cases = cases.withColumn(
-            "log_odds", F.col("log_odds") + F.zeroifnull("weight")
-        ).drop("weight")
+        log_odds = F.col("log_odds") + F.zeroifnull("weight")
+        cases = lookup(cases, own, trait).withColumn("log_odds", log_odds).drop("weight")
     totals = count_total("rows"), F.sum("weight").alias("weight")
     return fit.intercept, union_all(parts).groupBy("trait", "value").agg(*totals)
 

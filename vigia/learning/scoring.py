@@ -98,9 +98,8 @@ class FraudModel:
         rows = described = with_habits(transactions, self.habits).withColumns(traits())
         for trait in traits():
             own = self.effects.where(F.col("trait") == trait).select("value", "effect")
-            rows = lookup(
-                rows, measured(own.toDF(trait, "effect"), "effects"), trait, keys_like=described
-            )
+            effects = measured(own.toDF(trait, "effect"), "effects")
+            rows = lookup(rows, effects, trait, keys_like=described)
             evidence = F.zeroifnull("effect").alias("effect"), F.lit(trait).alias("trait")
             rows = rows.withColumn(trait, F.struct(*evidence, F.col(trait).alias("value")))
             rows = rows.drop("effect")

@@ -93,9 +93,8 @@ class TransactionArchive:
 
 
 def _just_after_last_posting(transactions: DataFrame, now: datetime) -> datetime | None:
-    (last,) = transactions.where(
-        F.col(_POSTED) < timestamp_literal(now)
-    ).agg(F.max(_POSTED)).first()
+    so_far = transactions.where(F.col(_POSTED) < timestamp_literal(now))
+    (last,) = so_far.agg(F.max(_POSTED)).first()
     return last and last + timedelta(microseconds=1)
 
 
