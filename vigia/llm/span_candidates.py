@@ -19,6 +19,8 @@ CONTEXT_CHARACTERS = 40
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Dra|Prof|Sr|Sra|Srta|Mme|Mlle|Herr|Frau"
 _STREET_ENDINGS = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Way"
 _STREET_BEGINNINGS = "Calle|Avenida|Av|Calzada|Paseo|Rue"
+# How well-known kinds of access key begin.
+KEY_PREFIXES = "AIza|AKIA|ghp_|github_pat_|glpat-|sk-|sk_live_|xoxb-"
 
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}"
 
@@ -91,8 +93,9 @@ _FINDERS = (
     ),
     _Finder(
         "secret",
-        r"[0-9][A-Za-z]|[A-Za-z][0-9][A-Za-z0-9]",
-        r"\b(?=[A-Za-z0-9_-]{20})(?=[A-Za-z_-]{0,64}[0-9])(?=[0-9_-]{0,64}[A-Za-z])[A-Za-z0-9_-]+",
+        rf"[0-9][A-Za-z]|[A-Za-z][0-9]|{KEY_PREFIXES}",
+        rf"\b(?=[A-Za-z0-9_-]{{20}})(?={KEY_PREFIXES}|[A-Za-z_-]{{0,64}}[0-9])"
+        r"(?=[0-9_-]{0,64}[A-Za-z])[A-Za-z0-9_-]+",
     ),
     _Finder(
         "secret",

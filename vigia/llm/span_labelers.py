@@ -8,7 +8,15 @@ from __future__ import annotations
 import re
 import unicodedata
 
-from vigia.llm.span_candidates import TITLES, Candidate, digits_of, is_card, is_ip, is_phone
+from vigia.llm.span_candidates import (
+    KEY_PREFIXES,
+    TITLES,
+    Candidate,
+    digits_of,
+    is_card,
+    is_ip,
+    is_phone,
+)
 
 # How each kind is customarily written.
 _USUAL_FORMS = {
@@ -50,9 +58,8 @@ _THING_WORDS = frozenset(
     licence license ltd ministry museum national public republic river road saint san santa school
     states street the united universidad university version""".split()
 )
-# The endings of common mail domains, and the beginnings of well-known kinds of access key.
+# The endings of common mail domains.
 _MAIL_ENDINGS = frozenset("com de edu es fr gov io mx net org uk".split())
-_KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-")
 
 # Words that announce each kind, in English, Spanish, French and German.
 _CUES = {
@@ -120,7 +127,7 @@ def known_issuer(span: Candidate) -> int:
     """For an address in a common mail domain, or a key of a well-known service."""
     if span.kind == "email":
         return int(not _MAIL_ENDINGS.isdisjoint(plain_words(span.text)[-1:]))
-    return int(span.kind == "secret" and span.text.startswith(_KEY_PREFIXES))
+    return int(span.kind == "secret" and bool(re.match(KEY_PREFIXES, span.text)))
 
 
 def cue(span: Candidate) -> int:
