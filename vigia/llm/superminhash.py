@@ -23,7 +23,7 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarra
 
     Two sets agree in a slot with a probability equal to their Jaccard similarity.
     """
-    result = np.full((len(sizes), slots), _EMPTY)
+    result = np.full((len(sizes), slots), _EMPTY, np.uint64)
     # Rank 0 needs no permutation yet, and it alone fills the signature of a large set.
     draws = mix(elements)
     firsts = np.repeat(np.arange(len(sizes)) * slots, sizes)
