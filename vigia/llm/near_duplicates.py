@@ -18,10 +18,10 @@ from vigia.llm.batches import text_function
 from vigia.llm.resemblance import Resemblance
 from vigia.llm.tables import bit, screened, text_digest, whole_text
 from vigia.llm.union_find import LINKS, lowest_reachable
-from vigia.operators.joins import lookup
+from vigia.operators.joins import lookup, measured
 from vigia.operators.ordered import OrderedGroups
 from vigia.session import shuffle_partitions
-from vigia.sources.scratch import materialize, materialize_counted, materialize_with
+from vigia.sources.scratch import materialize, materialize_counted
 
 STANDARD = Resemblance()
 
@@ -56,7 +56,7 @@ def without_near_duplicates(docs: DataFrame, rule: Resemblance = STANDARD) -> Da
     alone, keeper = F.col("keeper").isNull(), F.col("keeper")
     chosen = (keeper.digest == F.col("digest")) & keeper.doc_id.eqNullSafe(F.col("doc_id"))
     staying = materialize(
-        lookup(suspects, grouped, "digest", keys_like=rows).where(alone | chosen), "keepers"
+        lookup(suspects, grouped, "digest", keys_like=rows).where(alone | chosen), "staying"
     )
     keepers = staying.where(~alone).dropDuplicates(["digest"])
     return (
@@ -82,26 +82,20 @@ def _grouped_texts(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataF
         ),
         "distinct-texts",
     )
-    cells, found = materialize_with(_cells(nodes, rule), "cells", blocks=F.max("blocks"))
+    cells = materialize(_cells(nodes), "cells")
     texts = materialize(_texts_in(cells, docs, rows), "candidate-texts")
-    roots = lowest_reachable(_verified(_blocks(cells), texts, rule))
-    if (found["blocks"] or 0) > 1:
-        roots = _across_blocks(cells.where(F.col("blocks") > 1), texts, roots, rule)
-    first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
-    grouped = (
-        OrderedGroups.of(_with_groups(nodes.drop("buckets"), roots), "group")
-        .with_overall("keeper", F.min(first))
-        .with_overall("component_size", F.sum("copies"))
-        .rows()
-        .where(F.col("component_size") > 1)
-    )
-    return rows, materialize(grouped.select("digest", "keeper", "component_size"), "groups")
+    sizes = cells.groupBy("leader").agg(_blocks_for(F.lit(True), rule).alias("blocks"))
+    cut, cut_cells = materialize_counted(sizes.where(F.col("blocks") > 1), "cut-cells")
+    roots = lowest_reachable(_verified(_blocks(lookup(cells, cut, "leader")), texts, rule))
+    if cut_cells:
+        roots = _across_blocks(lookup(cells, cut, "leader", "left_semi"), texts, roots, rule)
+    return rows, materialize(_keepers(nodes.drop("buckets"), roots), "keepers")
 
 
-def _cells(nodes: DataFrame, rule: Resemblance) -> DataFrame:
+def _cells(nodes: DataFrame) -> DataFrame:
     """Each node under each of its leaders, with one bit for every band in which the two agree."""
     bands = nodes.select("node", F.explode("buckets").alias("bucket"))
-    members = (
+    return (
         OrderedGroups.of(bands, "bucket")
         .with_overall("leader", F.min("node"))
         .with_overall("last", F.max("node"))
@@ -111,17 +105,12 @@ def _cells(nodes: DataFrame, rule: Resemblance) -> DataFrame:
         .agg(F.bit_or(bit(F.col("bucket"))).alias("bands"))
         .join(nodes.select("node", "doc_id", "digest", "size"), "node")
     )
-    return (
-        OrderedGroups.of(materialize(members, "members"), "leader")
-        .with_overall("blocks", F.sum(_share_of_block(rule)))
-        .rows()
-        .withColumn("blocks", F.ceil("blocks"))
-    )
 
 
-def _share_of_block(rule: Resemblance) -> Column:
-    """Any two texts fit in a block, however long they are."""
-    return F.least((F.col("size") + _TEXT_OVERHEAD) / rule.block_shingles, F.lit(0.5))
+def _blocks_for(counted: Column, rule: Resemblance) -> Column:
+    """Aggregate: the blocks that the `counted` texts fill. Any two fit in one, however long."""
+    load = F.least(F.col("size") + _TEXT_OVERHEAD, F.lit(max(rule.block_shingles // 2, 1)))
+    return F.ceil(F.sum(F.when(counted, load)) / rule.block_shingles)
 
 
 def _texts_in(cells: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -136,8 +125,9 @@ def _texts_in(cells: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _blocks(cells: DataFrame) -> DataFrame:
     """Tiles in which a block of a cell, together with the cell's leader, meets itself."""
-    own = F.array(F.pmod(F.xxhash64("leader", "node"), "blocks"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.array(F.pmod(F.xxhash64("leader", "node"), blocks))
+    every = F.sequence(F.lit(0), blocks - 1)
     tile = F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own))
     return cells.select("leader", tile.alias("tile"), "node", "bands").withColumns(
         {"group": F.col("node"), "left": F.lit(True), "right": F.lit(True)}
@@ -155,6 +145,23 @@ def _verified(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFram
     )
 
 
+def _keepers(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `digest` of each text in a group of several rows, with its `keeper` and its size."""
+    linked = roots.union(roots.select("root", "root").distinct())
+    members = materialize(
+        nodes.join(linked, "node", "left")
+        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
+        .withColumn("root", F.coalesce("root", "node")),
+        "group-members",
+    )
+    first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    groups = members.groupBy("root").agg(
+        F.min(first).alias("keeper"), F.sum("copies").alias("component_size")
+    )
+    joined = lookup(members, measured(groups, "groups"), "root")
+    return joined.select("digest", "keeper", "component_size")
+
+
 def _with_groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots, "node", "left")
     return joined.withColumn("group", F.coalesce("root", "node")).drop("root")
@@ -164,7 +171,7 @@ def _across_blocks(
     cells: DataFrame, texts: DataFrame, roots: DataFrame, rule: Resemblance
 ) -> DataFrame:
     """`roots` with the links added that run between different blocks of the cut `cells`."""
-    members = materialize(_with_groups(cells, roots), "cut-cells")
+    members = materialize(_with_groups(cells, roots), "cut-cell-members")
     unsettled = (
         members.groupBy("leader", "group")
         .count()
@@ -185,14 +192,9 @@ def _shared_shingles(members: DataFrame, texts: DataFrame, rule: Resemblance) ->
     hashes = text_function(rule.shingle_hashes, "array<long>")(F.col("text"))
     placed = texts.hint("merge").join(members.dropDuplicates(["node"]), "node")
     shingles = materialize(placed.select("node", "group", F.explode(hashes).alias("hash")), "sets")
-    return (
-        OrderedGroups.of(shingles, "hash")
-        .with_overall("first", F.min("group"))
-        .with_overall("last", F.max("group"))
-        .rows()
-        .groupBy("node")
-        .agg(F.count_if(F.col("first") != F.col("last")).alias("shared"))
-    )
+    spread = shingles.groupBy("hash").agg((F.min("group") < F.max("group")).alias("is_shared"))
+    shared = lookup(shingles, measured(spread.where("is_shared"), "shared"), "hash", "left_semi")
+    return shared.groupBy("node").agg(F.count("*").alias("shared"))
 
 
 def _tiles(members: DataFrame, rule: Resemblance) -> DataFrame:
@@ -217,8 +219,7 @@ def _tiles(members: DataFrame, rule: Resemblance) -> DataFrame:
     )
     sides = materialize(members.select("*", F.inline(F.array_compact(F.array(*taken)))), "sides")
     blocks = sides.groupBy("leader", "meeting").agg(
-        F.ceil(F.sum(F.when(left, _share_of_block(rule)))).alias("rows"),
-        F.ceil(F.sum(F.when(~left, _share_of_block(rule)))).alias("columns"),
+        _blocks_for(left, rule).alias("rows"), _blocks_for(~left, rule).alias("columns")
     )
     rows, columns, other = F.col("rows"), F.col("columns"), F.col("other")
     row = F.when(left, F.pmod(F.xxhash64("node"), rows)).otherwise(other)
