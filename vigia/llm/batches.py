@@ -17,16 +17,20 @@ BatchFunction = Callable[[pa.Array], pa.Array]
 
 # Working arrays are many times the size of their texts, so this sets a worker's memory.
 SLICE_BYTES = 2 << 20
+# For workers that also hold a large model.
+SMALL_SLICE_BYTES = 1 << 19
 
 _MEMORY_CHARACTERS = 20_000_000
 _CHARACTERS_PER_ENTRY = 32
 
 
-def text_function(compute: BatchFunction, returns: str) -> Callable[[Column], Column]:
+def text_function(
+    compute: BatchFunction, returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column function that gives `compute` slices of texts, with null as the empty text."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
+        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
 
     return F.arrow_udf(over_texts, returns)
 
@@ -45,10 +49,10 @@ def stateful_text_function(
     return F.arrow_udf(over_texts, returns)
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of about `SLICE_BYTES`, with null as the empty text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about `size` bytes, with null as the empty text."""
     texts = texts.fill_null("")
-    for run in runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+    for run in runs(pc.binary_length(texts).to_numpy(), size):
         yield texts[run]
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.llm.batches import (
+    SMALL_SLICE_BYTES,
     BatchFunction,
     cut,
     numbered,
@@ -98,7 +99,8 @@ class BloomLanguageModel:
         if self.filter_bytes > broadcast_bytes:
             return self._scored_at_shards(docs, split, score)
         whole_filter = docs.sparkSession.sparkContext.broadcast(self._gathered())
-        scores = text_function(partial(_local_scores, whole_filter, split, score), "double")
+        local_scores = partial(_local_scores, whole_filter, split, score)
+        scores = text_function(local_scores, "double", SMALL_SLICE_BYTES)
         return docs.withColumn("score", scores(whole_text()))
 
     def _gathered(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,6 +146,11 @@ def _by_shard(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shards[starts], np.append(starts, len(keys))
 
 
+def _keys(shard: int, hashes: np.ndarray) -> np.ndarray:
+    """Only the lower halves of keys are shuffled, since a row's shard gives the upper one."""
+    return hashes.astype(np.uint64) | int(shard) << 32
+
+
 def _tallies(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for ngrams in map(split, slices(batch["text"])):
@@ -162,7 +169,7 @@ def _built_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, places = numbered(np.concatenate([hashes, more]))
         counts = np.bincount(places, np.concatenate([counts, more_counts]))
     shard, single = batch["shard"][0].as_py(), hashes & 1 == 1
-    words = build_filter(hashes.astype(np.uint64) | shard << 32, counts)
+    words = build_filter(_keys(shard, hashes), counts)
     totals = {"tokens": [int(counts[single].sum())], "types": [int(single.sum())]}
     yield pa.record_batch({"shard": [shard], "words": [words.tobytes()], **totals})
 
@@ -189,7 +196,8 @@ def _probes(split: Splitter, rows: pa.Table) -> pa.Table:
     keys = sorted_distinct(ngrams.keys[ngrams.whole])
     shards, offsets = _by_shard(keys)
     batch = np.full(len(shards), rows["batch"][0].as_py())
-    return pa.table({"shard": shards, "batch": batch, "words": cut(keys, offsets)})
+    hashes = cut(keys.astype(np.uint32), offsets)
+    return pa.table({"shard": shards, "batch": batch, "words": hashes})
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,9 +211,9 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, words = shard, np.frombuffer(rows["words"][0].as_py(), np.uint64)
                 rows = rows[1:]
             data, offsets = raw_bytes(rows["words"])
-            keys = data.view(np.uint64)
+            keys = _keys(shard, data.view(np.uint32))
             sizes = np.full(len(keys), len(words) if held == shard else 0)
-            levels = cut(probe_levels(words, np.zeros_like(sizes), sizes, keys), offsets // 8)
+            levels = cut(probe_levels(words, np.zeros_like(sizes), sizes, keys), offsets // 4)
             yield pa.record_batch(
                 {"batch": rows["batch"], "shard": rows["shard"], "levels": levels}
             )

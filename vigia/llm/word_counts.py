@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import lists, slices, struct, text_function
+from vigia.llm.batches import SMALL_SLICE_BYTES, lists, slices, struct, text_function
 from vigia.llm.tables import whole_text
-from vigia.llm.words import Words
+from vigia.llm.words import Words, hashes_of
 from vigia.operators.joins import lookup
 from vigia.sources.scratch import materialize, materialize_with
 
@@ -62,7 +62,7 @@ class WordCounts:
         """
         common = docs.sparkSession.sparkContext.broadcast(self._commonest(common_words))
         schema = "n_tokens long, known long, logs double, rare array<string>"
-        sums = text_function(partial(_common_sums, common), schema)(whole_text())
+        sums = text_function(partial(_common_sums, common), schema, SMALL_SLICE_BYTES)(whole_text())
         rows = materialize(
             docs.withColumn("text", sums)
             .select(F.struct("*").alias("own"))
@@ -93,14 +93,15 @@ class WordCounts:
         )
 
     def _commonest(self, most: int) -> pa.Table:
-        """The short words above the lowest power of two that at most `most` of them reach."""
+        """The short words above the lowest power of two that at most `most` reach, by hash."""
         short = self.table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
         magnitude = F.floor(F.log2("count"))
         sizes = dict(short.groupBy(magnitude).count().collect())
         least = next(
             power for power in range(65) if sum(n for m, n in sizes.items() if m >= power) <= most
         )
-        return short.where(magnitude >= least).toArrow().combine_chunks()
+        common = short.where(magnitude >= least).toArrow()
+        return common.append_column("hash", [hashes_of(common["word"])]).sort_by("hash")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -122,8 +123,10 @@ def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _common_sums(common: Broadcast, texts: pa.Array) -> pa.Array:
     tokens = _tokens(texts)
-    places = pc.index_in(tokens.vocabulary, common.value["word"])
-    counts = common.value["count"].take(places).fill_null(0).to_numpy()
+    places = np.searchsorted(common.value["hash"].to_numpy(), hashes_of(tokens.vocabulary))
+    found = common.value.take(pa.array(places, mask=places == len(common.value)))
+    is_common = pc.equal(found["word"], tokens.vocabulary).fill_null(False)
+    counts = pc.if_else(is_common, found["count"], 0).to_numpy()
     known = tokens.totals((counts > 0).astype(np.int64))
     rare = tokens.vocabulary.take(tokens.codes[counts[tokens.codes] == 0])
     return struct(

@@ -31,6 +31,11 @@ def below(hashes: np.ndarray, limit: int | np.ndarray) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(limit) >> 32).view(np.int64)
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, objects(words.cast(pa.binary()))), np.uint64)
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct integers in order; sorting is far faster here than `numpy.unique`."""
     values = np.sort(values)
@@ -67,8 +72,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word, the same in every batch."""
-        spellings = objects(self.vocabulary.cast(pa.binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        return hashes_of(self.vocabulary)[self.codes]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Each text's sum of `values`, which holds one number per word of the vocabulary."""
