@@ -72,13 +72,23 @@ def _repeated_words(words: Column) -> Column:
         starts = _once(F.sort_array(F.transform(hashes, window)), _starts_of_repeats)
         return F.when(_surplus(hashes) > 0, _once(starts, _words_covered)).otherwise(0)
 
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
-        lambda start: F.xxhash64(F.slice(words, start + 1, REPEAT_WINDOW)),
-    )
+    hashes = _run_hashes(words, REPEAT_WINDOW)
     return F.when(F.size(words) > REPEAT_WINDOW, _once(hashes, covered)).otherwise(0)
 
 
+def _run_hashes(words: Column, length: int) -> Column:
+    """A hash for each run of `length` words, a power of two, made from those of its two halves."""
+    if length == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = length // 2
+
+    def paired(halves: Column) -> Column:
+        later = F.slice(halves, half + 1, F.size(halves))
+        return F.transform(later, lambda second, i: halves[i].bitwiseXOR(F.shiftleft(second, half)))
+
+    return _once(_run_hashes(words, half), paired)
+
+
 def _starts_of_repeats(windows: Column) -> Column:
     def same(one: Column, other: Column) -> Column:
         return (one["hash"] == other["hash"]) & (one["run"] == other["run"])
