@@ -118,11 +118,11 @@ class BloomLanguageModel:
         stored = materialize(
             docs.select(F.struct("*").alias("own"), batch.alias("batch")), "batches"
         )
-        texts = stored.select("*", "own.text").withColumn("text", whole_text())
+        # Probing and scoring take the same columns, so that they share this one shuffle.
+        texts = stored.select("*", "own.text").withColumn("text", whole_text()).repartition("batch")
         # Without a batch, a shard's own words sort before the probes that are sent to it.
         answers = (
-            texts.drop("own")
-            .groupBy("batch")
+            texts.groupBy("batch")
             .applyInArrow(lambda rows: _probes(split, rows), "shard long, batch long, words binary")
             .unionByName(self.table.select("shard", "words"), allowMissingColumns=True)
             .repartition("shard")
