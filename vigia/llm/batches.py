@@ -20,7 +20,7 @@ SLICE_BYTES = 2 << 20
 # For workers that also hold a large model.
 SMALL_SLICE_BYTES = 1 << 19
 
-_MEMORY_CHARACTERS = 20_000_000
+_MEMORY_CHARACTERS = 13_000_000
 _CHARACTERS_PER_ENTRY = 32
 
 
@@ -111,18 +111,25 @@ def objects(values: pa.Array) -> list:
 def remembering(
     compute: Callable[[list[str]], Iterable[Value]],
 ) -> Callable[[Sequence[str]], list[Value]]:
-    """`compute` for distinct words, asked only about new ones. Its memory is emptied when full."""
+    """`compute` for distinct words, asked only about new ones.
+
+    When its memory is full, only the words of the last call stay, as they include the common ones.
+    """
     known: dict[str, Value] = {}
     held = 0
 
+    def size_of(words: Sequence[str]) -> int:
+        return sum(map(len, words)) + _CHARACTERS_PER_ENTRY * len(words)
+
     def recall(words: Sequence[str]) -> list[Value]:
         nonlocal held
-        if held > _MEMORY_CHARACTERS:
-            known.clear()
-            held = 0
         new = [word for word in words if word not in known]
-        held += sum(map(len, new)) + _CHARACTERS_PER_ENTRY * len(new)
         known.update(zip(new, compute(new), strict=True))
-        return list(map(known.__getitem__, words))
+        values, held = list(map(known.__getitem__, words)), held + size_of(new)
+        if held > _MEMORY_CHARACTERS:
+            known.clear()
+            known.update(zip(words, values, strict=True))
+            held = size_of(words)
+        return values
 
     return recall
