@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from vigia.llm import batches
 
@@ -13,9 +14,19 @@ def test_slices_hold_every_text_whole_and_stay_near_their_size():
     assert found == [["aaaa", "", "bb"], ["c" * 50], ["dd", "eee"], ["f"]]
 
 
-def test_a_full_memory_keeps_only_the_latest_words(monkeypatch):
-    monkeypatch.setattr(batches, "_MEMORY_CHARACTERS", 80)
+def recalled(calls, **limit):
     asked = []
-    recall = batches.remembering(lambda words: asked.append(words) or map(str.upper, words))
-    assert ["".join(recall(list(words))) for words in ("ab", "bc", "ac")] == ["AB", "BC", "AC"]
-    assert asked == [["a", "b"], ["c"], ["a"]]
+    recall = batches.remembering(
+        lambda words: asked.append("".join(words.to_pylist())) or pc.utf8_upper(words), **limit
+    )
+    answers = [recall(pa.array(list(words), pa.string())).to_pylist() for words in calls]
+    assert answers == [list(words.upper()) for words in calls]
+    return asked
+
+
+def test_only_new_words_are_computed():
+    assert recalled(["", "ab", "cb", "", "ba", "dcea"]) == ["", "ab", "c", "de"]
+
+
+def test_a_full_memory_keeps_only_the_latest_words():
+    assert recalled(["ab", "bc", "ac"], most_bytes=25) == ["ab", "c", "a"]

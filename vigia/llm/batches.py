@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Value = TypeVar("Value")
 BatchFunction = Callable[[pa.Array], pa.Array]
 
 # Working arrays are many times the size of their texts, so this sets a worker's memory.
@@ -20,8 +18,7 @@ SLICE_BYTES = 2 << 20
 # For workers that also hold a large model.
 SMALL_SLICE_BYTES = 1 << 19
 
-_MEMORY_CHARACTERS = 13_000_000
-_CHARACTERS_PER_ENTRY = 32
+_MEMORY_BYTES = 16 << 20
 
 
 def text_function(
@@ -108,28 +105,31 @@ def objects(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def remembering(
-    compute: Callable[[list[str]], Iterable[Value]],
-) -> Callable[[Sequence[str]], list[Value]]:
+def remembering(compute: BatchFunction, most_bytes: int = _MEMORY_BYTES) -> BatchFunction:
     """`compute` for distinct words, asked only about new ones.
 
     When its memory is full, only the words of the last call stay, as they include the common ones.
     """
-    known: dict[str, Value] = {}
-    held = 0
-
-    def size_of(words: Sequence[str]) -> int:
-        return sum(map(len, words)) + _CHARACTERS_PER_ENTRY * len(words)
-
-    def recall(words: Sequence[str]) -> list[Value]:
-        nonlocal held
-        new = [word for word in words if word not in known]
-        known.update(zip(new, compute(new), strict=True))
-        values, held = list(map(known.__getitem__, words)), held + size_of(new)
-        if held > _MEMORY_CHARACTERS:
-            known.clear()
-            known.update(zip(words, values, strict=True))
-            held = size_of(words)
-        return values
+    known: pa.RecordBatch | None = None
+
+    def entries(words: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "value": compute(words)})
+
+    def recall(words: pa.Array) -> pa.Array:
+        nonlocal known
+        if known is None:
+            known = entries(words)
+            return known["value"]
+        # The few words of a call are hashed, and the many known ones only looked up.
+        found = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(known) + np.arange(len(new))
+            known = pa.concat_batches([known, entries(words.take(new))])
+        wanted = known.take(places)
+        if known.nbytes > most_bytes:
+            known = wanted
+        return wanted["value"]
 
     return recall

@@ -141,12 +141,12 @@ def _encoder(definition: str) -> BatchFunction:
 
     def encode_whole(texts: pa.Array) -> pa.Array:
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in objects(texts))
-        return packed_ids([encoding.ids for encoding in encodings])
+        return packed_ids(encoding.ids for encoding in encodings)
 
     if not _is_plain_byte_level(json.loads(definition)):
         return encode_whole
     merges = tokenizer.model.tokenize
-    encode_words = text_encoder(lambda parts: [[one.id for one in merges(part)] for part in parts])
+    encode_words = text_encoder(lambda parts: ([one.id for one in merges(part)] for part in parts))
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -7,18 +7,30 @@ training jobs map into memory. `numpy.frombuffer(value, ID_TYPE)` reads one.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tokenizers
 
-from vigia.llm.batches import BatchFunction, cut, objects, offsets_of, raw_bytes, remembering
+from vigia.llm.batches import (
+    BatchFunction,
+    cut,
+    objects,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    remembering,
+)
+from vigia.llm.words import sorted_distinct
 
 # The published pattern that cuts a text into pre-tokens, across which nothing is merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Most words are this one match of it.
+_PLAIN_WORD = r"^ ?\p{L}+$"
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,10 +46,13 @@ def spelled(data: bytes) -> str:
     return codecs.charmap_decode(data, "strict", BYTE_ALPHABET)[0]
 
 
-def packed_ids(id_lists: Sequence[Sequence[int]]) -> pa.Array:
+def packed_ids(id_lists: Iterable[Iterable[int]]) -> pa.Array:
     """One binary value for each list of ids."""
-    sizes = np.fromiter(map(len, id_lists), np.int64)
-    return cut(np.fromiter(chain.from_iterable(id_lists), ID_TYPE), offsets_of(sizes))
+    ids, offsets = [], [0]
+    for own in id_lists:
+        ids += own
+        offsets.append(len(ids))
+    return cut(np.array(ids, ID_TYPE), np.array(offsets))
 
 
 def joined(values: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -46,7 +61,7 @@ def joined(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     return cut(data, value_offsets[offsets])
 
 
-def text_encoder(merge: Callable[[list[str]], Sequence[Sequence[int]]]) -> BatchFunction:
+def text_encoder(merge: Callable[[list[str]], Iterable[Iterable[int]]]) -> BatchFunction:
     """Encodes whole texts, given the ids that `merge` finds for pre-tokens in the byte alphabet.
 
     Most words have been seen before, so the pattern and the merges run once per distinct word.
@@ -54,21 +69,32 @@ def text_encoder(merge: Callable[[list[str]], Sequence[Sequence[int]]]) -> Batch
     split = _splitter()
 
     @remembering
-    def ids_of(words: list[str]) -> list[bytes]:
-        parts = list(map(split, words))
-        ids = packed_ids(merge([spelled(part.encode()) for part in chain.from_iterable(parts)]))
-        return objects(joined(ids, offsets_of(np.fromiter(map(len, parts), np.int64))))
+    def ids_of(words: pa.Array) -> pa.Array:
+        data, word_offsets = raw_bytes(words)
+        letters, offsets = spelled(data.tobytes()), _pretoken_offsets(words, split)
+        ids = packed_ids(merge([letters[start:end] for start, end in pairwise(offsets.tolist())]))
+        return joined(ids, np.searchsorted(offsets, word_offsets))
 
     def encode(texts: pa.Array) -> pa.Array:
         data, text_offsets = raw_bytes(texts)
         word_offsets = _sure_boundaries(data, text_offsets)
         words = cut(data, word_offsets).dictionary_encode()
-        ids = pa.array(ids_of(objects(words.dictionary.cast(pa.string()))), pa.binary())
+        ids = ids_of(words.dictionary.cast(pa.string()))
         return joined(ids.take(words.indices), np.searchsorted(word_offsets, text_offsets))
 
     return encode
 
 
+def _pretoken_offsets(words: pa.Array, split: Callable[[str], list[str]]) -> np.ndarray:
+    """Where each pre-token starts among the bytes of all `words`, and where the last one ends."""
+    _, offsets = raw_bytes(words)
+    mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(words, _PLAIN_WORD)))
+    parts = [part for word in objects(words.take(mixed)) for part in split(word)]
+    _, part_offsets = raw_bytes(pa.array(parts, pa.string()))
+    starts = ranges(offsets[mixed], np.diff(offsets)[mixed])[part_offsets[:-1]]
+    return sorted_distinct(np.concatenate([offsets, starts]))
+
+
 def _splitter() -> Callable[[str], list[str]]:
     """`regex` is the faster engine, but knows newer letters than the tokenizer libraries do."""
     matches = regex.compile(SPLIT_PATTERN).findall
@@ -85,14 +111,16 @@ def _splitter() -> Callable[[str], list[str]]:
 def _sure_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places in UTF-8 texts where a match of the split pattern ends whatever else surrounds them.
 
-    These are the ends of texts, a space or line feed after anything but white space, and a full
-    stop or comma after a letter.
+    These are the ends of texts, a space or line feed after anything but white space, the other
+    side of such a line feed if visible ASCII follows, and a full stop or comma after a letter.
     """
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
     third_last, second_last, last, following = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
     # White space beyond ASCII starts with the byte C2 if it has two, or E1 to E3 if it has three.
     wide_blank = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     ends = ((following == ord(" ")) | (following == ord("\n"))) & (last > ord(" ")) & ~wide_blank
+    visible = (following > ord(" ")) & (following <= ord("~"))
+    ends[1:] |= ends[:-1] & ((last == ord("\n")) & visible)[1:]
     after_letter = (last >= ord("a")) & (last <= ord("z"))
     ends |= ((following == ord(".")) | (following == ord(","))) & after_letter
     ends[text_offsets] = True

@@ -130,11 +130,14 @@ def _counter(tables: Broadcast) -> BatchFunction:
         unknown = lengths.count(0)
         return len(lengths), sum(lengths) + unknown, unknown
 
-    recall = remembering(partial(map, counts_of))
+    @remembering
+    def recall(chunks: pa.Array) -> pa.Array:
+        return pa.array(list(map(counts_of, objects(chunks))), pa.list_(pa.int32(), len(_COUNTS)))
 
     def count(texts: pa.Array) -> pa.Array:
         chunks = Words.of(texts)
-        table = np.array(recall(objects(chunks.vocabulary)), np.int64).reshape(-1, len(_COUNTS))
+        counts = recall(chunks.vocabulary).flatten().to_numpy().astype(np.int64)
+        table = counts.reshape(-1, len(_COUNTS))
         return struct(**dict(zip(_COUNTS, map(chunks.totals, table.T), strict=True)))
 
     return count
