@@ -13,21 +13,19 @@ from pyspark.sql import functions as F
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
-# Working arrays are many times the size of their texts, so this sets a worker's memory.
+# Working arrays are up to seventy times the size of their texts, so this sets a worker's memory.
+_SMALL_SLICE_BYTES = 1 << 19
+# For work that is done once per distinct word of a slice, and so gains from a larger one.
 SLICE_BYTES = 2 << 20
-# For workers that also hold a large model.
-SMALL_SLICE_BYTES = 1 << 19
 
 _MEMORY_BYTES = 16 << 20
 
 
-def text_function(
-    compute: BatchFunction, returns: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
+def text_function(compute: BatchFunction, returns: str) -> Callable[[Column], Column]:
     """A column function that gives `compute` slices of texts, with null as the empty text."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        return pa.concat_arrays([compute(part) for part in slices(texts, _SMALL_SLICE_BYTES)])
 
     return F.arrow_udf(over_texts, returns)
 
@@ -51,6 +49,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     texts = texts.fill_null("")
     for run in runs(pc.binary_length(texts).to_numpy(), size):
         yield texts[run]
+    # Arrow keeps what it has freed, where NumPy and the tokenizers cannot use it.
+    pa.default_memory_pool().release_unused()
 
 
 def runs(sizes: np.ndarray, limit: int) -> list[slice]:
