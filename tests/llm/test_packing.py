@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, physical_plan
-from vigia.llm.packing import packed_pieces, sequences
+from vigia.llm.packing import _encoder, packed_pieces, sequences
 from vigia.llm.pretokens import ID_TYPE
 from vigia.llm.queries import sequence_boundaries
 from vigia.llm.tables import vocabulary_file
 
+PROCESS_STATUS = Path("/proc/self/status")
+
 
 def ids_by(name, end_id=0):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
@@ -65,3 +71,19 @@ def test_the_last_sequence_is_padded_unless_its_size_is_a_power_of_two(spark, te
     pieces = packed_pieces(documents(spark, [None] * texts), file, length=8)
     (last,) = sequences(pieces, length=8, pad_id=7).collect()
     assert (last.n_tokens, np.frombuffer(last.ids, ID_TYPE).tolist()) == (texts, ids)
+
+
+def kilobytes_after_each_task(tasks):
+    definition = Path(vocabulary_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    texts, held = pa.array([prose(0, 20_000, 10**9)]), []
+    for _ in range(tasks):
+        _encoder(definition)(texts)
+        held.append(int(PROCESS_STATUS.read_text().partition("VmRSS:")[2].split()[0]))
+    return held
+
+
+@pytest.mark.skipif(not PROCESS_STATUS.exists(), reason="memory is read the Linux way")
+def test_a_reused_worker_does_not_grow_from_task_to_task():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        held = worker.submit(kilobytes_after_each_task, 20).result()
+    assert min(held[-3:]) - max(held[:6]) < 20_000

@@ -7,7 +7,6 @@ second pass cuts that stream into windows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import partial
 
@@ -135,15 +134,13 @@ def _pieces(
 
 def _encoder(definition: str) -> BatchFunction:
     """Encodes with any tokenizer, and once per distinct word with a plain byte-level one."""
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = _loaded(definition)
 
     def encode_whole(texts: pa.Array) -> pa.Array:
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in objects(texts))
         return packed_ids(encoding.ids for encoding in encodings)
 
-    if not _is_plain_byte_level(json.loads(definition)):
+    if not _is_plain_byte_level(tokenizer):
         return encode_whole
     merges = tokenizer.model.tokenize
     encode_words = text_encoder(lambda parts: ([one.id for one in merges(part)] for part in parts))
@@ -160,10 +157,22 @@ def _encoder(definition: str) -> BatchFunction:
     return encode
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
-    expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+def _loaded(definition: str) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if isinstance(tokenizer.model, tokenizers.models.BPE):
+        # This cache outlives its model, so a reused worker would grow by megabytes with each task.
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
+def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        expected.items() <= (settings.get("pre_tokenizer") or {}).items()
-        and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
+        isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
     )
