@@ -12,28 +12,20 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import (
-    BatchFunction,
-    cut,
-    numbered,
-    raw_bytes,
-    slices,
-    stateful_text_function,
-    text_function,
-)
+from vigia.llm.batches import cut, numbered, raw_bytes, slices, text_function
 from vigia.llm.frequency_filter import build_filter, probe_levels
 from vigia.llm.ngrams import Ngrams, Smoothing
+from vigia.llm.parcels import opened, stored_parcels
 from vigia.llm.tables import whole_text
 from vigia.llm.words import sorted_distinct
-from vigia.sources.scratch import materialize, materialize_with
+from vigia.sources.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -112,26 +104,20 @@ class BloomLanguageModel:
         return words, starts, sizes
 
     def _scored_at_shards(self, docs: DataFrame, split: Splitter, score: Scorer) -> DataFrame:
-        batch = stateful_text_function(_batch_numbers, "long")(whole_text())
-        stored = materialize(
-            docs.select(F.struct("*").alias("own"), batch.alias("batch")), "batches"
-        )
-        # Probing and scoring take the same columns, so that they share this one shuffle.
-        texts = stored.select("*", "own.text").withColumn("text", whole_text()).repartition("batch")
+        parcels = stored_parcels(docs)
         # Without a batch, a shard's own words sort before the probes that are sent to it.
         answers = (
-            texts.groupBy("batch")
-            .applyInArrow(lambda rows: _probes(split, rows), "shard long, batch long, words binary")
+            parcels.mapInArrow(partial(_probes, split), "shard long, batch long, words binary")
             .unionByName(self.table.select("shard", "words"), allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", "batch")
             .mapInArrow(_answers, "batch long, shard long, levels binary")
         )
-        schema = stored.select("own", F.lit(None).cast("double").alias("score")).schema
+        schema = docs.select(F.struct("*"), F.lit(None).cast("double")).toDF("own", "score").schema
         scored = (
-            texts.groupBy("batch")
+            parcels.groupBy("batch")
             .cogroup(answers.groupBy("batch"))
-            .applyInArrow(lambda rows, replies: _answered(split, score, rows, replies), schema)
+            .applyInArrow(lambda parcel, replies: _answered(split, score, parcel, replies), schema)
         )
         record = F.col("own").withField("score", F.col("score"))
         return scored.select(record.alias("own")).select("own.*")
@@ -184,18 +170,15 @@ def _local_scores(
     return pa.array(score(split(texts), levels_of))
 
 
-def _batch_numbers() -> BatchFunction:
-    numbers = count(TaskContext.get().partitionId() << 32)
-    return lambda texts: pa.array(np.full(len(texts), next(numbers)))
-
-
-def _probes(split: Splitter, rows: pa.Table) -> pa.Table:
-    ngrams = split(rows["text"].combine_chunks())
-    keys = sorted_distinct(ngrams.keys[ngrams.whole])
-    shards, offsets = _by_shard(keys)
-    batch = np.full(len(shards), rows["batch"][0].as_py())
-    hashes = cut(keys.astype(np.uint32), offsets)
-    return pa.table({"shard": shards, "batch": batch, "words": hashes})
+def _probes(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in batches:
+        for number, content in zip(parcels["batch"].to_numpy(), parcels["content"], strict=True):
+            _, texts = opened(content)
+            ngrams = split(texts)
+            keys = sorted_distinct(ngrams.keys[ngrams.whole])
+            shards, offsets = _by_shard(keys)
+            batch, hashes = np.full(len(shards), number), cut(keys.astype(np.uint32), offsets)
+            yield pa.record_batch({"shard": shards, "batch": batch, "words": hashes})
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +200,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _answered(split: Splitter, score: Scorer, rows: pa.Table, replies: pa.Table) -> pa.Table:
+def _answered(split: Splitter, score: Scorer, parcel: pa.Table, replies: pa.Table) -> pa.Table:
     """The levels come back in the order of the sorted keys that were sent."""
     in_order, _ = raw_bytes(replies.sort_by("shard")["levels"].combine_chunks())
 
@@ -226,5 +209,5 @@ def _answered(split: Splitter, score: Scorer, rows: pa.Table, replies: pa.Table)
         levels[np.argsort(keys)] = in_order
         return levels
 
-    scores = score(split(rows["text"].combine_chunks()), levels_of)
-    return pa.table({"own": rows["own"], "score": scores})
+    rows, texts = opened(parcel["content"][0])
+    return pa.table({"own": rows, "score": score(split(texts), levels_of)})
