@@ -21,6 +21,7 @@ from vigia.operators.joins import (
     many_to_many_join,
     narrowed_to,
     repeated_join,
+    star_join,
 )
 from vigia.operators.ordered import OrderedGroups, Trailing, as_of_join
 from vigia.operators.percentiles import exact_percentiles
@@ -76,6 +77,30 @@ def test_a_key_that_a_dimension_repeats_is_spread_too(no_broadcast):
     assert largest_task_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_star_join_equals_its_joins_in_turn_and_spreads_a_hot_key(no_broadcast, hot_key):
+    rows = skewed(no_broadcast, hot_key).withColumn("other", F.nullif(F.col("key") % 5, F.lit(3)))
+    first = frame(no_broadcast, "key bigint, a int", [(7, 1), (7, 1), (None, 2), (None, 3), (8, 4)])
+    second = frame(no_broadcast, "other bigint, b int", [(2, 5), (2, 6), (None, 7), (9, 8)])
+    joined = star_join(rows, {"key": first, "other": second}).select("key", "other", "a", "b")
+    plain = (
+        rows.join(first, rows.key.eqNullSafe(first.key), "left")
+        .join(second, rows.other.eqNullSafe(second.other), "left")
+        .select(rows.key, rows.other, "a", "b")
+    )
+    assert_same_rows(joined.groupBy(*joined).count(), plain.groupBy(*plain).count())
+    assert largest_task_share(plain) > 0.5 > 0.4 > largest_task_share(joined)
+
+
+def test_a_star_join_spreads_a_key_that_a_dimension_repeats(no_broadcast):
+    rows = frame(no_broadcast, "key bigint, other int", [(None, 1)] * 3)
+    crowded = skewed(no_broadcast, None).withColumn("a", F.lit(1))
+    ordinary = frame(no_broadcast, "other int, b int", [(1, 2)])
+    joined = star_join(rows, {"other": ordinary, "key": crowded})
+    assert_same_rows(joined.groupBy("key", "other", "a", "b").count(), [(None, 1, 1, 2, 60_000)])
+    assert largest_task_share(joined) < 0.4
+
+
 def test_the_pairs_of_a_hot_key_are_spread_even_if_its_rows_lie_in_one_partition(no_broadcast):
     rows = no_broadcast.range(6_000, numPartitions=1).selectExpr("id", "int(7 + id % 1) AS key")
     others = frame(no_broadcast, "key int, other int", [(7, n) for n in range(20)])

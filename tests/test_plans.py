@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, sample_dir
+from tests.support import assert_same_rows, physical_plan, sample_dir, write_tables
 from vigia.estimates.queries import audit_sample
 from vigia.monitoring.bursts import probed_charges, velocity
 from vigia.monitoring.departures import unusual_amounts
@@ -32,6 +32,30 @@ def test_nothing_is_broadcast_beyond_the_limit(cluster_like):
     assert "Broadcast" not in plan
 
 
+def test_transactions_are_shuffled_once_to_meet_two_large_dimensions(cluster_like, tmp_path):
+    keys = [(1, "01"), (1, None), (None, "01"), (2, "02")] * 5
+    data_dir = write_tables(
+        tmp_path,
+        transacciones=[{"id_cliente": owner, "num_cuenta": number} for owner, number in keys],
+        clientes=[{"id_cliente": 1, "genero": "F"}, {"id_cliente": None, "genero": "X"}],
+        cuentas=[{"num_cuenta": "01", "saldo": 1.0}] * 2 + [{"num_cuenta": None, "saldo": 2.0}],
+    )
+    wide = queries.enriched_transactions(cluster_like, data_dir)
+    plan = physical_plan(wide)
+    shuffles = re.findall("Exchange.*", plan[: plan.index(transaction_scan(plan))])
+    # This session does not even broadcast the rates, which take the last shuffle.
+    assert ["fecha_dia" in shuffle for shuffle in shuffles] == [True, False]
+    assert_same_rows(
+        wide.groupBy("id_cliente", "num_cuenta", "genero", "saldo").count(),
+        [
+            (1, "01", "F", 1.0, 10),
+            (1, None, "F", 2.0, 5),
+            (None, "01", "X", 1.0, 10),
+            (2, "02", None, None, 5),
+        ],
+    )
+
+
 def test_the_overall_summary_scans_the_transactions_once_and_narrowly(spark):
     scan = transaction_scan(physical_plan(queries.fraud_summary(spark, sample_dir("sf0.01"))))
     assert "comercio" not in scan and "latitud" not in scan

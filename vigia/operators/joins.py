@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,9 @@ from vigia.operators.skew import SALT, HotKeys
 from vigia.session import size_setting
 from vigia.sources.scratch import materialize
 
+# With fewer rows per combination of keys, joining the combinations costs more than it saves.
+_ROWS_PER_COMBINATION = 2
+
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -90,6 +93,27 @@ def dimension_join(
     )
 
 
+def star_join(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """A `dimension_join` with each of `dimensions`, which are given by their key column.
+
+    Joined in turn, each dimension beyond the broadcast limit would shuffle `rows` again, wider
+    every time. Where it pays, those are joined to the distinct combinations of their keys instead,
+    and `rows` are shuffled once to meet the result. Broadcast dimensions come last, so that their
+    columns are never shuffled. The order of the added columns is therefore not fixed.
+    """
+    large = {key: table for key, table in dimensions.items() if not fits_in_broadcast(table)}
+    small = {key: table for key, table in dimensions.items() if key not in large}
+    joined, remaining = rows, large | small
+    if _worth_combining(rows, large):
+        combined = combinations = materialize(rows.select(*large).distinct(), "key-combinations")
+        for key, table in large.items():
+            combined = lookup(combined, table, key, match_nulls=True, keys_like=combinations)
+        joined, remaining = lookup(rows, combined, list(large), match_nulls=True), small
+    for key, table in remaining.items():
+        joined = dimension_join(joined, table, key, keys_like=rows)
+    return joined
+
+
 def many_to_many_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which all tasks make a hot key's pairs, wherever its rows lie."""
     hot = HotKeys.find(rows, keys)
@@ -147,6 +171,15 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _worth_combining(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> bool:
+    """Whether `rows` repeat their combinations of several keys, and no dimension has a hot key."""
+    if len(dimensions) < 2:
+        return False
+    combinations = F.approx_count_distinct(F.xxhash64(*dimensions))
+    (repeated,) = rows.agg(F.count("*") > _ROWS_PER_COMBINATION * combinations).first()
+    return repeated and not any(HotKeys.find(table, [key]) for key, table in dimensions.items())
+
+
 def _right_names(keys: Sequence[str]) -> dict[str, str]:
     return {key: f"_right_{key}" for key in keys}
 

@@ -16,7 +16,7 @@ from vigia.functions.bands import age_segment, risk_level
 from vigia.functions.dates import age_years, month_name, weekday_name, year_month
 from vigia.functions.fraud import FLAG, flagged
 from vigia.functions.money import to_usd
-from vigia.operators.joins import dimension_join, lookup, narrowed_to
+from vigia.operators.joins import lookup, narrowed_to, star_join
 from vigia.schemas import ACCOUNT_STATE, ALERTS
 from vigia.sources.rate_feed import RATE
 from vigia.sources.tables import read_tables
@@ -74,12 +74,13 @@ def daily_rates(rates: DataFrame) -> DataFrame:
 
 def enrich(transactions: DataFrame, dimensions: Dimensions, as_of: date) -> DataFrame:
     """Every transaction in the alert table's columns, followed by its flag and `fecha_dia`."""
-    facts = with_day(transactions)
-    customers = narrowed_to(customer_attributes(dimensions.customers, as_of), facts, "id_cliente")
-    accounts = narrowed_to(account_attributes(dimensions.accounts), facts, "num_cuenta")
-    wide = dimension_join(facts, customers, "id_cliente")
-    wide = dimension_join(wide, accounts, "num_cuenta", keys_like=facts)
-    wide = lookup(wide, daily_rates(dimensions.rates), "fecha_dia", keys_like=facts)
+    attributes = {
+        "id_cliente": customer_attributes(dimensions.customers, as_of),
+        "num_cuenta": account_attributes(dimensions.accounts),
+    }
+    needed = {key: narrowed_to(table, transactions, key) for key, table in attributes.items()}
+    wide, rates = with_day(star_join(transactions, needed)), daily_rates(dimensions.rates)
+    wide = lookup(wide, rates, "fecha_dia", keys_like=with_day(transactions))
     # Derived after the joins, so that these columns never travel through a shuffle.
     derived = {
         **calendar_fields(),
